@@ -49,7 +49,7 @@ def duplicate_rows(projects: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select(*PROJECT_KEY)
     )
-    return projects.join(keys, PROJECT_KEY, "left_semi").orderBy(*PROJECT_KEY)
+    return projects.join(keys, PROJECT_KEY, "left_semi").select(*projects.columns).orderBy(*PROJECT_KEY)
 
 
 def unmatched_issuances(issuances: DataFrame, projects: DataFrame) -> DataFrame:
