@@ -21,7 +21,7 @@ def col_(c: Column | str) -> Column:
 
 def squish(c: Column | str) -> Column:
     """Collapse runs of Unicode white space to one space and trim."""
-    return F.regexp_replace(F.regexp_replace(col_(c), _WS, " "), r"^ | $", "")
+    return F.trim(F.regexp_replace(col_(c), _WS, " "))
 
 
 def blank_to_null(c: Column | str) -> Column:

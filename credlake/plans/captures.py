@@ -17,11 +17,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from credlake.functions.numbers import parse_decimal
 from credlake.functions.text import squish
 from credlake.operators.dedup import first_per_key
+from credlake.sources.tables import spread
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ _EARLIEST = ["captured_at", "capture_id", "page_number", "row_no"]
 
 def squished(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
     keep = ["capture_id", "page_number", "row_no", "captured_at"]
-    return captures.select(*keep, *[squish(c).alias(c) for c in spec.text_columns])
+    return spread(captures).select(*keep, *[squish(c).alias(c) for c in spec.text_columns])
 
 
 def first_seen(rows: DataFrame, spec: CaptureSpec) -> DataFrame:
@@ -63,25 +63,18 @@ def first_seen(rows: DataFrame, spec: CaptureSpec) -> DataFrame:
     return first_per_key(rows, ["capture_id", *spec.signature], _POSITION, payload)
 
 
-def capture_stops(rows: DataFrame, firsts: DataFrame, spec: CaptureSpec) -> DataFrame:
-    """Per capture: max_page, the cut page (first bad page in 1..limit+1) and kept rows."""
-    pages = rows.groupBy("capture_id", "page_number").agg(F.lit(True).alias("present"))
-    new_rows = firsts.groupBy("capture_id", "page_number").agg(F.count(F.lit(1)).alias("new_rows"))
-    good = new_rows.where((F.col("page_number") >= 1) & (F.col("page_number") <= spec.page_limit))
-    ranked = good.withColumn(
-        "rn", F.row_number().over(Window.partitionBy("capture_id").orderBy("page_number"))
-    )
-    gaps = ranked.groupBy("capture_id").agg(
-        F.min(F.when(F.col("page_number") != F.col("rn"), F.col("rn"))).alias("gap"),
-        F.count(F.lit(1)).alias("good_pages"),
-    )
-    per_capture = pages.groupBy("capture_id").agg(F.max("page_number").alias("max_page"))
-    stops = per_capture.join(gaps, "capture_id", "left").select(
-        "capture_id",
-        "max_page",
-        F.coalesce(F.col("gap"), F.coalesce(F.col("good_pages"), F.lit(0)) + 1).cast("int").alias("cut_page"),
+def capture_cuts(firsts: DataFrame, spec: CaptureSpec) -> DataFrame:
+    """Per capture: ``cut_page``, the first page in 1..limit+1 without a first-seen row.
+
+    The set of pages (at most ``limit``) with first-seen rows is gathered per
+    capture by a combining aggregate, so its state is bounded by the page limit.
+    """
+    in_range = (F.col("page_number") >= 1) & (F.col("page_number") <= spec.page_limit)
+    good = firsts.groupBy("capture_id").agg(
+        F.collect_set(F.when(in_range, F.col("page_number"))).alias("good_pages")
     )
-    return stops
+    all_pages = F.sequence(F.lit(1), F.lit(spec.page_limit + 1))
+    return good.select("capture_id", F.array_min(F.array_except(all_pages, F.col("good_pages"))).alias("cut_page"))
 
 
 def kept_rows(firsts: DataFrame, stops: DataFrame) -> DataFrame:
@@ -100,10 +93,8 @@ def consolidate(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
     Returns the signature, project_url, capture_id, page_number and source_url,
     plus ``captured_at`` and ``row_no`` of the kept copy for ordering downstream.
     """
-    rows = squished(captures, spec)
-    firsts = first_seen(rows, spec)
-    stops = capture_stops(rows, firsts, spec)
-    kept = kept_rows(firsts, stops)
+    firsts = first_seen(squished(captures, spec), spec)
+    kept = kept_rows(firsts, capture_cuts(firsts, spec))
     return first_per_key(kept, list(spec.signature), _EARLIEST, ["project_url", "source_url"])
 
 
@@ -131,14 +122,21 @@ def stop_report(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
     """Per capture: how far it was kept and why it stopped."""
     rows = squished(captures, spec)
     firsts = first_seen(rows, spec)
-    stops = capture_stops(rows, firsts, spec)
-    kept = kept_rows(firsts, stops).groupBy("capture_id").agg(F.count(F.lit(1)).alias("kept_rows"))
-    pages = rows.select("capture_id", F.col("page_number").alias("cut_page")).distinct().withColumn("present", F.lit(True))
+    cuts = capture_cuts(firsts, spec)
+    kept = kept_rows(firsts, cuts).groupBy("capture_id").agg(F.count(F.lit(1)).alias("kept_rows"))
+    pages = rows.groupBy("capture_id").agg(
+        F.max("page_number").alias("max_page"), F.collect_set(F.when(
+            (F.col("page_number") >= 1) & (F.col("page_number") <= spec.page_limit), F.col("page_number")
+        )).alias("pages")
+    )
+    stops = pages.join(cuts, "capture_id", "left").select(
+        "capture_id", "max_page", F.coalesce("cut_page", F.lit(1)).alias("cut_page"),
+        F.array_contains("pages", F.coalesce("cut_page", F.lit(1))).alias("present"),
+    )
     limit = F.lit(spec.page_limit)
     stop_page = F.when(F.col("cut_page") <= F.least(limit, F.col("max_page")), F.col("cut_page"))
     return (
         stops.join(kept, "capture_id", "left")
-        .join(pages, ["capture_id", "cut_page"], "left")
         .select(
             F.lit(spec.kind).alias("kind"),
             "capture_id",
@@ -149,7 +147,7 @@ def stop_report(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
             .cast("int")
             .alias("last_kept_page"),
             F.coalesce(F.col("kept_rows"), F.lit(0)).cast("bigint").alias("kept_rows"),
-            F.when(stop_page.isNotNull() & F.col("present").isNull(), F.lit("missing_page"))
+            F.when(stop_page.isNotNull() & ~F.col("present"), F.lit("missing_page"))
             .when(stop_page.isNotNull(), F.lit("no_new_rows"))
             .when(F.col("max_page") > limit, F.lit("page_limit"))
             .otherwise(F.lit("end"))

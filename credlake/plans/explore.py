@@ -70,18 +70,19 @@ def export_view(found: DataFrame) -> DataFrame:
 
 
 def facet_values(projects: DataFrame, issuances: DataFrame) -> DataFrame:
-    """Distinct non-empty values with row counts for each facet column."""
+    """Distinct non-empty values with row counts for each facet column.
+
+    Each table is scanned once: its facet columns are unpivoted to
+    (column_name, value) pairs and counted in one combining aggregate.
+    """
     parts = []
     for table, df, cols in (("projects", projects, PROJECT_FACETS), ("issuances", issuances, ISSUANCE_FACETS)):
-        for c in cols:
-            parts.append(
-                non_blank(df, c).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "value", "rows")
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        long = df.select(*cols).unpivot([], cols, "column_name", "value")
+        parts.append(
+            non_blank(long, "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
+        )
+    return parts[0].unionByName(parts[1])
 
 
 def active_sources(projects: DataFrame, issuances: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from credlake.sources.tables import spread
 from credlake.sources.html import (
     anchor_text,
     endpoint_candidates,
@@ -143,9 +144,9 @@ def _emit_endpoints(page_id, url, html):
 
 
 def _map(pages: DataFrame, schema: str, arrow_schema: pa.Schema, emit) -> DataFrame:
-    src = with_html(pages).select(
+    src = spread(with_html(pages).select(
         F.col("page_id").cast("bigint").alias("page_id"), "url", "html"
-    )
+    ))
     return src.mapInArrow(_page_mapper(arrow_schema, emit), schema)
 
 

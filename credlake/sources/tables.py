@@ -62,6 +62,20 @@ def with_row_position(df: DataFrame, name: str = "_pos") -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    CPU-heavy per-row work (HTML parsing, text cleanup) would otherwise run in as
+    many tasks as the input has splits; a large table stored as a few unsplittable
+    files would keep most cores idle. Inputs already split finer than the
+    cluster's parallelism are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet table; a rerun replaces, never appends."""
     w = df.write.mode("overwrite")
