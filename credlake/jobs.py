@@ -360,6 +360,35 @@ def census_tables(m: RegistryModel) -> dict[str, DataFrame | None]:
     return found
 
 
+# --- streaming ---------------------------------------------------------------------
+
+def stream_issuance_captures(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Consolidate the issuance crawl table as a stream, run until idle; return the upserted table.
+
+    Progress and the result live in ``run_folder`` (default: a new folder under the
+    session's shared checkpoint folder). Calling again with the same folder resumes
+    from the recorded progress.
+    """
+    from credlake.sources.tables import stream_table
+    from credlake.streaming.captures import CaptureConsolidation
+    from credlake.streaming.state import new_run_folder
+
+    job = CaptureConsolidation(spark, run_folder or new_run_folder(spark, "issuance-captures"))
+    job.start(stream_table(spark, folder, "capture_issuances"), available_now=True).awaitTermination()
+    return job.table()
+
+
+def stream_snapshot_extraction(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Extract registry issuance rows from the snapshot table as a stream, run until idle."""
+    from credlake.sources.tables import stream_table
+    from credlake.streaming.snapshots import SnapshotExtraction
+    from credlake.streaming.state import new_run_folder
+
+    job = SnapshotExtraction(spark, run_folder or new_run_folder(spark, "snapshot-extraction"))
+    job.start(stream_table(spark, folder, "page_snapshots"), available_now=True).awaitTermination()
+    return job.table()
+
+
 def table_census(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_census(spark, census_tables(model(spark, folder)), CENSUS_REQUIRED)
 

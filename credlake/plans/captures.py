@@ -30,6 +30,8 @@ class CaptureSpec:
     signature: tuple[str, ...]
     text_columns: tuple[str, ...]
     page_limit: int
+    # Comma-grouped quantity text parsed into ``<name>_value``, if any.
+    quantity: str | None = None
 
 
 PROJECT_CAPTURES = CaptureSpec(
@@ -46,10 +48,12 @@ ISSUANCE_CAPTURES = CaptureSpec(
         "project_url", "source_url",
     ),
     page_limit=100,
+    quantity="issued_qty",
 )
 
 _POSITION = ["page_number", "row_no"]
-_EARLIEST = ["captured_at", "capture_id", "page_number", "row_no"]
+# Order deciding which copy of a signature survives across crawls.
+EARLIEST = ["captured_at", "capture_id", "page_number", "row_no"]
 
 
 def squished(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
@@ -95,7 +99,14 @@ def consolidate(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
     """
     firsts = first_seen(squished(captures, spec), spec)
     kept = kept_rows(firsts, capture_cuts(firsts, spec))
-    return first_per_key(kept, list(spec.signature), _EARLIEST, ["project_url", "source_url"])
+    return finished(first_per_key(kept, list(spec.signature), EARLIEST, ["project_url", "source_url"]), spec)
+
+
+def finished(consolidated: DataFrame, spec: CaptureSpec) -> DataFrame:
+    """Add the parsed quantity, when the listing has one."""
+    if spec.quantity is None:
+        return consolidated
+    return consolidated.withColumn(f"{spec.quantity}_value", parse_decimal(F.col(spec.quantity)))
 
 
 def consolidated_projects(captures: DataFrame) -> DataFrame:
@@ -103,9 +114,7 @@ def consolidated_projects(captures: DataFrame) -> DataFrame:
 
 
 def consolidated_issuances(captures: DataFrame) -> DataFrame:
-    return consolidate(captures, ISSUANCE_CAPTURES).withColumn(
-        "issued_qty_value", parse_decimal(F.col("issued_qty"))
-    )
+    return consolidate(captures, ISSUANCE_CAPTURES)
 
 
 PROJECT_CAPTURE_COLUMNS = [
@@ -118,6 +127,18 @@ ISSUANCE_CAPTURE_COLUMNS = [
 ]
 
 
+def output_columns(spec: CaptureSpec) -> list[str]:
+    return ISSUANCE_CAPTURE_COLUMNS if spec.quantity else PROJECT_CAPTURE_COLUMNS
+
+
+def output_schema(spec: CaptureSpec) -> str:
+    """DDL of the consolidated table, for an empty result."""
+    def kind(c: str) -> str:
+        return "int" if c == "page_number" else "decimal(38,6)" if c.endswith("_value") else "string"
+
+    return ", ".join(f"{c} {kind(c)}" for c in output_columns(spec))
+
+
 def stop_report(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
     """Per capture: how far it was kept and why it stopped."""
     rows = squished(captures, spec)

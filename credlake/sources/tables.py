@@ -70,6 +70,8 @@ def spread(df: DataFrame) -> DataFrame:
     files would keep most cores idle. Inputs already split finer than the
     cluster's parallelism are left as they are, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -116,3 +118,30 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 
 def exists(path: str) -> bool:
     return os.path.exists(path)
+
+
+def _local_file(path: str) -> bool:
+    """True for a path on the local file system that names a single file."""
+    if "://" in path and not path.startswith("file:"):
+        return False
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return os.path.isfile(local)
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """``folder/name.parquet`` as a streaming source; new files in it arrive as new rows.
+
+    The schema is taken from the files already present. A table stored as a single
+    file is watched through its folder with a file-name filter, since a file stream
+    source needs a directory.
+    """
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _local_file(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
