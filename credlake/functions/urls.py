@@ -11,6 +11,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from credlake.functions.text import blank_to_null, col_, has_value, squish
+from credlake.workers import travel_by_value
 
 # Detail-page prefix of the project-catalogue registry.
 CATALOGUE_DETAIL_PREFIX = "https://registry.goldstandard.org/projects/details/"
@@ -65,3 +66,6 @@ def html_unescape(s: pd.Series) -> pd.Series:
 def strip_markup(c: Column | str) -> Column:
     """Decode entities, replace every tag with a space, collapse white space."""
     return squish(F.regexp_replace(html_unescape(col_(c)), r"<[^>]*>", " "))
+
+
+travel_by_value(__name__)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
+from credlake.workers import travel_by_value
 
 _SKIP_TEXT = {"script", "style"}
 _HEADINGS = {"h1", "h2", "h3", "h4"}
@@ -175,3 +176,6 @@ def endpoint_candidates(reader: PageReader, html: str, base: str | None) -> list
         if "api" in low or low.endswith(".json"):
             raw.append(m.rstrip("\\"))
     return [join_url(base, u) for u in raw]
+
+
+travel_by_value(__name__)

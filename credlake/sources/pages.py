@@ -21,6 +21,7 @@ from credlake.sources.html import (
     join_url,
     read_page,
 )
+from credlake.workers import travel_by_value
 
 TABLE_ROWS_SCHEMA = (
     "page_id bigint, page_url string, table_idx int, row_idx int, cells array<string>, tags array<string>, "
@@ -168,3 +169,6 @@ def page_facts(pages: DataFrame) -> DataFrame:
 def endpoint_candidates_of(pages: DataFrame) -> DataFrame:
     """Every candidate data URL of each page, resolved, before keyword filtering."""
     return _map(pages, ENDPOINTS_SCHEMA, _ENDPOINTS_ARROW, _emit_endpoints)
+
+
+travel_by_value(__name__)
