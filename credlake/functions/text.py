@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the file/group/record/unit separators that Python's
-# str.split() also treats as white space.
-_WS = r"(?U)[\s\x{1c}-\x{1f}]+"
+# Unicode white space (the White_Space property) plus the file, group, record
+# and unit separators 0x1c-0x1f, which str.split() also treats as white space.
+# Spelled out rather than as (?U)\s: the explicit class matches faster.
+_WS = (
+    r"[ \t\n\r\x{0b}\x{0c}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+    r"\x{202f}\x{205f}\x{3000}]+"
+)
 
 # Characters that betray UTF-8 bytes decoded as Latin-1.
 _MOJIBAKE_MARKERS = "[ÃÂâ\u0080\u0093\u0094]"
@@ -43,12 +47,12 @@ def has_value(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_(c), r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$", "")
+    return F.regexp_replace(col_(c), f"^{_WS}|{_WS}$", "")
 
 
 def normalize_text(c: Column | str) -> Column:
     """Trimmed, lower-cased text for matching; NULL stays NULL."""
-    return F.lower(F.regexp_replace(col_(c), r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$", ""))
+    return F.lower(strip_ws(c))
 
 
 def _latin1_as_utf8(c: Column) -> Column:

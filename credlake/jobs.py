@@ -172,6 +172,17 @@ def export_filtered_projects(spark: SparkSession, folder: str, query: str = "",
     return explore.export_view(explore.project_search(model(spark, folder).projects, query, facets))
 
 
+def write_filtered_projects_csv(
+    spark: SparkSession, folder: str, path: str, query: str = "", facets: Facets = None
+) -> DataFrame:
+    """Write the filtered project view as one headered CSV file in download order; return the view."""
+    from credlake.sources.tables import write_csv
+
+    view = export_filtered_projects(spark, folder, query, facets)
+    write_csv(view, path, single_file=True)
+    return view
+
+
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
     m = model(spark, folder)
     return explore.facet_values(m.projects, m.issuances)

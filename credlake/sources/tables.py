@@ -45,7 +45,9 @@ def with_row_position(df: DataFrame, name: str = "_pos") -> DataFrame:
     """Add the 0-based row position in stored order (file path, then row within file).
 
     Only a per-file row count is aggregated and joined back, so the table is never
-    funnelled through one task; the file list is small and broadcast.
+    funnelled through one task. The join strategy for the per-file offsets (one row
+    per file) is left to adaptive execution, which broadcasts them only when their
+    measured size is under the broadcast threshold.
     """
     meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     counts = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
@@ -56,7 +58,7 @@ def with_row_position(df: DataFrame, name: str = "_pos") -> DataFrame:
         (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).select("_file", F.coalesce("_off", F.lit(0)).alias("_off"))
     return (
-        meta.join(F.broadcast(offsets), "_file")
+        meta.join(offsets, "_file")
         .withColumn(name, F.col("_off") + F.col("_row"))
         .drop("_file", "_row", "_off")
     )
@@ -86,8 +88,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Overwrite a headered UTF-8 CSV, quoting with doubled quotes, spaces kept, NULL empty."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Overwrite a headered UTF-8 CSV folder, quoting with doubled quotes, spaces kept, NULL empty.
+
+    By default each task writes its own part file. A DataFrame sorted with
+    ``orderBy`` is range-partitioned, so its part files, read in name order, give
+    the rows in sort order. ``single_file`` is for downloads that must be one
+    file: the sort and everything before it still run in parallel, and one task
+    then streams the sorted partitions, in order, into the file.
+    """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
