@@ -61,6 +61,16 @@ def extract_host_projects(spark: SparkSession, folder: str) -> DataFrame:
     return extract.host_projects(model(spark, folder).page_snapshots)
 
 
+def extract_host_projects_mn(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered host-programme projects whose reference starts with 'MN'."""
+    return extract.host_projects_with_prefix(extract.host_projects(model(spark, folder).page_snapshots), "MN")
+
+
+def ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger table rows that match no row rule, kept for review beside the flattened ledger."""
+    return extract.ledger_rejects(model(spark, folder).page_snapshots)
+
+
 def flatten_issuance_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return extract.flatten_ledger(model(spark, folder).page_snapshots)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
+
 from credlake.workers import travel_by_value
 
 _SKIP_TEXT = {"script", "style"}
