@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -206,22 +206,39 @@ def coverage_matrix(inventory: DataFrame, tables: Mapping[str, DataFrame]) -> Da
 # --- signals -----------------------------------------------------------------------
 
 def overview(spark: SparkSession, t: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of table sizes and catalogue-wide distinct counts and total quantity."""
+    """One row of table sizes and catalogue-wide distinct counts and total quantity.
+
+    Projects and issuances are each read by a single aggregate. Source names are
+    gathered as sets: they are the registry display names the unified tables
+    assign, so each set holds at most one entry per registry.
+    """
     p, i = t["projects"], t["issuances"]
 
     def rows(df):
         return df.agg(F.count(F.lit(1))).scalar()
 
-    names = non_blank(p.select("source_name").unionByName(i.select("source_name")), "source_name")
+    def present(c: str) -> Column:
+        return F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.col(c))
+
+    ps = p.agg(F.struct(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(present("country")).alias("countries"),
+        F.count_distinct(present("project_type")).alias("project_types"),
+        F.collect_set(present("source_name")).alias("sources"),
+    )).scalar()
+    stats = i.agg(F.struct(
+        F.count(F.lit(1)).alias("rows"),
+        total_quantity().alias("quantity"),
+        F.collect_set(present("source_name")).alias("sources"),
+    )).scalar()
     return one_row(
         spark,
-        projects=rows(p), issuances=rows(i), methodologies=rows(t["methodologies"]), documents=rows(t["documents"]),
-        links=rows(t["methodology_project_links"]), profiles=rows(t["methodology_profiles"]),
-        evidence=rows(t["evidence_requirements_seed"]),
-        sources=names.agg(F.count_distinct("source_name")).scalar(),
-        countries=non_blank(p, "country").agg(F.count_distinct("country")).scalar(),
-        project_types=non_blank(p, "project_type").agg(F.count_distinct("project_type")).scalar(),
-        total_quantity=i.agg(total_quantity()).scalar(),
+        projects=ps["rows"], issuances=stats["rows"], methodologies=rows(t["methodologies"]),
+        documents=rows(t["documents"]), links=rows(t["methodology_project_links"]),
+        profiles=rows(t["methodology_profiles"]), evidence=rows(t["evidence_requirements_seed"]),
+        sources=F.size(F.array_union(ps["sources"], stats["sources"])).cast("bigint"),
+        countries=ps["countries"], project_types=ps["project_types"],
+        total_quantity=stats["quantity"].cast(QUANTITY),
     )
 
 
