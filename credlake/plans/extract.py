@@ -218,7 +218,7 @@ def keyed_rows(pages: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def keyed(key: str) -> Column:
     """The cell under header ``key`` (last duplicate wins), or NULL."""
-    return F.element_at(F.filter(F.col("pairs"), lambda p: p["key"] == F.lit(key)), -1)["cell"]
+    return F.try_element_at(F.filter(F.col("pairs"), lambda p: p["key"] == F.lit(key)), F.lit(-1))["cell"]
 
 
 def registry_projects(pages: DataFrame) -> DataFrame:

@@ -45,6 +45,8 @@ EXPORT_SCHEMA = (
 
 # Inputs the unified build cannot do without; the others may be absent.
 REQUIRED_INPUTS = {"host_methodologies", "host_projects", "ledger_records"}
+# CSV inputs whose free-text fields may hold line breaks.
+MULTILINE_INPUTS = {"export_projects"}
 
 
 class RegistryModel:
@@ -55,7 +57,10 @@ class RegistryModel:
         self.folder = folder
 
     def raw(self, name: str, schema: str | None = None) -> DataFrame:
-        return read_table(self.spark, self.folder, name, schema=schema, required=name in REQUIRED_INPUTS or schema is None)
+        return read_table(
+            self.spark, self.folder, name, schema=schema, required=name in REQUIRED_INPUTS or schema is None,
+            multiline=name in MULTILINE_INPUTS,
+        )
 
     # raw inputs
     @cached_property

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from credlake.sources.tables import spread
 from credlake.sources.html import (
@@ -73,6 +76,36 @@ ENDPOINTS_SCHEMA = "page_id bigint, endpoint_url string"
 _ENDPOINTS_ARROW = pa.schema([("page_id", pa.int64()), ("endpoint_url", pa.string())])
 
 
+@pandas_udf(StringType())
+def decode_page_bytes(content: pd.Series) -> pd.Series:
+    """Saved page bytes as UTF-8 text, dropping bytes that are not valid UTF-8 (Arrow-batched)."""
+    return content.map(lambda b: None if b is None else bytes(b).decode("utf-8", errors="ignore"))
+
+
+def read_snapshot_files(
+    spark: SparkSession, pattern: str, page_name: str, url: str | None = None
+) -> DataFrame:
+    """Saved HTML files matching ``pattern`` as page snapshot rows.
+
+    One row per file, in the page snapshot table's columns: ``page_id`` is a
+    64-bit hash of the file path, ``url`` is the page's web address when given
+    (relative links resolve against it), else the file path, ``http_status`` is
+    200 and ``captured_at`` the file's modification time. Files are read and
+    decoded in parallel, one task per split of the file listing.
+    """
+    files = spark.read.format("binaryFile").load(pattern)
+    return files.select(
+        F.xxhash64("path").alias("page_id"),
+        F.lit(page_name).alias("page_name"),
+        (F.lit(url) if url is not None else F.col("path")).alias("url"),
+        F.lit(None).cast("string").alias("capture_id"),
+        F.lit(None).cast("int").alias("page_number"),
+        F.lit(200).alias("http_status"),
+        F.col("modificationTime").cast("timestamp").alias("captured_at"),
+        decode_page_bytes("content").alias("html"),
+    )
+
+
 def with_html(pages: DataFrame) -> DataFrame:
     """Only fetches that returned some page text."""
     return pages.where(F.col("html").isNotNull() & (F.trim(F.col("html")) != ""))

@@ -22,23 +22,59 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _absent(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
 def read_table(
     spark: SparkSession,
     folder: str,
     name: str,
     schema: StructType | str | None = None,
     required: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read ``folder/name.parquet``; an absent optional table is empty with ``schema``."""
+    """Read ``folder/name.parquet``, else a headered ``folder/name.csv``.
+
+    An absent optional table is empty with ``schema``; an absent required one
+    raises. A CSV's headers are snake-cased and the columns that ``schema``
+    names are cast to its types (text that does not parse becomes NULL).
+    ``multiline`` lets quoted CSV fields hold line breaks, at the cost of reading
+    each file in one task.
+    """
     path = table_path(folder, name)
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        if not _absent(exc):
+            raise
+    csv_path = f"{folder.rstrip('/')}/{name}.csv"
+    try:
+        return typed_csv(spark, csv_path, schema, multiline)
+    except AnalysisException as exc:
+        if not _absent(exc):
             raise
-        if required or schema is None:
-            raise MissingTable(f"required table {name!r} not found at {path}") from exc
-        return spark.createDataFrame([], schema)
+    if required or schema is None:
+        raise MissingTable(f"required table {name!r} not found at {path} or {csv_path}")
+    return spark.createDataFrame([], schema)
+
+
+def typed_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
+) -> DataFrame:
+    """A headered CSV with snake-cased headers, cast to ``schema`` where it names a column."""
+    from credlake.functions.text import snake_name
+
+    raw = read_csv(spark, path, multiline)
+    raw = raw.toDF(*[snake_name(c) for c in raw.columns])
+    if schema is None:
+        return raw
+    fields = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
+    types = {f.name: f.dataType for f in fields.fields}
+    return raw.select(*[
+        F.col(c).try_cast(types[c]).alias(c) if c in types and types[c].simpleString() != "string" else F.col(c)
+        for c in raw.columns
+    ])
 
 
 def with_row_position(df: DataFrame, name: str = "_pos") -> DataFrame:
