@@ -177,7 +177,20 @@ def _emit_endpoints(page_id, url, html):
         yield (page_id, u)
 
 
+# Upper bound on the bytes of saved pages sent to a Python worker in one Arrow batch.
+# A page can run to megabytes, so a row-count bound alone could put gigabytes in a batch.
+PAGE_BATCH_BYTES = 64 << 20
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _bound_page_batches(spark: SparkSession) -> None:
+    """Cap Arrow batch bytes for page parsing, unless the session already sets a cap."""
+    if spark.conf.get(_BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(_BATCH_BYTES_KEY, str(PAGE_BATCH_BYTES))
+
+
 def _map(pages: DataFrame, schema: str, arrow_schema: pa.Schema, emit) -> DataFrame:
+    _bound_page_batches(pages.sparkSession)
     src = spread(with_html(pages).select(
         F.col("page_id").cast("bigint").alias("page_id"), "url", "html"
     ))
