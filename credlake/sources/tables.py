@@ -80,23 +80,42 @@ def typed_csv(
 def with_row_position(df: DataFrame, name: str = "_pos") -> DataFrame:
     """Add the 0-based row position in stored order (file path, then row within file).
 
-    Only a per-file row count is aggregated and joined back, so the table is never
-    funnelled through one task. The join strategy for the per-file offsets (one row
-    per file) is left to adaptive execution, which broadcasts them only when their
-    measured size is under the broadcast threshold.
+    Only per-file (or per-split) row counts are aggregated and joined back, so the
+    table is never funnelled through one task. The join strategy for the offsets
+    (one row per file or split) is left to adaptive execution, which broadcasts
+    them only when their measured size is under the broadcast threshold.
+
+    Parquet scans expose each row's index in its file. Other formats are numbered
+    within each split: a split is read in file order by one task, so a row's rank
+    there is its id minus the smallest id of the split, and splits of one file
+    follow each other by their start offset.
     """
-    meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    counts = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql.window import Window
 
-    offsets = counts.select(
-        "_file",
-        (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).select("_file", F.coalesce("_off", F.lit(0)).alias("_off"))
+    metadata = df.select("_metadata").schema[0].dataType.fieldNames()
+    if "row_index" in metadata:
+        meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        counts = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+        offsets = counts.select(
+            "_file",
+            F.coalesce(
+                F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias("_off"),
+        )
+        return meta.join(offsets, "_file").withColumn(name, F.col("_off") + F.col("_row")).drop(
+            "_file", "_row", "_off"
+        )
+    meta = df.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    splits = meta.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (
-        meta.join(offsets, "_file")
-        .withColumn(name, F.col("_off") + F.col("_row"))
-        .drop("_file", "_row", "_off")
+        meta.join(offsets, ["_file", "_block"])
+        .withColumn(name, F.col("_off") + F.col("_id") - F.col("_first"))
+        .drop("_file", "_block", "_id", "_first", "_off")
     )
 
 

@@ -50,3 +50,26 @@ def test_saved_html_files_become_snapshot_rows(spark, scratch):
     assert sorted(r.issued_qty for r in rows) == [Decimal("1000"), Decimal("1000")]
     assert {r.project_url for r in rows} == {"https://reg.example/projects/p-1"}
     assert {r.project_name for r in rows} == {"Café Project"}
+
+
+def test_row_positions_follow_stored_order_for_csv_and_parquet(spark, scratch):
+    from credlake.sources.tables import with_row_position
+
+    folder = os.path.join(scratch, "rows")
+    os.makedirs(folder)
+    for name, values in [("a.csv", ["x0", "x1", "x2"]), ("b.csv", ["y0", "y1"])]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("v\n" + "\n".join(values) + "\n")
+    # Small splits, so one file is read by several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4")
+    try:
+        csv = spark.read.option("header", True).csv(folder)
+        got = [r.v for r in with_row_position(csv).orderBy("_pos").collect()]
+        assert got == ["x0", "x1", "x2", "y0", "y1"]
+        assert sorted(r._pos for r in with_row_position(csv).collect()) == [0, 1, 2, 3, 4]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    pq = os.path.join(scratch, "rows.parquet")
+    spark.createDataFrame([(f"z{i}",) for i in range(6)], "v string").coalesce(1).write.parquet(pq)
+    got = [r.v for r in with_row_position(spark.read.parquet(pq)).orderBy("_pos").collect()]
+    assert got == [f"z{i}" for i in range(6)]
