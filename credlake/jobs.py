@@ -45,6 +45,12 @@ def consolidate_issuance_captures(spark: SparkSession, folder: str) -> DataFrame
     return model(spark, folder).registry_issuances.select(*captures.ISSUANCE_CAPTURE_COLUMNS)
 
 
+def consolidate_issuance_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved pages of paged issuance crawls, read positionally and merged like crawl rows."""
+    rows = extract.crawl_page_rows(model(spark, folder).page_snapshots, "issuances")
+    return captures.consolidate(rows, captures.ISSUANCE_CAPTURES).select(*captures.ISSUANCE_CAPTURE_COLUMNS)
+
+
 def capture_stop_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl: pages kept, rows kept and why the crawl stopped."""
     m = model(spark, folder)

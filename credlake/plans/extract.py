@@ -253,6 +253,49 @@ def registry_issuances(pages: DataFrame) -> DataFrame:
     )
 
 
+# --- saved pages of paged crawls ------------------------------------------------------
+
+# Body-row cells of a paged crawl listing, in column order; a row needs all of them.
+CRAWL_PAGE_CELLS = {
+    "issuances": ["issued_date", "issued_qty", "project_name", "supplier", "methodology", "durability"],
+    "projects": ["project_name", "supplier", "methodology", "country"],
+}
+
+
+def crawl_page_rows(pages: DataFrame, kind: str) -> DataFrame:
+    """Body rows of saved crawl pages (page kind ``capture_<kind>``) as crawl rows.
+
+    Cells are taken by position from each row's <td> cells, for rows with at least
+    as many cells as the listing has columns. The project link is the row's first
+    link whose URL contains '/projects/'; the project id is its path segment after
+    '/projects/'. Rows keep their crawl, page number and fetch time, and their
+    document position orders them within the page.
+    """
+    names = CRAWL_PAGE_CELLS[kind]
+    crawl = pages_named(pages, [f"capture_{kind}"]).where(
+        F.col("capture_id").isNotNull() & F.col("page_number").isNotNull()
+    )
+    meta = crawl.select(
+        F.col("page_id").cast("bigint").alias("page_id"), "capture_id", "page_number", "captured_at",
+        F.col("url").alias("source_url"),
+    )
+    rows = table_rows(crawl).where(~F.col("is_header"))
+    tds = F.filter(F.arrays_zip(F.col("cells").alias("text"), F.col("tags").alias("tag"), F.col("hrefs").alias("href")),
+                   lambda x: x["tag"] == "td")
+    body = rows.select("page_id", "table_idx", "row_idx", tds.alias("tds")).where(F.size("tds") >= len(names))
+    link = F.try_element_at(
+        F.filter(F.transform("tds", lambda x: x["href"]), lambda h: h.contains("/projects/")), F.lit(1)
+    )
+    cells = [F.get(F.col("tds"), i)["text"].alias(n) for i, n in enumerate(names)]
+    if kind == "projects":
+        cells[3] = clean_country(F.get(F.col("tds"), 3)["text"]).alias("country")
+    out = body.select(
+        "page_id", (F.col("table_idx") * F.lit(1 << 20) + F.col("row_idx")).alias("row_no"), *cells,
+        link.alias("project_url"), F.coalesce(project_id_from_url(link), F.lit("")).alias("project_id"),
+    )
+    return out.join(meta, "page_id").drop("page_id")
+
+
 # --- generic page reports ----------------------------------------------------------
 
 def html_table_rows(pages: DataFrame) -> DataFrame:
