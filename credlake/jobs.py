@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from credlake.plans import captures, explore, extract, ingest, quality, unify
 from credlake.plans.model import RegistryModel
@@ -426,5 +425,3 @@ def build_all_unified(spark: SparkSession, folder: str, out_dir: str | None = No
 
     return build_all(spark, folder, out_dir)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["F"]

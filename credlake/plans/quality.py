@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlake.functions.text import clean_country, is_blank, normalize_text, repair_text, squish
+from credlake.functions.text import clean_country, is_blank, repair_text, squish
 from credlake.operators.aggregates import count_by, one_row, quantity_by, top_values
 from credlake.operators.filters import non_blank
 from credlake.operators.joins import null_safe_anti
@@ -282,5 +282,3 @@ def source_summary(m) -> DataFrame:
         out = out.unionByName(part)
     return out
 
-
-__all__ = ["normalize_text"]

@@ -11,7 +11,6 @@ from credlake.functions.classify import evidence_stage, page_title, titled_forma
 from credlake.functions.numbers import QUANTITY
 from credlake.functions.text import blank_to_null, has_value, normalize_text
 from credlake.functions.urls import detail_url
-from credlake.operators.dedup import first_per_key
 from credlake.operators.joins import lookup, substring_matches
 from credlake.schemas import (
     CATALOGUE,
