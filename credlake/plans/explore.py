@@ -256,15 +256,20 @@ def project_signals(spark: SparkSession, projects: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_issuance() -> Column:
+    """True for an issuance row with a blank date text or no quantity."""
+    return is_blank("issuance_date") | F.col("issued_quantity").isNull()
+
+
 def missing_core_fields(issuances: DataFrame) -> DataFrame:
     """Issuance rows with a blank date text or no quantity."""
-    return issuances.where(is_blank("issuance_date") | F.col("issued_quantity").isNull())
+    return issuances.where(incomplete_issuance())
 
 
 def issuance_signals(spark: SparkSession, issuances: DataFrame) -> DataFrame:
     stats = issuances.agg(F.struct(
         F.count(F.lit(1)).alias("rows"), total_quantity().alias("qty"),
-        F.count_if(is_blank("issuance_date") | F.col("issued_quantity").isNull()).alias("incomplete"),
+        F.count_if(incomplete_issuance()).alias("incomplete"),
     )).scalar()
     return one_row(
         spark,

@@ -11,7 +11,7 @@ from credlake.functions.text import clean_country, is_blank, repair_text, squish
 from credlake.operators.aggregates import count_by, one_row, quantity_by, top_values
 from credlake.operators.filters import non_blank
 from credlake.operators.joins import null_safe_anti
-from credlake.plans.explore import missing_core_fields
+from credlake.plans.explore import incomplete_issuance, missing_core_fields
 
 PROJECT_KEY = ["source_id", "source_project_id"]
 
@@ -76,19 +76,30 @@ HEALTH_CHECKS = [
 
 
 def health_checks(spark: SparkSession, projects: DataFrame, issuances: DataFrame) -> DataFrame:
-    """Six checks as (check, violations, passed); each is healthy at zero violations."""
-
-    def n(df):
-        return df.agg(F.count(F.lit(1))).scalar()
+    """Six checks as (check, violations, passed); each is healthy at zero violations.
 
+    Each table is read by one aggregate for its row checks. Duplicate project rows
+    are counted from per-key counts (rows of keys held more than once), so no row
+    is joined back.
+    """
+    p = projects.agg(F.struct(
+        F.count_if(is_blank("methodology_name")).alias("missing_methodology"),
+        F.count_if(is_blank("project_url")).alias("blank_url"),
+    )).scalar()
+    i = issuances.agg(F.struct(
+        F.count_if(incomplete_issuance()).alias("incomplete"),
+        F.count_if(is_blank("credit_unit")).alias("blank_unit"),
+    )).scalar()
+    per_key = non_blank(projects, "source_project_id").groupBy(*PROJECT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    duplicates = per_key.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))).scalar()
     counts = one_row(
         spark,
-        duplicate_project_rows=n(duplicate_rows(projects)),
-        unmatched_issuances=n(unmatched_issuances(issuances, projects)),
-        missing_methodology=n(projects.where(is_blank("methodology_name"))),
-        missing_issuance_core_fields=n(missing_core_fields(issuances)),
-        blank_project_url=n(projects.where(is_blank("project_url"))),
-        blank_credit_unit=n(issuances.where(is_blank("credit_unit"))),
+        duplicate_project_rows=duplicates,
+        unmatched_issuances=unmatched_issuances(issuances, projects).agg(F.count(F.lit(1))).scalar(),
+        missing_methodology=p["missing_methodology"],
+        missing_issuance_core_fields=i["incomplete"],
+        blank_project_url=p["blank_url"],
+        blank_credit_unit=i["blank_unit"],
     )
     long = counts.unpivot([], HEALTH_CHECKS, "check", "violations")
     return long.select("check", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed"))
