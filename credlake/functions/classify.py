@@ -27,6 +27,39 @@ OTHER_STAGE = "other"
 BILATERAL_TITLES = ["Bilateral Document", "Modification of Bilateral Document"]
 RULES_TITLES = BILATERAL_TITLES + ["Rules and Guidelines"]
 
+# Titles the host programme gives its rules and forms files, keyed by a fragment
+# of the file name, in the order they are tested: the first fragment found in the
+# file name (case-sensitive) names the document. F_PM comes before F_PMS, so the
+# methodology spreadsheet takes the form's title unless the order is changed.
+HOST_FILE_TITLES = [
+    ("bilateral_document", "Bilateral Document"),
+    ("modification_bilat_doc", "Modification of Bilateral Document"),
+    ("JCM_MN_RG", "Rules and Guidelines"),
+    ("F_PIN", "Project Idea Note"),
+    ("F_MoC", "Modalities of Communication Statement Form"),
+    ("F_Asst_Req", "Assessment of Reference Emissions Request Form"),
+    ("F_Crd_Allc", "Percentage of Credit Allocation Form"),
+    ("F_Reg_Req", "Project Registration Request Form"),
+    ("F_Imp_Rep", "Project Implementation Report Form"),
+    ("F_Iss_Req", "Credits Issuance Request Form"),
+    ("F_Ren_Req", "Renewal of Crediting Period Request Form"),
+    ("F_AMR_Req", "Approved Methodology Revision Request Form"),
+    ("F_PRC_Req", "Post-Registration Change Request Form"),
+    ("F_RW_Req", "Registration Request Withdrawal Form"),
+    ("F_PW_Req", "Project Withdrawal Request Form"),
+    ("F_IW_Req", "Issuance Request Withdrawal Form"),
+    ("F_PM", "Proposed Methodology Form"),
+    ("F_PMS", "Proposed Methodology Spreadsheet"),
+    ("F_PDD", "Project Design Document Form"),
+    ("F_SDIP", "Sustainable Development Implementation Plan Form"),
+    ("F_SDIR", "Sustainable Development Implementation Report Form"),
+    ("F_TPE", "Application Form for Designation as a Third-Party Entity"),
+    ("F_Val_Rep", "Validation Report Form"),
+    ("F_Vrf_Rep", "Verification Report Form"),
+    ("Rules_and_Guidelines", "Download All Rules and Guidelines"),
+    ("Forms_Mongolia", "Download All Forms"),
+]
+
 # Format tags stripped from link text when it becomes a document title.
 LINK_FORMAT_TAGS = r"(?i)\[(PDF|WORD|EXCEL|ZIP)\]"
 
@@ -59,6 +92,16 @@ def link_title(text: Column | str, file_name: Column | str) -> Column:
     return F.when(F.coalesce(t, F.lit("")) != "", t).otherwise(col_(file_name))
 
 
+def file_title(file_name: Column | str, titles: list[tuple[str, str]]) -> Column:
+    """The title of the first (fragment, title) whose fragment occurs in the file name, else NULL."""
+    name = col_(file_name)
+    expr = None
+    for fragment, title in titles:
+        hit = name.contains(fragment)
+        expr = F.when(hit, F.lit(title)) if expr is None else expr.when(hit, F.lit(title))
+    return expr if expr is not None else F.lit(None).cast("string")
+
+
 def document_section(title: Column | str, fmt: Column | str) -> Column:
     """Archive for ZIP files, Rules and Guidelines for framework titles, else Forms."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from credlake.functions.classify import document_category, document_section, link_title
+from credlake.functions.classify import document_category, document_section, file_title, link_title
 from credlake.functions.dates import parse_compact_date, parse_period, parse_short_date
 from credlake.functions.numbers import QUANTITY, parse_decimal, parse_integer
 from credlake.functions.text import clean_country, repair_text, snake_case, squish
@@ -171,15 +171,23 @@ def ledger_rejects(pages: DataFrame) -> DataFrame:
 
 # --- rules and forms -------------------------------------------------------------
 
-def rules_catalog(pages: DataFrame) -> DataFrame:
-    """Downloadable documents linked from rules pages, one per (title, format, URL)."""
+def rules_catalog(pages: DataFrame, file_titles: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Downloadable documents linked from rules pages, one per (title, format, URL).
+
+    A document is titled by its link text without format tags, else by its file
+    name. With ``file_titles`` (for instance ``HOST_FILE_TITLES``), a file whose
+    name holds one of the listed fragments takes that fragment's title first.
+    """
     a = anchors(pages_named(pages, ["jcm_rules"]))
     href = F.trim(F.col("href"))
     links = a.where(F.col("href").isNotNull() & (href != "") & ~href.startswith("#")).select(
         "page_id", "pos", "text", F.col("page_url").alias("source_url"), F.col("link_url").alias("file_url")
     )
     typed = links.withColumn("file_format", file_format("file_url")).where(F.col("file_format") != "HTML")
-    titled = typed.withColumn("document_title", link_title(F.col("text"), last_path_segment("file_url")))
+    title = link_title(F.col("text"), last_path_segment("file_url"))
+    if file_titles:
+        title = F.coalesce(file_title(last_path_segment("file_url"), file_titles), title)
+    titled = typed.withColumn("document_title", title)
     firsts = first_per_key(titled, ["document_title", "file_format", "file_url"], ["page_id", "pos"], ["source_url"])
     return firsts.select(
         "document_title", "file_format", "file_url",

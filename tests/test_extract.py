@@ -140,3 +140,33 @@ def test_harvest_links_keeps_first_position_of_each_target(spark):
         want.setdefault(urljoin(url, t), kept)
         kept += 1
     assert got == want
+
+
+def test_rules_catalog_titles_from_link_text_or_known_file_names(spark):
+    from credlake.functions.classify import HOST_FILE_TITLES
+    from credlake.plans.extract import rules_catalog
+
+    # Made-up rules page: tagged link text, a bare link, an HTML link and in-page anchors.
+    links = [
+        ("/files/JCM_MN_bilateral_document.pdf", "[PDF] Framework"),
+        ("/files/F_PMS_v1.XLSX?download=1", "[EXCEL]  Methodology   sheet"),
+        ("https://other.example/x/Annex.docx", ""),
+        ("/page.html", "Read more"),
+        ("#top", "Top"),
+        ("", "Empty"),
+    ]
+    body = "".join(f'<a href="{h}">{t}</a>' for h, t in links)
+    pages = _pages(spark, [(5, "jcm_rules", "https://host.example/mn/rules", f"<html><body>{body}</body></html>")])
+
+    plain = {r.file_url: (r.document_title, r.file_format) for r in rules_catalog(pages).collect()}
+    assert plain == {
+        "https://host.example/files/JCM_MN_bilateral_document.pdf": ("Framework", "PDF"),
+        "https://host.example/files/F_PMS_v1.XLSX?download=1": ("Methodology sheet", "XLSX"),
+        "https://other.example/x/Annex.docx": ("Annex.docx", "DOCX"),
+    }
+    named = {r.document_title: (r.section, r.category) for r in rules_catalog(pages, HOST_FILE_TITLES).collect()}
+    assert named == {
+        "Bilateral Document": ("Rules and Guidelines", "General"),
+        "Proposed Methodology Form": ("Forms", "Project Cycle"),
+        "Annex.docx": ("Forms", "Project Cycle"),
+    }
