@@ -7,24 +7,28 @@ every idle point equal the batch consolidation over everything landed so far.
 A crawl's cut depends on all of its pages, and a late page can move the cut of
 its own crawl and change which copy of a signature is the earliest, so earlier
 output can be retracted. Each micro-batch therefore upserts three tables in the
-job's folder, each partitioned by a hash bucket so only touched buckets are
-rewritten (dynamic partition overwrite):
+job's folder. Each is partitioned by hash buckets, and only touched buckets are
+read (partition pruning) and rewritten (dynamic partition overwrite):
 
-``landed``        every landed row, under ``batch_id=<n>/cbucket=<capture bucket>``.
+``landed``        every landed row, under ``batch_id=<n>/cbucket=<crawl bucket>``.
                   A replayed batch overwrites its own folder, so it never doubles.
-``kept``          first-seen rows before each crawl's cut, by capture bucket. All
-                  crawls of a touched capture bucket are recomputed from ``landed``.
+``kept``          first-seen rows before each crawl's cut, under
+                  ``sbucket=<signature bucket>/cbucket=<crawl bucket>``. All crawls of
+                  a touched crawl bucket are recomputed from ``landed``.
 ``consolidated``  one row per signature, by signature bucket. Buckets holding a
-                  signature whose kept copies changed are recomputed from ``kept``.
+                  signature whose kept copies changed are recomputed from the
+                  matching ``kept`` partitions.
 
 Every step is a deterministic function of the landed rows, so a restart that
-replays a batch reproduces the same tables: no row is lost or repeated. Each
-touched bucket also receives one marker row (NULL ``capture_id``), so a bucket
-that becomes empty is still replaced; readers drop the markers.
+replays a batch reproduces the same tables: no row is lost or repeated. A kept
+partition whose rows all went away, and every rewritten consolidated bucket,
+receives a marker row (NULL ``capture_id``) so that it is replaced rather than
+left stale; readers drop the markers.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,21 +100,29 @@ class CaptureConsolidation:
                 return None
             raise
 
-    def _buckets_of(self, df: DataFrame, column: str) -> list[int]:
-        # At most capture_buckets or signature_buckets small integers.
-        return sorted(r[0] for r in df.select(column).distinct().collect())
+    def _buckets_of(self, df: DataFrame, *columns: str) -> list:
+        # At most (signature buckets x crawl buckets) small integer tuples.
+        rows = df.select(*columns).distinct().collect()
+        return sorted(r[0] if len(columns) == 1 else tuple(r) for r in rows)
 
-    def _markers(self, column: str, buckets: list[int]) -> DataFrame:
-        return self.spark.createDataFrame([(b,) for b in buckets], f"{column} int")
+    def _markers(self, schema: str, keys: list) -> DataFrame:
+        return self.spark.createDataFrame([k if isinstance(k, tuple) else (k,) for k in keys], schema)
 
-    def _overwrite_buckets(self, df: DataFrame, path: str, column: str) -> None:
+    def _overwrite_buckets(self, df: DataFrame, path: str, *columns: str) -> None:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
+            .partitionBy(*columns)
             .parquet(path)
         )
 
+    def _kept_pairs(self, touched: list[int]) -> set[tuple[int, int]]:
+        kept = self._read(self.kept_path)
+        if kept is None:
+            return set()
+        live = kept.where(F.col("cbucket").isin(touched) & F.col("capture_id").isNotNull())
+        return set(self._buckets_of(live, "sbucket", "cbucket"))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and upsert the kept and consolidated tables."""
         spec = self.spec
@@ -125,28 +137,29 @@ class CaptureConsolidation:
         firsts = first_seen(squished(all_landed.drop("cbucket", "batch_id"), spec), spec)
         kept = kept_rows(firsts, capture_cuts(firsts, spec)).select(
             "*",
-            _bucket(["capture_id"], self.capture_buckets).alias("cbucket"),
             _bucket(list(spec.signature), self.signature_buckets).alias("sbucket"),
+            _bucket(["capture_id"], self.capture_buckets).alias("cbucket"),
         )
 
-        old_kept = self._read(self.kept_path)
-        signature_buckets: set[int] = set()
-        if old_kept is not None:
-            old = old_kept.where(F.col("cbucket").isin(touched) & F.col("capture_id").isNotNull())
-            signature_buckets.update(self._buckets_of(old, "sbucket"))
-
-        self._overwrite_buckets(
-            kept.unionByName(self._markers("cbucket", touched), allowMissingColumns=True),
-            self.kept_path,
-            "cbucket",
-        )
-        new_kept = self.spark.read.parquet(self.kept_path).where(
-            F.col("cbucket").isin(touched) & F.col("capture_id").isNotNull()
-        )
-        signature_buckets.update(self._buckets_of(new_kept, "sbucket"))
-        if not signature_buckets:
+        # The new kept rows are used three times (their buckets, the write, the
+        # stale check), so they are kept for the length of the batch.
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            old_pairs = self._kept_pairs(touched)
+            new_pairs = set(self._buckets_of(kept, "sbucket", "cbucket"))
+            self._overwrite_buckets(kept, self.kept_path, "sbucket", "cbucket")
+            stale = sorted(old_pairs - new_pairs)
+            if stale:
+                markers = self._markers("sbucket int, cbucket int", stale)
+                self._overwrite_buckets(
+                    kept.limit(0).drop("sbucket", "cbucket").unionByName(markers, allowMissingColumns=True),
+                    self.kept_path, "sbucket", "cbucket",
+                )
+        finally:
+            kept.unpersist()
+        redo = sorted({sb for sb, _ in old_pairs | new_pairs})
+        if not redo:
             return
-        redo = sorted(signature_buckets)
 
         candidates = self.spark.read.parquet(self.kept_path).where(
             F.col("sbucket").isin(redo) & F.col("capture_id").isNotNull()
@@ -155,7 +168,7 @@ class CaptureConsolidation:
             candidates, [*spec.signature, "sbucket"], EARLIEST, ["project_url", "source_url"]
         )
         self._overwrite_buckets(
-            finished(winners, spec).unionByName(self._markers("sbucket", redo), allowMissingColumns=True),
+            finished(winners, spec).unionByName(self._markers("sbucket int", redo), allowMissingColumns=True),
             self.consolidated_path,
             "sbucket",
         )

@@ -103,3 +103,27 @@ def test_snapshot_stream_processes_each_page_once(spark, data_dir, scratch):
     columns = want.columns
     assert got.count() == got.select("page_id", "row_idx").distinct().count()
     assert _rows(got, columns) == _rows(want, columns)
+
+
+def test_capture_stream_drops_a_signature_whose_only_copy_is_cut_away(spark, scratch):
+    # Made-up crawl: pages 1-3 land first; a late copy of page 2's row on page 1 leaves
+    # page 2 with nothing new, so the crawl is cut there and page 3's row disappears.
+    schema = ("capture_id string, page_number int, row_no int, issued_date string, issued_qty string, "
+              "project_name string, supplier string, methodology string, durability string, project_url string, "
+              "project_id string, source_url string, captured_at timestamp")
+
+    def row(page, row_no, name):
+        return ("c1", page, row_no, "2024-01-01", "1", name, "S", "M", "D", None, "", "u", dt.datetime(2025, 1, 1))
+
+    inbox = os.path.join(scratch, "inbox")
+    job = CaptureConsolidation(spark, os.path.join(scratch, "job"), capture_buckets=4, signature_buckets=64)
+    _land(spark.createDataFrame([row(1, 1, "A"), row(2, 1, "B"), row(3, 1, "D")], schema), inbox,
+          "capture_issuances", 0)
+    job.start(stream_table(spark, inbox, "capture_issuances"), available_now=True).awaitTermination()
+    assert sorted(r.project_name for r in job.table().collect()) == ["A", "B", "D"]
+
+    _land(spark.createDataFrame([row(1, 2, "B")], schema), inbox, "capture_issuances", 1)
+    job.start(stream_table(spark, inbox, "capture_issuances"), available_now=True).awaitTermination()
+    assert sorted((r.project_name, r.page_number) for r in job.table().collect()) == [("A", 1), ("B", 1)]
+    kept = spark.read.parquet(job.kept_path).where("capture_id is not null")
+    assert sorted(r.project_name for r in kept.collect()) == ["A", "B"]
