@@ -51,8 +51,8 @@ from credlake.operators.dedup import first_per_key
 # Hash buckets of the landed/kept tables (by crawl) and of the result (by
 # signature). A micro-batch rewrites only the buckets it touches; raise these for
 # larger tables so one bucket stays a few hundred megabytes.
-CAPTURE_BUCKETS = 64
-SIGNATURE_BUCKETS = 64
+CAPTURE_BUCKETS = 16
+SIGNATURE_BUCKETS = 16
 
 
 def _bucket(columns: list[str], n: int):
@@ -109,8 +109,10 @@ class CaptureConsolidation:
         return self.spark.createDataFrame([k if isinstance(k, tuple) else (k,) for k in keys], schema)
 
     def _overwrite_buckets(self, df: DataFrame, path: str, *columns: str) -> None:
+        # Rebalancing by the partition columns lets adaptive execution write about
+        # one file per bucket, splitting a bucket that holds a hot crawl.
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *columns).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*columns)
             .parquet(path)
@@ -127,7 +129,9 @@ class CaptureConsolidation:
         """Land one micro-batch and upsert the kept and consolidated tables."""
         spec = self.spec
         landed = batch.withColumn("cbucket", _bucket(["capture_id"], self.capture_buckets))
-        landed.write.mode("overwrite").partitionBy("cbucket").parquet(f"{self.landed_path}/batch_id={batch_id}")
+        landed.hint("rebalance", "cbucket").write.mode("overwrite").partitionBy("cbucket").parquet(
+            f"{self.landed_path}/batch_id={batch_id}"
+        )
         this_batch = self._read(f"{self.landed_path}/batch_id={batch_id}")
         touched = [] if this_batch is None else self._buckets_of(this_batch, "cbucket")
         if not touched:
