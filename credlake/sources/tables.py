@@ -168,7 +168,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read a headered CSV written by ``write_csv`` (all text)."""
+    """Read a headered CSV as text: an empty field is NULL, a quoted empty field is ''.
+
+    Quotes are doubled inside quoted fields, and surrounding spaces are kept.
+    """
     return (
         spark.read.option("header", True)
         .option("quote", '"')
@@ -176,6 +179,8 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .csv(path)
     )
 
