@@ -182,6 +182,16 @@ def methodology_search(spark: SparkSession, folder: str, query: str = "", facets
     return explore.methodology_search(model(spark, folder).methodologies, query, facets)
 
 
+def evidence_search(spark: SparkSession, folder: str, query: str = "", facets: Facets = None) -> DataFrame:
+    """Evidence seed rows whose title or relevance note holds the query, by stage and type facets."""
+    return explore.evidence_search(model(spark, folder).evidence, query, facets)
+
+
+def profile_search(spark: SparkSession, folder: str, query: str = "", facets: Facets = None) -> DataFrame:
+    """Methodology profiles whose name, code or notes hold the query, by source facet."""
+    return explore.profile_search(model(spark, folder).profiles, query, facets)
+
+
 def export_filtered_projects(spark: SparkSession, folder: str, query: str = "", facets: Facets = None) -> DataFrame:
     """A project search in download order; write it with ``credlake.sources.tables.write_csv``."""
     return explore.export_view(explore.project_search(model(spark, folder).projects, query, facets))

@@ -34,6 +34,8 @@ METHODOLOGY_SEARCH = ["methodology_name", "methodology_code", "methodology_id",
 METHODOLOGY_FACETS = ["source_name"]
 EVIDENCE_SEARCH = ["document_title", "relevance_note"]
 EVIDENCE_FACETS = ["source_name", "evidence_stage", "evidence_document_type"]
+PROFILE_SEARCH = ["methodology_name", "methodology_code", "notes"]
+PROFILE_FACETS = ["source_name"]
 
 
 def project_search(projects: DataFrame, query: str = "", facets: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
@@ -57,6 +59,10 @@ def evidence_search(evidence: DataFrame, query: str = "", facets: Mapping[str, I
     return explore(evidence, EVIDENCE_SEARCH, query, facets, EVIDENCE_FACETS)
 
 
+def profile_search(profiles: DataFrame, query: str = "", facets: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+    return explore(profiles, PROFILE_SEARCH, query, facets, PROFILE_FACETS)
+
+
 EXPORT_ORDER = ["source_id", "source_project_id", "project_name"]
 EXPORT_COLUMNS = ["source_id", "source_project_id", "project_name", "country", "methodology_name",
                   "developer_or_supplier", "project_url"]

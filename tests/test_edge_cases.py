@@ -104,3 +104,24 @@ def test_csv_round_trip_keeps_quotes_line_breaks_spaces_and_leading_zeros(spark,
     back = read_csv(spark, path, multiline=True)
     got = sorted(tuple(r) for r in back.collect())
     assert got == [("007", 'He said "yes"', "line one\nline two", "trailing  "), ("8", "", None, " lead")]
+
+
+def test_evidence_and_profile_presets_search_their_own_columns(spark):
+    from credlake.schemas import EVIDENCE_COLUMNS, PROFILE_COLUMNS
+
+    ev = spark.createDataFrame([
+        ("s", "S", "monitoring", "Plan (PDF)", "Monitoring plan", "u1", "seeded from title"),
+        ("s", "S", "other", "Form (DOCX)", "Other form", "u2", "Seeded From Recon Page"),
+    ], ", ".join(f"{c} string" for c in EVIDENCE_COLUMNS))
+    assert [r.document_url for r in explore.evidence_search(ev, query="RECON").collect()] == ["u2"]
+    assert [r.document_url for r in explore.evidence_search(ev, facets={"evidence_stage": ["monitoring"]}).collect()
+            ] == ["u1"]
+    types = {c: "bigint" if c.endswith("_count") else "string" for c in PROFILE_COLUMNS}
+    pr = spark.createDataFrame([
+        ("s", "S", "Cookstoves", "AM001", "1", 2, 0, 1, None, None, "no clear methodology-specific document match"),
+        ("s", "S", "Biochar", None, None, 0, 0, 0, None, None, None),
+    ], ", ".join(f"{c} {types[c]}" for c in PROFILE_COLUMNS))
+    assert [r.methodology_name for r in explore.profile_search(pr, query="am00").collect()] == ["Cookstoves"]
+    assert [r.methodology_name for r in explore.profile_search(pr, query="document match").collect()] == [
+        "Cookstoves"]
+    assert explore.profile_search(pr).count() == 2
