@@ -19,6 +19,7 @@ Facets = Mapping[str, Iterable[str]] | None
 
 
 def model(spark: SparkSession, folder: str) -> RegistryModel:
+    """The registry model of one input folder: raw tables and lazily derived ones."""
     return RegistryModel(spark, folder)
 
 
@@ -59,10 +60,12 @@ def capture_stop_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_host_methodologies(spark: SparkSession, folder: str) -> DataFrame:
+    """Methodology listing pages of the host programme as the typed methodology source table."""
     return extract.host_methodologies(model(spark, folder).page_snapshots)
 
 
 def extract_host_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Project listing pages of the host programme as the typed registered-project table, markup decoded."""
     return extract.host_projects(model(spark, folder).page_snapshots)
 
 
@@ -77,72 +80,89 @@ def ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_issuance_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Ragged ledger pages flattened to one row per credit allocation, parent values carried down."""
     return extract.flatten_ledger(model(spark, folder).page_snapshots)
 
 
 def extract_rules_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloadable rules and forms documents linked from the rules pages, with format, title and section."""
     return extract.rules_catalog(model(spark, folder).page_snapshots)
 
 
 def extract_registry_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Removal-registry project pages as header-keyed rows with repaired text and clean countries."""
     return extract.registry_projects(model(spark, folder).page_snapshots)
 
 
 def extract_registry_issuances(spark: SparkSession, folder: str) -> DataFrame:
+    """Removal-registry issuance pages as header-keyed rows with parsed quantities and project links."""
     return extract.registry_issuances(model(spark, folder).page_snapshots)
 
 
 def html_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table row of every saved page with its cell texts, for inspecting any page kind."""
     return extract.html_table_rows(model(spark, folder).page_snapshots)
 
 
 def harvest_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's distinct navigational link targets with the position of their first occurrence."""
     return extract.harvest_links(model(spark, folder).page_snapshots)
 
 
 def discover_endpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """API-like and data URLs found in each page's links, scripts and raw text, to plan further crawls."""
     return extract.discover_endpoints(model(spark, folder).page_snapshots)
 
 
 def profile_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: size, tables, useful links and whether it looks script-rendered."""
     return extract.profile_pages(model(spark, folder).page_snapshots)
 
 
 def access_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registry listing page: rows and data endpoints its static HTML exposes."""
     return extract.access_notes(model(spark, folder).page_snapshots)
 
 
 def page_outline(spark: SparkSession, folder: str) -> DataFrame:
+    """Structure census of each page: title, headings, link samples and first rows of every table."""
     return extract.page_outline(model(spark, folder).page_snapshots)
 
 
 # --- unified tables -----------------------------------------------------------------
 
 def build_unified_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects of all registries conformed to the shared project columns, repeated keys kept."""
     return model(spark, folder).projects
 
 
 def build_unified_issuances(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger allocations and registry issuances conformed to the shared issuance columns."""
     return model(spark, folder).issuances
 
 
 def build_unified_methodologies(spark: SparkSession, folder: str) -> DataFrame:
+    """The methodology dimension: host listing rows plus distinct labels used by projects."""
     return model(spark, folder).methodologies.select(*METHODOLOGY_COLUMNS)
 
 
 def build_unified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document index: rules and forms plus the registry's document and home pages."""
     return model(spark, folder).documents
 
 
 def build_methodology_links(spark: SparkSession, folder: str) -> DataFrame:
+    """One link per unified project that names a methodology, with host-programme codes extracted."""
     return model(spark, folder).links
 
 
 def build_methodology_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per methodology: linked projects, countries, an example project and mentioning documents."""
     return model(spark, folder).profiles
 
 
 def build_evidence_seed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules and registry documents classified into evidence stages of the project cycle."""
     return model(spark, folder).evidence
 
 
@@ -161,24 +181,29 @@ def document_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def methodology_link_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked project rows and distinct countries per methodology name and per code."""
     return quality.methodology_link_stats(model(spark, folder).links)
 
 
 # --- explorer -------------------------------------------------------------------------
 
 def project_search(spark: SparkSession, folder: str, query: str = "", facets: Facets = None) -> DataFrame:
+    """Unified projects matching a text query and facet selections; no parameters returns all."""
     return explore.project_search(model(spark, folder).projects, query, facets)
 
 
 def issuance_search(spark: SparkSession, folder: str, query: str = "", facets: Facets = None) -> DataFrame:
+    """Unified issuances matching a text query and facet selections; no parameters returns all."""
     return explore.issuance_search(model(spark, folder).issuances, query, facets)
 
 
 def document_search(spark: SparkSession, folder: str, query: str = "", facets: Facets = None) -> DataFrame:
+    """Documents whose title or URL holds a query, by source and document type facets."""
     return explore.document_search(model(spark, folder).documents, query, facets)
 
 
 def methodology_search(spark: SparkSession, folder: str, query: str = "", facets: Facets = None) -> DataFrame:
+    """Methodologies whose name, code, id or scope holds a query, by source facet."""
     return explore.methodology_search(model(spark, folder).methodologies, query, facets)
 
 
@@ -209,151 +234,186 @@ def write_filtered_projects_csv(
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-blank values of each facet column of projects and issuances, for filter menus."""
     m = model(spark, folder)
     return explore.facet_values(m.projects, m.issuances)
 
 
 def active_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Registries that contribute any project or issuance."""
     m = model(spark, folder)
     return explore.active_sources(m.projects, m.issuances)
 
 
 def quantity_by_methodology(spark: SparkSession, folder: str) -> DataFrame:
+    """Issued quantity and rows per methodology and credit unit, largest first."""
     return explore.quantity_by_methodology(model(spark, folder).issuances)
 
 
 def quantity_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Issued quantity per issuance country and credit unit, largest first."""
     return explore.quantity_by_country(model(spark, folder).issuances)
 
 
 def quantity_by_durability(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry removal quantity per durability class."""
     return explore.quantity_by_durability(model(spark, folder).issuances)
 
 
 def quantity_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Issued quantity and issuance rows per registry and credit unit."""
     return explore.quantity_by_source(model(spark, folder).issuances)
 
 
 def quantity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Issued quantity per calendar year of issue; rows whose date cannot be read form their own row."""
     return explore.quantity_by_year(model(spark, folder).issuances)
 
 
 def projects_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified project rows per registry, largest first."""
     return explore.projects_by_source(model(spark, folder).projects)
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 countries with the most unified projects."""
     return explore.top_countries(model(spark, folder).projects)
 
 
 def top_project_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent project types and methodologies among unified projects."""
     return explore.top_project_types(model(spark, folder).projects)
 
 
 def top_methodologies_by_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 methodologies with the largest project counts."""
     return explore.top_methodologies_by_projects(model(spark, folder).methodologies)
 
 
 def top_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 methodology profiles with the most linked projects."""
     return explore.top_profiles(model(spark, folder).profiles)
 
 
 def source_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registry's share of unified projects, in percent to one decimal."""
     return explore.source_share(model(spark, folder).projects)
 
 
 def profile_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Methodology profiles by country count and by linked-project count."""
     return explore.profile_histograms(model(spark, folder).profiles)
 
 
 def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate registries counted by priority and by recommended next action."""
     return explore.inventory_summary(model(spark, folder).source_inventory)
 
 
 def coverage_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registry: methodologies, profiles, documents and evidence rows beside its inventory notes."""
     m = model(spark, folder)
     tables = {"methodologies": m.methodologies, "profiles": m.profiles, "documents": m.documents, "evidence": m.evidence}
     return explore.coverage_matrix(m.source_inventory, tables)
 
 
 def source_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-registry diagnostics before unification: counts, countries, statuses and quantities."""
     return quality.source_summary(model(spark, folder))
 
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of catalogue-wide sizes, distinct counts and total quantity."""
     return explore.overview(spark, model(spark, folder).unified())
 
 
 def project_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of a project list: size, most common source, country and methodology."""
     return explore.project_signals(spark, model(spark, folder).projects)
 
 
 def issuance_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of issuances: rows, quantity, top source and methodology by quantity."""
     return explore.issuance_signals(spark, model(spark, folder).issuances)
 
 
 def methodology_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of methodologies: rows, largest source, most-linked methodology."""
     return explore.methodology_signals(spark, model(spark, folder).methodologies)
 
 
 def document_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of the document index: rows, most common source and type."""
     return explore.document_signals(spark, model(spark, folder).documents)
 
 
 def profile_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of methodology profiles: rows, sources, linked projects, top profile."""
     return explore.profile_signals(spark, model(spark, folder).profiles)
 
 
 def evidence_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Evidence seed rows per stage with overall stage and source counts."""
     return explore.evidence_signals(model(spark, folder).evidence)
 
 
 # --- data quality -----------------------------------------------------------------------
 
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of the unified project table, largest first."""
     return quality.missing_profile(model(spark, folder).projects)
 
 
 def duplicate_project_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unified project row whose non-blank id occurs more than once within its registry."""
     return quality.duplicate_rows(model(spark, folder).projects)
 
 
 def duplicate_project_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each duplicated project key with its row count."""
     return quality.duplicate_keys(model(spark, folder).projects)
 
 
 def unmatched_issuances(spark: SparkSession, folder: str) -> DataFrame:
+    """Issuance rows whose project is not in the project table of the same registry."""
     m = model(spark, folder)
     return quality.unmatched_issuances(m.issuances, m.projects)
 
 
 def projects_missing_methodology(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified projects that name no methodology."""
     return quality.projects_missing_methodology(model(spark, folder).projects)
 
 
 def issuances_missing_core_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Issuance rows without an issue date or a quantity."""
     return quality.issuances_missing_core_fields(model(spark, folder).issuances)
 
 
 def health_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Six data-health checks over projects and issuances, each healthy at zero violations."""
     m = model(spark, folder)
     return quality.health_checks(spark, m.projects, m.issuances)
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ledger project period: notified total against allocations, issue against decision dates."""
     return quality.ledger_reconciliation(model(spark, folder).ledger_records)
 
 
 def text_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawled text values the repair rules change, with how many rows hold each."""
     m = model(spark, folder)
     return quality.text_repair_audit({"capture_projects": m.capture_projects, "capture_issuances": m.capture_issuances})
 
 
 def methodology_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Methodology labels that differ only by case or white space within a registry."""
     return quality.methodology_label_variants(model(spark, folder).projects)
 
 
 def qa_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The full quality report over all unified tables as (table, section, key, value) rows."""
     return quality.qa_report(model(spark, folder).unified())
 
 
@@ -368,6 +428,7 @@ CENSUS_REQUIRED = {"projects", "issuances", "host_methodologies", "host_projects
 
 
 def census_tables(m: RegistryModel) -> dict[str, DataFrame | None]:
+    """Every expected output table of a folder, or None where it cannot be built."""
     from credlake.sources.tables import MissingTable
 
     def safe(getter):
@@ -426,6 +487,7 @@ def stream_snapshot_extraction(spark: SparkSession, folder: str, run_folder: str
 
 
 def table_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of every expected output table, flagging required tables that are missing."""
     return quality.table_census(spark, census_tables(model(spark, folder)), CENSUS_REQUIRED)
 
 
