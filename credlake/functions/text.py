@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (the White_Space property) plus the file, group, record
-# and unit separators 0x1c-0x1f, which str.split() also treats as white space.
-# Spelled out rather than as (?U)\s: the explicit class matches faster.
-_WS = (
-    r"[ \t\n\r\x{0b}\x{0c}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
-    r"\x{202f}\x{205f}\x{3000}]+"
-)
+# Unicode white space plus the file, group, record and unit separators 0x1c-0x1f,
+# which str.split() also treats as white space.
+_WS = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 # Characters that betray UTF-8 bytes decoded as Latin-1.
 _MOJIBAKE_MARKERS = "[ÃÂâ\u0080\u0093\u0094]"
