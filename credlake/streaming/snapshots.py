@@ -10,6 +10,7 @@ full, never twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,5 +56,7 @@ class SnapshotExtraction:
         """The registry issuance table as committed so far."""
         try:
             return self.spark.read.schema(REGISTRY_ISSUANCE_SCHEMA).parquet(self.table_path)
-        except Exception:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             return self.spark.createDataFrame([], REGISTRY_ISSUANCE_SCHEMA)
