@@ -82,8 +82,14 @@ def decode_page_bytes(content: pd.Series) -> pd.Series:
     return content.map(lambda b: None if b is None else bytes(b).decode("utf-8", errors="ignore"))
 
 
+@pandas_udf(StringType())
+def decode_page_bytes_strictly(content: pd.Series) -> pd.Series:
+    """Saved page bytes as UTF-8 text; a byte that is not valid UTF-8 fails the task (Arrow-batched)."""
+    return content.map(lambda b: None if b is None else bytes(b).decode("utf-8"))
+
+
 def read_snapshot_files(
-    spark: SparkSession, pattern: str, page_name: str, url: str | None = None
+    spark: SparkSession, pattern: str, page_name: str, url: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Saved HTML files matching ``pattern`` as page snapshot rows.
 
@@ -91,8 +97,11 @@ def read_snapshot_files(
     64-bit hash of the file path, ``url`` is the page's web address when given
     (relative links resolve against it), else the file path, ``http_status`` is
     200 and ``captured_at`` the file's modification time. Files are read and
-    decoded in parallel, one task per split of the file listing.
+    decoded in parallel, one task per split of the file listing. Bytes that are
+    not valid UTF-8 are dropped; with ``strict`` they fail the job instead, for
+    pages whose text must be exact.
     """
+    decode = decode_page_bytes_strictly if strict else decode_page_bytes
     files = spark.read.format("binaryFile").load(pattern)
     return files.select(
         F.xxhash64("path").alias("page_id"),
@@ -102,7 +111,7 @@ def read_snapshot_files(
         F.lit(None).cast("int").alias("page_number"),
         F.lit(200).alias("http_status"),
         F.col("modificationTime").cast("timestamp").alias("captured_at"),
-        decode_page_bytes("content").alias("html"),
+        decode("content").alias("html"),
     )
 
 

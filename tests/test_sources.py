@@ -73,3 +73,15 @@ def test_row_positions_follow_stored_order_for_csv_and_parquet(spark, scratch):
     spark.createDataFrame([(f"z{i}",) for i in range(6)], "v string").coalesce(1).write.parquet(pq)
     got = [r.v for r in with_row_position(spark.read.parquet(pq)).orderBy("_pos").collect()]
     assert got == [f"z{i}" for i in range(6)]
+
+
+def test_strict_reading_refuses_bytes_that_are_not_utf8(spark, scratch):
+    # A made-up rules page with one invalid byte.
+    folder = os.path.join(scratch, "rules")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "rules.html"), "wb") as f:
+        f.write(b"<a href='/f/F_PDD.pdf'>Form \xff</a>")
+    lenient = read_snapshot_files(spark, f"{folder}/*.html", "jcm_rules")
+    assert lenient.first().html == "<a href='/f/F_PDD.pdf'>Form </a>"
+    with pytest.raises(Exception):
+        read_snapshot_files(spark, f"{folder}/*.html", "jcm_rules", strict=True).collect()
