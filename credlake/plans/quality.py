@@ -241,6 +241,8 @@ def qa_report(unified: Mapping[str, DataFrame], k: int = 20) -> DataFrame:
     if profiles is not None:
         add("methodology_profiles", "countries_count_histogram", count_by(profiles, "countries_count", "n"),
             "countries_count", "n")
+        linked = count_by(profiles, "related_projects_count", "n").orderBy(F.desc("n"), "related_projects_count")
+        add("methodology_profiles", "related_projects_count_top", linked.limit(k), "related_projects_count", "n")
     ev = unified.get("evidence_requirements_seed")
     if ev is not None:
         add("evidence_requirements_seed", "evidence_stages", count_by(ev, "evidence_stage", "n"), "evidence_stage", "n")
