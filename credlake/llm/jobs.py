@@ -6,10 +6,10 @@ per document, page or vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlake.llm import mixing
+from credlake.llm import licenses, mixing, secrets
 from credlake.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -29,3 +29,31 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("size") * F.col("repetitions")).alias("taken"), "source", "repetitions",
         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
     )
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: counts, and spans as ``kind:start:end`` lists."""
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in base],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases in each document: places of the exact ones, and labels of all."""
+    places = F.col("places.start")
+    return licenses.scan_licenses(_table(spark, folder, "documents")).select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("places").cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
