@@ -6,15 +6,18 @@ per document, page or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlake.llm import licenses, mixing, secrets
+from credlake.llm import bpe, language, licenses, mixing, secrets
 from credlake.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 MIX_SEED = 20_240
+VOCABULARY = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +60,29 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def train_language_model(labelled: DataFrame) -> dict:
+    """A language model from labelled documents, without the fold that is held out."""
+    return language.train(labelled.filter(~language.in_fold(F.col("doc_id"), 3, 1)))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, with models learned from two of three folds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    found = language.identify(docs.select("doc_id", "text"), train_language_model(docs))
+    return found.select(
+        "doc_id", language.in_fold(F.col("doc_id"), 3, 1).alias("held_out"),
+        F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"),
+        F.col("language.accepted").alias("accepted"),
+    )
+
+
+def vocabulary_path() -> str:
+    """The word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def encode_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of each document's ids and of the text they decode to."""
+    return bpe.round_trip_digests(_table(spark, folder, "documents"), vocabulary or vocabulary_path())
