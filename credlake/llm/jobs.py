@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlake.llm import bpe, language, licenses, mixing, secrets
+from credlake.llm import bpe, language, licenses, mixing, near_duplicates, secrets, vector_duplicates
 from credlake.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -86,3 +86,14 @@ def vocabulary_path() -> str:
 def encode_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts and digests of each document's ids and of the text they decode to."""
     return bpe.round_trip_digests(_table(spark, folder, "documents"), vocabulary or vocabulary_path())
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    found = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-equal vectors each embedding is linked with, and its group."""
+    return vector_duplicates.link_vectors(_table(spark, folder, "embeddings"))
