@@ -7,16 +7,30 @@ per document, page or vector.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlake.llm import bpe, language, licenses, mixing, near_duplicates, secrets, vector_duplicates
+from credlake.llm import (
+    bpe,
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+    vector_duplicates,
+    warc,
+)
 from credlake.sources.tables import table_path
+from credlake.streaming.state import shared_root
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 MIX_SEED = 20_240
+GOOD_SCORE = 0.3
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -97,3 +111,24 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """How many near-equal vectors each embedding is linked with, and its group."""
     return vector_duplicates.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each page in a WARC archive and read the archives back, record by record."""
+    home = f"{shared_root(spark)}/credlake-archives/{uuid.uuid4().hex}"
+    return warc.archive_pages(_table(spark, folder, "pages"), home)
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they are."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from the labels of four of five folds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = language.in_fold(F.col("doc_id"), 5, 0)
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").filter(~held_out)
+    scored = quality.score_quality(docs, quality.train(docs.join(labels, "doc_id")))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
