@@ -54,7 +54,8 @@ def last_path_segment(url: Column | str) -> Column:
 
 def detail_url(project_id: Column | str, prefix: str = CATALOGUE_DETAIL_PREFIX) -> Column:
     """Registry detail-page URL for a trimmed id; NULL for a blank id."""
-    return F.when(has_value(project_id), F.concat(F.lit(prefix), squish(project_id)))
+    trimmed = F.regexp_replace(col_(project_id), r"(?U)^\s+|\s+$", "")
+    return F.when(has_value(project_id), F.concat(F.lit(prefix), trimmed))
 
 
 @pandas_udf(StringType())

@@ -7,13 +7,17 @@ return every row.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from credlake.plans import captures, explore, extract, ingest, quality, unify
+from credlake.plans import audits, captures, explore, extract, ingest, quality, unify
 from credlake.plans.model import RegistryModel
 from credlake.schemas import METHODOLOGY_COLUMNS
+from credlake.sources.tables import read_table
+from credlake.streaming.state import shared_root
 
 Facets = Mapping[str, Iterable[str]] | None
 
@@ -59,6 +63,35 @@ def capture_stop_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def capture_row_audit(spark: SparkSession, folder: str, review_dir: str | None = None) -> DataFrame:
+    """What became of every crawled row: kept, repeated or dropped, and whether its content was lost.
+
+    The dropped rows are written with all their columns to ``review_dir``, one table per listing; by default to a
+    new folder under the session's checkpoint folder.
+    """
+    m = model(spark, folder)
+    review_dir = review_dir or f"{shared_root(spark)}/credlake-reviews/{uuid.uuid4().hex}"
+    out = []
+    for rows, spec in ((m.capture_projects, captures.PROJECT_CAPTURES), (m.capture_issuances, captures.ISSUANCE_CAPTURES)):
+        audited = audits.crawl_row_audit(rows, spec)
+        audited.filter(F.col("fate").isin(*audits.DROPPED)).write.parquet(f"{review_dir}/{spec.kind}")
+        out.append(audited.select(F.lit(spec.kind).alias("kind"), "capture_id", "page_number", "row_no", "fate", "lost"))
+    return out[0].unionByName(out[1])
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """When each dataset was last collected, and how many fetches have failed since."""
+    m = model(spark, folder)
+    issuance_pages = read_table(
+        spark, folder, "issuance_pages", "captured_at timestamp, http_status int, html string", required=False)
+    return audits.source_freshness(m.page_snapshots, issuance_pages, m.capture_projects, m.capture_issuances)
+
+
+def ledger_period_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitoring periods of each ledger reference that overlap earlier ones or leave a gap after them."""
+    return audits.period_gaps(model(spark, folder).ledger_records)
+
+
 def extract_host_methodologies(spark: SparkSession, folder: str) -> DataFrame:
     """Methodology listing pages of the host programme as the typed methodology source table."""
     return extract.host_methodologies(model(spark, folder).page_snapshots)

@@ -71,4 +71,5 @@ def export_summary(raw_export: DataFrame, k: int = 10) -> DataFrame:
             counted = counted.orderBy(F.desc("projects"), F.asc("value")).limit(limit)
         part = counted.select(F.lit(section).alias("section"), "value", "projects")
         out = part if out is None else out.unionByName(part)
-    return out
+    sections = F.array(F.lit("status"), F.lit("country"), F.lit("project_type"))
+    return out.orderBy(F.array_position(sections, F.col("section")), F.desc("projects"), F.asc("value"))

@@ -88,11 +88,18 @@ def with_row_position(df: DataFrame, name: str = "_pos") -> DataFrame:
     Parquet scans expose each row's index in its file. Other formats are numbered
     within each split: a split is read in file order by one task, so a row's rank
     there is its id minus the smallest id of the split, and splits of one file
-    follow each other by their start offset.
+    follow each other by their start offset. An absent optional table has no files;
+    its empty frame, like any other made in memory, is numbered in its own order.
     """
     from pyspark.sql.window import Window
 
-    metadata = df.select("_metadata").schema[0].dataType.fieldNames()
+    try:
+        metadata = df.select("_metadata").schema[0].dataType.fieldNames()
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNRESOLVED_COLUMN.WITH_SUGGESTION":
+            raise
+        order = Window.orderBy(F.monotonically_increasing_id())
+        return df.withColumn(name, (F.row_number().over(order) - 1).cast("long"))
     if "row_index" in metadata:
         meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
         counts = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))

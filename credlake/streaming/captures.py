@@ -122,8 +122,9 @@ class CaptureConsolidation:
         kept = self._read(self.kept_path)
         if kept is None:
             return set()
-        live = kept.where(F.col("cbucket").isin(touched) & F.col("capture_id").isNotNull())
-        return set(self._buckets_of(live, "sbucket", "cbucket"))
+        # Marker rows count: after a stop between the two table writes, they alone tell which
+        # signature buckets lost rows and are still to be redone.
+        return set(self._buckets_of(kept.where(F.col("cbucket").isin(touched)), "sbucket", "cbucket"))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and upsert the kept and consolidated tables."""

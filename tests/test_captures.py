@@ -55,7 +55,7 @@ def _expected(rows):
                 first_pages.add(r[1])
                 firsts.append((sig, r))
         pages = {r[1] for r in rs}
-        cut = next(p for p in range(1, LIMIT + 2) if p not in first_pages)
+        cut = next((p for p in range(1, LIMIT + 1) if p not in first_pages), LIMIT + 1)
         ok = [(sig, r) for sig, r in firsts if 1 <= r[1] < cut]
         kept.extend(ok)
         max_page = max(pages)
