@@ -7,8 +7,9 @@ where independent keys would need 162. Two documents at the threshold share a ke
 probability above 0.999.
 
 Equal sets are one class from the start, so copies meet once. Within a table, the documents of a key
-are compared with its smallest and its largest one, never all with all; as they meet others in other tables,
-a group holds together. Candidates are confirmed on their full shingle sets.
+are first compared with its smallest and its largest one, which unites most groups. Documents that share a key but are
+still in different groups are then compared with each other, in blocks, by a longer sketch. Those it finds alike,
+and all candidates of the first step, are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,12 @@ SHINGLE_WORDS = 5
 SHARED_PERCENT = 75
 #: Values in the first collection (of two minimum hashes each) and in the second (of one each).
 FIRST, SECOND = 9, 6
+#: Bins of the longer sketch, and the share of equal ones from which a pair is confirmed. At the threshold, the share
+#: strays from the true similarity by less than 0.02, so five times that is allowed for.
+BINS = 512
+LIKELY = 0.65
+#: Documents of a key that one task compares with as many others.
+BLOCK_ROWS = 512
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 ODD = 0x9E3779B97F4A7C15
 PIECE = 1 << 20
@@ -100,18 +108,27 @@ def collections(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed(pairs[:, 0] * np.uint64(ODD) + pairs[:, 1]).view(np.int64), least[2 * FIRST :].view(np.int64)
 
 
+def least_per_bin(shingles: np.ndarray) -> bytes:
+    """A byte of the smallest hash in each bin that a shingle set fills, and 0 for the others."""
+    bins = (shingles >> np.uint64(55)).astype(np.int64)
+    filled, first = np.unique(bins, return_index=True)  # shingles are sorted, so the first is the smallest
+    found = np.zeros(BINS, np.uint8)
+    found[filled] = mixed(shingles[first]) % np.uint64(255) + np.uint64(1)
+    return found.tobytes()
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """Per row of (``doc_id``, ``text``): ``text_key``, ``n_shingles``, ``set_key`` and both collections.
+    """Per row of (``doc_id``, ``text``): ``text_key``, ``n_shingles``, ``set_key``, both collections and ``bins``.
 
     ``set_key`` is equal for equal shingle sets, and null for a text without words.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    names = ["doc_id", "text_key", "n_shingles", "set_key", "first", "second"]
+    names = ["doc_id", "text_key", "n_shingles", "set_key", "first", "second", "bins"]
 
     def sketched(batches):
         hasher = WordHasher()
         for batch in batches:
-            counts, keys, first, second = [], [], [], []
+            counts, keys, first, second, bins = [], [], [], [], []
             for item in batch.column("text"):
                 shingles = hasher.shingles(item.as_py() or "")
                 counts.append(len(shingles))
@@ -120,18 +137,20 @@ def sketch(docs: DataFrame) -> DataFrame:
                     a, b = collections(shingles)
                     first.append(a)
                     second.append(b)
+                    bins.append(least_per_bin(shingles))
                 else:
-                    keys.append(None)
-                    first.append(None)
-                    second.append(None)
+                    for column in (keys, first, second, bins):
+                        column.append(None)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
-                 pa.array(keys, pa.binary()), pa.array(first, longs), pa.array(second, longs)], names=names)
+                 pa.array(keys, pa.binary()), pa.array(first, longs), pa.array(second, longs),
+                 pa.array(bins, pa.binary())], names=names)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(sketched, (
-        f"doc_id {kind}, text_key long, n_shingles long, set_key binary, first array<long>, second array<long>"))
+        f"doc_id {kind}, text_key long, n_shingles long, set_key binary, first array<long>, second array<long>, "
+        "bins binary"))
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -147,21 +166,74 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of classes that share a table key with its smallest or largest member."""
+def shared_keys(classes: DataFrame) -> DataFrame:
+    """The table keys that several classes share: a row per ``key`` and ``rep``, with the ``low``est and ``high``est rep."""
     tables = F.sequence(F.lit(0), F.lit(FIRST * SECOND - 1))
     key = F.transform(tables, lambda t: F.xxhash64(
         t, F.get("first", F.floor(t / SECOND).cast("int")), F.get("second", t % SECOND)))
     same_key = Window.partitionBy("key")
-    placed = classes.select("rep", F.explode(key).alias("key")).select(
-        "rep", F.min("rep").over(same_key).alias("low"), F.max("rep").over(same_key).alias("high"))
+    return classes.select("rep", F.explode(key).alias("key")).select(
+        "key", "rep", F.min("rep").over(same_key).alias("low"), F.max("rep").over(same_key).alias("high")
+    ).filter("low < high")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of classes that share a table key, one of them its smallest or largest."""
     return (
-        placed.filter("low < high")
-        .select("rep", F.explode(F.array("low", "high")).alias("other")).filter("rep != other")
+        shared.select("rep", F.explode(F.array("low", "high")).alias("other")).filter("rep != other")
         .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct()
     )
 
 
+def likely_pairs(frame: pd.DataFrame, shared_percent: int) -> pd.DataFrame:
+    """Pairs of a block, or between two blocks, that are in different groups and alike by their ``bins``."""
+    frame = frame.sort_values("n_shingles", kind="stable")
+    bins = np.frombuffer(b"".join(frame.bins), np.uint8).reshape(len(frame), BINS).T.copy()
+    filled = (bins > 0).astype(np.float32)
+    either = filled.sum(axis=0)[:, None] + filled.sum(axis=0) - filled.T @ filled
+    rep, group, side, size = (frame[c].to_numpy() for c in ("rep", "root", "side", "n_shingles"))
+    within = frame.block_a.iloc[0] == frame.block_b.iloc[0]
+    # A set cannot share enough of its union with one that is much larger.
+    ends = np.searchsorted(size, size * 100 // shared_percent, side="right")
+    least = LIKELY * shared_percent / SHARED_PERCENT
+    found = []
+    for i, end in enumerate(ends):
+        others = slice(i + 1, end)
+        apart = (group[others] != group[i]) & (within | (side[others] != side[i]))
+        if apart.any():
+            # Bins that both leave empty are equal too, but say nothing.
+            equal = (bins[:, others] == bins[:, i : i + 1]).sum(axis=0, dtype=np.uint16)
+            alike = apart & (equal - (BINS - either[i, others]) >= least * either[i, others])
+            found += [(min(rep[i], o), max(rep[i], o)) for o in rep[others][alike]]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def remaining_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, shared_percent: int) -> DataFrame:
+    """Distinct likely pairs (``a`` < ``b``) that share a table key and are not in one group yet.
+
+    Keys are compared in blocks of bounded size, so one that many classes share is spread over many tasks.
+    """
+    placed = shared.join(groups, F.col("rep") == F.col("node"), "left").select(
+        "key", "rep", F.coalesce("component", "rep").alias("root"))
+    # Two classes of a key have been compared already.
+    unsettled = placed.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("root").alias("from"), F.max("root").alias("to")
+    ).filter("n > 2 AND from < to").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("n_blocks"))
+    members = placed.join(unsettled, "key").join(sketches.select(F.col("doc_id").alias("rep"), "n_shingles", "bins"), "rep")
+    dealt = (
+        members.withColumn("own", F.pmod(F.xxhash64("rep"), "n_blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select(
+            "key", "rep", "root", "n_shingles", "bins", F.least("own", "other").alias("block_a"),
+            F.greatest("own", "other").alias("block_b"), (F.col("own") > F.col("other")).cast("int").alias("side"))
+    )
+    kind = shared.schema["rep"].dataType.simpleString()
+    # The rows are few and the work on them is not, so they are spread over all partitions.
+    spread = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(spread, "key", "block_a", "block_b").groupBy("key", "block_a", "block_b").applyInPandas(
+        lambda frame: likely_pairs(frame, shared_percent), f"a {kind}, b {kind}").distinct()
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, shared_percent: int) -> DataFrame:
     """The pairs whose full shingle sets share enough of their union."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -189,8 +261,11 @@ def group_near_duplicates(
     sketches = sketch(texts).checkpoint()
     classes = sketches.filter("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.first("first").alias("first"), F.first("second").alias("second"))
-    pairs = candidate_pairs(classes.filter("rep IS NOT NULL")).checkpoint()
-    linked = components(confirm(pairs, texts, shared_percent), "a", "b")
+    shared = shared_keys(classes.filter("rep IS NOT NULL")).checkpoint()
+    groups = components(confirm(candidate_pairs(shared).checkpoint(), texts, shared_percent), "a", "b")
+    more = remaining_pairs(shared, groups, sketches.join(classes.select("set_key", "rep"), "set_key").filter(
+        "doc_id = rep").dropDuplicates(["doc_id"]), shared_percent).checkpoint()
+    linked = components(groups.union(confirm(more, texts, shared_percent)), "node", "component")
     roots = classes.select("set_key", "rep").join(linked, F.col("rep") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "rep").alias("root"))
     found = F.coalesce("root", "doc_id")

@@ -33,6 +33,34 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == {n: c for n, c in expected.items() if n != 60}
 
 
+def near_duplicate_groups(texts):
+    """Number of shingles and smallest linked position of each text, from a comparison of all pairs."""
+    sets = []
+    for text in texts:
+        words = (text or "").lower().split()
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set()))
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) > 0]
+    return [len(s) for s in sets], united(range(len(texts)), pairs)
+
+
+def test_edited_copies_are_linked_though_most_of_them_are_too_different(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 16)
+    rnd = random.Random(8)
+    texts = []
+    for _ in range(4):
+        base = [f"w{rnd.randrange(5_000)}" for _ in range(150)]
+        for _ in range(70):
+            copy = list(base)
+            for _ in range(rnd.randrange(2, 12)):
+                copy[rnd.randrange(150)] = f"e{rnd.randrange(5_000)}"
+            texts.append(" ".join(copy))
+    rnd.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    expected = near_duplicate_groups(texts)[1]
+    assert found == expected and 20 < len(set(expected.values())) < 250
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     rnd = random.Random(5)
     base = [[f"w{rnd.randrange(900)}" for _ in range(rnd.choice([3, 40, 200]))] for _ in range(25)]
@@ -44,16 +72,11 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
                 copy[rnd.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy).upper())
     texts += [None, "", " \n", texts[0]]
-    sets = []
-    for text in texts:
-        words = (text or "").lower().split()
-        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set()))
-    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) > 0]
-    expected = united(range(len(texts)), pairs)
+    sizes, expected = near_duplicate_groups(texts)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, rep string")
     found = {r.doc_id: r for r in near_duplicates.group_near_duplicates(docs).collect()}
     assert {i: r.component_id for i, r in found.items()} == expected
-    assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in enumerate(sets)}
+    assert {i: r.n_shingles for i, r in found.items()} == dict(enumerate(sizes))
     kept = near_duplicates.drop_near_duplicates(docs.union(docs))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
