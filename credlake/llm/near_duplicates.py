@@ -8,8 +8,7 @@ probability above 0.999.
 
 Equal sets are one class from the start, so copies meet once. Within a table, the documents of a key
 are first compared with its smallest and its largest one, which unites most groups. Documents that share a key but are
-still in different groups are then compared with each other, in blocks, by a longer sketch. Those it finds alike,
-and all candidates of the first step, are confirmed on their full shingle sets.
+still in different groups are then compared with each other, in blocks. Every comparison is of full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,12 +29,8 @@ SHINGLE_WORDS = 5
 SHARED_PERCENT = 75
 #: Values in the first collection (of two minimum hashes each) and in the second (of one each).
 FIRST, SECOND = 9, 6
-#: Bins of the longer sketch, and the share of equal ones from which a pair is confirmed. At the threshold, the share
-#: strays from the true similarity by less than 0.02, so five times that is allowed for.
-BINS = 512
-LIKELY = 0.65
-#: Documents of a key that one task compares with as many others.
-BLOCK_ROWS = 512
+#: Shingles of a key's documents that one task compares with as many others.
+BLOCK_SHINGLES = 1 << 18
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 ODD = 0x9E3779B97F4A7C15
 PIECE = 1 << 20
@@ -108,27 +103,18 @@ def collections(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed(pairs[:, 0] * np.uint64(ODD) + pairs[:, 1]).view(np.int64), least[2 * FIRST :].view(np.int64)
 
 
-def least_per_bin(shingles: np.ndarray) -> bytes:
-    """A byte of the smallest hash in each bin that a shingle set fills, and 0 for the others."""
-    bins = (shingles >> np.uint64(55)).astype(np.int64)
-    filled, first = np.unique(bins, return_index=True)  # shingles are sorted, so the first is the smallest
-    found = np.zeros(BINS, np.uint8)
-    found[filled] = mixed(shingles[first]) % np.uint64(255) + np.uint64(1)
-    return found.tobytes()
-
-
 def sketch(docs: DataFrame) -> DataFrame:
-    """Per row of (``doc_id``, ``text``): ``text_key``, ``n_shingles``, ``set_key``, both collections and ``bins``.
+    """Per row of (``doc_id``, ``text``): ``text_key``, ``n_shingles``, ``set_key`` and both collections.
 
     ``set_key`` is equal for equal shingle sets, and null for a text without words.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    names = ["doc_id", "text_key", "n_shingles", "set_key", "first", "second", "bins"]
+    names = ["doc_id", "text_key", "n_shingles", "set_key", "first", "second"]
 
     def sketched(batches):
         hasher = WordHasher()
         for batch in batches:
-            counts, keys, first, second, bins = [], [], [], [], []
+            counts, keys, first, second = [], [], [], []
             for item in batch.column("text"):
                 shingles = hasher.shingles(item.as_py() or "")
                 counts.append(len(shingles))
@@ -137,20 +123,17 @@ def sketch(docs: DataFrame) -> DataFrame:
                     a, b = collections(shingles)
                     first.append(a)
                     second.append(b)
-                    bins.append(least_per_bin(shingles))
                 else:
-                    for column in (keys, first, second, bins):
+                    for column in (keys, first, second):
                         column.append(None)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
-                 pa.array(keys, pa.binary()), pa.array(first, longs), pa.array(second, longs),
-                 pa.array(bins, pa.binary())], names=names)
+                 pa.array(keys, pa.binary()), pa.array(first, longs), pa.array(second, longs)], names=names)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(sketched, (
-        f"doc_id {kind}, text_key long, n_shingles long, set_key binary, first array<long>, second array<long>, "
-        "bins binary"))
+        f"doc_id {kind}, text_key long, n_shingles long, set_key binary, first array<long>, second array<long>"))
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -185,65 +168,74 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     )
 
 
-def likely_pairs(frame: pd.DataFrame, shared_percent: int) -> pd.DataFrame:
-    """Pairs of a block, or between two blocks, that are in different groups and alike by their ``bins``."""
-    frame = frame.sort_values("n_shingles", kind="stable")
-    bins = np.frombuffer(b"".join(frame.bins), np.uint8).reshape(len(frame), BINS).T.copy()
-    filled = (bins > 0).astype(np.float32)
-    either = filled.sum(axis=0)[:, None] + filled.sum(axis=0) - filled.T @ filled
-    rep, group, side, size = (frame[c].to_numpy() for c in ("rep", "root", "side", "n_shingles"))
+def confirm(pairs: DataFrame, docs: DataFrame, shared_percent: int) -> DataFrame:
+    """The pairs whose full shingle sets share enough of their union."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = shingle_sets(docs.join(needed, "doc_id", "left_semi"))
+    joined = (
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
+    )
+    both = F.size(F.array_intersect("sa", "sb"))
+    return joined.filter(both * 100 >= (F.size("sa") + F.size("sb") - both) * shared_percent).select("a", "b")
+
+
+def links_between_groups(frame: pd.DataFrame, shared_percent: int) -> pd.DataFrame:
+    """Links that unite the groups of a block's documents, or of two blocks'. One link is enough for two groups."""
+    frame = frame.assign(size=frame.shingles.str.len()).sort_values("size", kind="stable")
+    rep, group, side, size = (frame[c].to_numpy().copy() for c in ("rep", "root", "side", "size"))
     within = frame.block_a.iloc[0] == frame.block_b.iloc[0]
+    numbers = np.unique(np.concatenate(list(frame.shingles)), return_inverse=True)[1]
+    starts = np.concatenate(([0], np.cumsum(size)))
     # A set cannot share enough of its union with one that is much larger.
     ends = np.searchsorted(size, size * 100 // shared_percent, side="right")
-    least = LIKELY * shared_percent / SHARED_PERCENT
-    found = []
+    held, found = np.zeros(len(numbers), np.int32), []
     for i, end in enumerate(ends):
         others = slice(i + 1, end)
         apart = (group[others] != group[i]) & (within | (side[others] != side[i]))
         if apart.any():
-            # Bins that both leave empty are equal too, but say nothing.
-            equal = (bins[:, others] == bins[:, i : i + 1]).sum(axis=0, dtype=np.uint16)
-            alike = apart & (equal - (BINS - either[i, others]) >= least * either[i, others])
-            found += [(min(rep[i], o), max(rep[i], o)) for o in rep[others][alike]]
+            own = numbers[starts[i] : starts[i + 1]]
+            held[own] = 1
+            both = np.add.reduceat(held[numbers[starts[i + 1] : starts[end]]], starts[others] - starts[i + 1])
+            held[own] = 0
+            linked = apart & (both * 100 >= (size[others] + size[i] - both) * shared_percent)
+            for other in np.flatnonzero(linked) + i + 1:
+                if group[other] != group[i]:
+                    found.append((rep[i], rep[other]))
+                    group[group == group[other]] = group[i]
     return pd.DataFrame(found, columns=["a", "b"])
 
 
-def remaining_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, shared_percent: int) -> DataFrame:
-    """Distinct likely pairs (``a`` < ``b``) that share a table key and are not in one group yet.
+def remaining_links(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, shared_percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between documents that share a table key and are not in one group yet.
 
-    Keys are compared in blocks of bounded size, so one that many classes share is spread over many tasks.
+    Keys are compared in blocks of bounded size, so one that many documents share is spread over many tasks. Of several keys
+    with the same documents, one is compared.
     """
+    sizes = sketches.groupBy(F.col("doc_id").alias("rep")).agg(F.max("n_shingles").alias("size"))
     placed = shared.join(groups, F.col("rep") == F.col("node"), "left").select(
         "key", "rep", F.coalesce("component", "rep").alias("root"))
-    # Two classes of a key have been compared already.
-    unsettled = placed.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("root").alias("from"), F.max("root").alias("to")
-    ).filter("n > 2 AND from < to").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("n_blocks"))
-    members = placed.join(unsettled, "key").join(sketches.select(F.col("doc_id").alias("rep"), "n_shingles", "bins"), "rep")
+    # Two documents of a key have been compared already.
+    unsettled = placed.join(sizes, "rep").groupBy("key").agg(
+        F.count("*").alias("n"), F.min("root").alias("from"), F.max("root").alias("to"),
+        F.bit_xor(F.xxhash64("rep")).alias("members"), F.sum("size").alias("size"),
+    ).filter("n > 2 AND from < to").groupBy("n", "from", "to", "members", "size").agg(F.min("key").alias("key"))
+    members = placed.join(
+        unsettled.select("key", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("n_blocks")), "key").checkpoint()
+    needed = docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
     dealt = (
-        members.withColumn("own", F.pmod(F.xxhash64("rep"), "n_blocks").cast("int"))
+        members.join(shingle_sets(needed).withColumnRenamed("doc_id", "rep").filter(F.size("shingles") > 0), "rep")
+        .withColumn("own", F.pmod(F.xxhash64("rep"), "n_blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
-            "key", "rep", "root", "n_shingles", "bins", F.least("own", "other").alias("block_a"),
+            "key", "rep", "root", "shingles", F.least("own", "other").alias("block_a"),
             F.greatest("own", "other").alias("block_b"), (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
     kind = shared.schema["rep"].dataType.simpleString()
     # The rows are few and the work on them is not, so they are spread over all partitions.
     spread = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return dealt.repartition(spread, "key", "block_a", "block_b").groupBy("key", "block_a", "block_b").applyInPandas(
-        lambda frame: likely_pairs(frame, shared_percent), f"a {kind}, b {kind}").distinct()
-
-
-def confirm(pairs: DataFrame, docs: DataFrame, shared_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share enough of their union."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingle_sets(docs.join(needed, "doc_id", "left_semi"))
-    joined = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
-    )
-    both = F.size(F.array_intersect("sa", "sb"))
-    return joined.filter(both * 100 >= (F.size("sa") + F.size("sb") - both) * shared_percent).select("a", "b")
+        lambda frame: links_between_groups(frame, shared_percent), f"a {kind}, b {kind}")
 
 
 def group_near_duplicates(
@@ -263,9 +255,8 @@ def group_near_duplicates(
         F.min("doc_id").alias("rep"), F.first("first").alias("first"), F.first("second").alias("second"))
     shared = shared_keys(classes.filter("rep IS NOT NULL")).checkpoint()
     groups = components(confirm(candidate_pairs(shared).checkpoint(), texts, shared_percent), "a", "b")
-    more = remaining_pairs(shared, groups, sketches.join(classes.select("set_key", "rep"), "set_key").filter(
-        "doc_id = rep").dropDuplicates(["doc_id"]), shared_percent).checkpoint()
-    linked = components(groups.union(confirm(more, texts, shared_percent)), "node", "component")
+    more = remaining_links(shared, groups, sketches, texts, shared_percent)
+    linked = components(groups.union(more), "node", "component")
     roots = classes.select("set_key", "rep").join(linked, F.col("rep") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "rep").alias("root"))
     found = F.coalesce("root", "doc_id")

@@ -44,7 +44,7 @@ def near_duplicate_groups(texts):
 
 
 def test_edited_copies_are_linked_though_most_of_them_are_too_different(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2_000)
     rnd = random.Random(8)
     texts = []
     for _ in range(4):
