@@ -18,7 +18,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlake.llm.components import components
@@ -154,10 +154,10 @@ def shared_keys(classes: DataFrame) -> DataFrame:
     tables = F.sequence(F.lit(0), F.lit(FIRST * SECOND - 1))
     key = F.transform(tables, lambda t: F.xxhash64(
         t, F.get("first", F.floor(t / SECOND).cast("int")), F.get("second", t % SECOND)))
-    same_key = Window.partitionBy("key")
-    return classes.select("rep", F.explode(key).alias("key")).select(
-        "key", "rep", F.min("rep").over(same_key).alias("low"), F.max("rep").over(same_key).alias("high")
-    ).filter("low < high")
+    keyed = classes.select("rep", F.explode(key).alias("key"))
+    # A join, unlike a window, lets Spark split a key that very many classes share over several tasks.
+    ends = keyed.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).filter("low < high")
+    return keyed.join(ends, "key").select("key", "rep", "low", "high")
 
 
 def candidate_pairs(shared: DataFrame) -> DataFrame:
