@@ -136,19 +136,6 @@ def sketch(docs: DataFrame) -> DataFrame:
         f"doc_id {kind}, text_key long, n_shingles long, set_key binary, first array<long>, second array<long>"))
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """The sorted shingle set of each (``doc_id``, ``text``) row, as an array of hashes."""
-    def sets(batches):
-        hasher = WordHasher()
-        for batch in batches:
-            found = [hasher.shingles(item.as_py() or "").view(np.int64) for item in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
-
-
 def shared_keys(classes: DataFrame) -> DataFrame:
     """The table keys that several classes share: a row per ``key`` and ``rep``, with the ``low``est and ``high``est rep."""
     tables = F.sequence(F.lit(0), F.lit(FIRST * SECOND - 1))
@@ -169,20 +156,36 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, shared_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share enough of their union."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingle_sets(docs.join(needed, "doc_id", "left_semi"))
+    """The pairs whose full shingle sets share enough of their union.
+
+    Texts travel, not shingle sets: a set takes about twice the room of its text.
+    """
     joined = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
+        pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
+        .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
     )
-    both = F.size(F.array_intersect("sa", "sb"))
-    return joined.filter(both * 100 >= (F.size("sa") + F.size("sb") - both) * shared_percent).select("a", "b")
+
+    def linked(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            kept = []
+            for left, right in zip(batch.column("ta"), batch.column("tb")):
+                one, other = hasher.shingles(left.as_py() or ""), hasher.shingles(right.as_py() or "")
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                kept.append(both > 0 and both * 100 >= (len(one) + len(other) - both) * shared_percent)
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    return joined.select("a", "b", "ta", "tb").mapInArrow(linked, f"a {kind}, b {kind}")
 
 
 def links_between_groups(frame: pd.DataFrame, shared_percent: int) -> pd.DataFrame:
     """Links that unite the groups of a block's documents, or of two blocks'. One link is enough for two groups."""
-    frame = frame.assign(size=frame.shingles.str.len()).sort_values("size", kind="stable")
+    hasher = WordHasher()
+    frame = frame.assign(shingles=[hasher.shingles(text or "") for text in frame.text])
+    frame = frame.assign(size=frame.shingles.str.len()).query("size > 0").sort_values("size", kind="stable")
+    if frame.empty:
+        return pd.DataFrame(columns=["a", "b"])
     rep, group, side, size = (frame[c].to_numpy().copy() for c in ("rep", "root", "side", "size"))
     within = frame.block_a.iloc[0] == frame.block_b.iloc[0]
     numbers = np.unique(np.concatenate(list(frame.shingles)), return_inverse=True)[1]
@@ -222,13 +225,12 @@ def remaining_links(shared: DataFrame, groups: DataFrame, sketches: DataFrame, d
     ).filter("n > 2 AND from < to").groupBy("n", "from", "to", "members", "size").agg(F.min("key").alias("key"))
     members = placed.join(
         unsettled.select("key", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("n_blocks")), "key").checkpoint()
-    needed = docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
     dealt = (
-        members.join(shingle_sets(needed).withColumnRenamed("doc_id", "rep").filter(F.size("shingles") > 0), "rep")
+        members.join(docs.select(F.col("doc_id").alias("rep"), "text"), "rep")
         .withColumn("own", F.pmod(F.xxhash64("rep"), "n_blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
-            "key", "rep", "root", "shingles", F.least("own", "other").alias("block_a"),
+            "key", "rep", "root", "text", F.least("own", "other").alias("block_a"),
             F.greatest("own", "other").alias("block_b"), (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
     kind = shared.schema["rep"].dataType.simpleString()
