@@ -269,10 +269,12 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, columns unchanged."""
     kept = group_near_duplicates(docs, doc_id, text).filter("kept").select(
-        F.struct("doc_id", "text_key").alias("_key")).distinct()
-    key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"))
-    rows = docs.select(key.alias("_key"), F.struct("*").alias("_row")).join(kept, "_key", "left_semi")
-    return rows.dropDuplicates(["_key"]).select(*[F.col("_row").getField(c).alias(c) for c in docs.columns])
+        F.to_json(F.struct("doc_id", "text_key")).alias("_key")).distinct()
+    # As JSON, the key is one value that is never null, also for a row without an id.
+    key = F.to_json(F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key")))
+    # Repeated rows go first: the join then finds the rows in place and texts are shuffled once.
+    rows = docs.select(key.alias("_key"), F.struct("*").alias("_row")).dropDuplicates(["_key"])
+    return rows.join(kept, "_key", "left_semi").select(*[F.col("_row").getField(c).alias(c) for c in docs.columns])
 
 
 travel_by_value(__name__)
