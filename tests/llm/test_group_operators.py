@@ -147,8 +147,6 @@ def test_archives_return_every_page(spark, tmp_path):
 
 
 def test_dropping_keeps_one_of_repeated_rows_and_rows_without_an_id(spark):
-    from credlake.llm.near_duplicates import drop_near_duplicates
-
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "A b c d e f", "y"), (None, "one two", "z"), (3, None, "n")]
-    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _key string")).collect()
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _key string")).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[3], rows[4]]))
