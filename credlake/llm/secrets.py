@@ -40,10 +40,19 @@ ASSIGNED = Rule(
 )
 ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]{12,}")
 HEX_RUN = Rule("hex", r"[0-9a-f]{32,}")
+#: A key runs on to its END line. One that is cut off before it ends with its last base64 line. Line breaks may be
+#: written as escapes, and lines may be quoted or indented.
+PRIVATE_KEY = Rule(
+    "private_key",
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\\[nr]|[^A-Za-z0-9/=]){1,40}+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{32,}+))*+"
+    r"""(?:(?:[\r\n]|\\[nr])++[ \t]*+[A-Za-z0-9+/=]++(?![^\r\n\\"']))?)""",
+)
 #: Rules that every scan holds, and further public credential formats.
 BASE_RULES = (ASSIGNED, ACCESS_KEY, HEX_RUN)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    PRIVATE_KEY,
     Rule("forge_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),

@@ -55,6 +55,27 @@ def test_redaction_leaves_the_rest_of_a_text(spark):
     assert texts == {0: "a <assign> b", 1: None, 2: "plain"}
 
 
+def test_redaction_removes_the_whole_of_a_private_key(spark):
+    # The keys are made up for the test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = [hashlib.sha256(str(i).encode()).hexdigest().upper() for i in range(400)] + ["Zm9v+/=="]
+    body = "\n".join(lines)
+    locked = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}\n\n{body}"
+    texts = {
+        f"a\n{begin}\n{body}\n{end}\nb": "a\n<private_key>\nb",
+        f"a\n{begin}\n{locked}\n{end}\nb": "a\n<private_key>\nb",
+        f"a {begin} b {begin}\n{body}\n{end} c": "a <private_key> b <private_key> c",
+        f'{{"k": "{begin}\\n' + "\\n".join(lines) + f'\\n{end}\\n"}}': '{"k": "<private_key>\\n"}',
+        f"a\n{begin}\n{body}": "a\n<private_key>",
+        f"a\n{begin}\n{locked}\nwords go on": "a\n<private_key>\nwords go on",
+        f"a {begin} and words go on": "a <private_key> and words go on",
+        f"a\n{begin}\nMIIEow": "a\n<private_key>",
+    }
+    found = secrets.find_secrets(documents(spark, list(texts)))
+    clean = {r.doc_id: r.t for r in found.select("doc_id", secrets.redact(F.col("text"), F.col("secrets")).alias("t")).collect()}
+    assert [clean[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_a_trigram_query_holds_for_whatever_a_pattern_matches():
     def holds(pattern, text):
         return all(any(all(t in text.lower() for t in option) for option in clause)
