@@ -17,7 +17,7 @@ from credlake.streaming.state import shared_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that read like none of the labelled languages."""
+    """Drop documents without a letter, and those that read like none of the labelled languages, if there are any."""
     found = language.identify(docs, jobs.train_language_model(docs), into="_language")
     return found.filter("_language.accepted").select(*docs.columns)
 

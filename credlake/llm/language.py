@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from credlake.workers import travel_by_value
 
 ORDER = 4
-#: Learning uses at most about this many texts of each language, each of at most so many characters.
+#: Learning uses at most about this many texts of each language, and at most so many characters of each. A longer text
+#: gives pieces, spread from its start to its end; those of all long texts have up to ``PIECES_CHARS`` characters together.
 SAMPLE_TEXTS = 600
 SAMPLE_CHARS = 20_000
+SAMPLE_PIECES = 20
+PIECES_CHARS = 4_000_000
 #: Every so many-th sampled text only serves to learn what entropy to expect.
 CALIBRATION = 5
 PIECE = 1 << 20
@@ -171,22 +174,32 @@ def _unpack(parts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(np.frombuffer(k, np.uint64), np.frombuffer(v)) for k, v in zip(parts[::2], parts[1::2], strict=True)]
 
 
+def spread_pieces(text: str, chars: int, n_texts: Column) -> Column:
+    """A text of up to ``chars`` characters as it is; of a longer one, equal pieces. ``n_texts`` is how many are read."""
+    size = (F.least(F.lit(chars), F.lit(PIECES_CHARS) / n_texts) / SAMPLE_PIECES).cast("int")
+    step = (F.length(text) - size) / (SAMPLE_PIECES - 1)
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)),
+        lambda i: F.substring(F.col(text), (i * step).cast("int") + 1, size))
+    return F.when(F.length(text) <= chars, F.col(text)).otherwise(F.array_join(pieces, " "))
+
+
 def train(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
     sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS, order: int = ORDER,
 ) -> dict:
     """Learn a model of each language in ``lang`` from a bounded sample; returns plain arrays.
 
-    The sample is chosen by a hash of ``key`` and holds about ``sample_texts`` texts a language, none longer than
-    ``sample_chars``. Rows without a language or without a letter are ignored. Each language is
+    The sample is chosen by a hash of ``key`` and holds about ``sample_texts`` texts a language, of any length. Of a
+    text longer than ``sample_chars``, pieces are read. Rows without a language or without a letter are ignored. Each language is
     learned in a task of its own. Without any labelled row, no language is known.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("key", F.lit(7)), F.lit(1 << 40)) / float(1 << 40)
-    sample = rows.join(F.broadcast(counts), "lang").filter(
-        (draw < sample_texts / F.col("n")) & (F.length("text") <= sample_chars))
+    sample = rows.join(F.broadcast(counts), "lang").filter(draw < sample_texts / F.col("n")).select(
+        "key", "lang", spread_pieces("text", sample_chars, F.least("n", F.lit(sample_texts))).alias("text"))
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         table = letter_table()
@@ -227,7 +240,7 @@ def identify(docs: DataFrame, model: dict, text: str = "text", into: str = "lang
 
     ``lang`` is the language with the lowest entropy; ``und`` if a text is null or has no letter, or if
     no language is known. ``score`` says how far it is ahead of the others. Ties go to the first
-    language by name. All other columns and repeated rows stay.
+    language by name. If no language is known, every text with a letter is accepted. All other columns and repeated rows stay.
     """
     held = docs.sparkSession.sparkContext.broadcast({"model": model})
 
@@ -240,7 +253,7 @@ def identify(docs: DataFrame, model: dict, text: str = "text", into: str = "lang
         for item in texts:
             letters = read_letters(item.as_py() or "", value["letters"])
             if not known["langs"] or not letters.any():
-                out.append((UNKNOWN, 0.0, False))
+                out.append((UNKNOWN, 0.0, bool(letters.any())))
                 continue
             entropy, n = text_entropy(known, letters)
             best = int(np.argmin(entropy))

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from credlake.workers import travel_by_value
 
-#: Learning uses about this many documents, of at most so many characters.
+#: Learning uses about this many documents. One of more than so many characters gives blocks of neighbouring lines,
+#: spread from its start to its end.
 SAMPLE_DOCS = 4_000
 SAMPLE_CHARS = 20_000
+SAMPLE_BLOCKS = 16
+BLOCK_LINES = 8
 ROUNDS = 200
 #: Characters whose shares describe a line. Others are lower-case and unnamed letters.
 GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", ".,;:'\"-", "!?", "#$%&*@^~+=", "|\\/_", "()[]{}<>`")
@@ -51,6 +54,13 @@ def line_features(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.hstack([rows, around, np.ones((len(lines), 1))]), lengths
 
 
+def spread_blocks(rows: np.ndarray) -> np.ndarray:
+    """The rows of up to ``SAMPLE_BLOCKS`` blocks of lines, from the first block to the last."""
+    n = -(-len(rows) // BLOCK_LINES)
+    starts = np.unique(np.linspace(0, n - 1, min(n, SAMPLE_BLOCKS)).astype(int)) * BLOCK_LINES
+    return np.concatenate([rows[i : i + BLOCK_LINES] for i in starts])
+
+
 def marginals(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities that lines are good, and of each pair of neighbouring labels, summed over the chain.
 
@@ -76,10 +86,11 @@ def marginals(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.nda
 def fit(chains: list[np.ndarray], labels: list[int], rounds: int = ROUNDS) -> dict:
     """Weights that make the labels of all lines most likely, by gradient ascent with a small penalty.
 
-    Chains are cut to ones of up to eight lines, which learn how neighbours depend on each other.
+    Chains are cut to ones of up to ``BLOCK_LINES`` lines, which learn how neighbours depend on each other.
     """
-    parts = [(c[i : i + 8], label) for c, label in zip(chains, labels, strict=True) for i in range(0, len(c), 8)]
-    longest = 8
+    longest = BLOCK_LINES
+    parts = [(c[i : i + longest], label) for c, label in zip(chains, labels, strict=True)
+             for i in range(0, len(c), longest)]
     rows = np.zeros((len(parts), longest, parts[0][0].shape[1]), np.float32)
     there = np.zeros((len(parts), longest), bool)
     for i, (part, _) in enumerate(parts):
@@ -122,7 +133,10 @@ def train(
     labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
     sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS,
 ) -> dict | None:
-    """Learn the field from a bounded sample of documents labelled 0 or 1. None if there are none."""
+    """Learn the field from a bounded sample of documents labelled 0 or 1, of any length. None if there are none.
+
+    Of a document longer than ``sample_chars``, some blocks of lines are learned.
+    """
     rows = labelled.select(
         F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")
     ).filter(F.col("label").isin(0, 1) & F.col("text").isNotNull())
@@ -130,12 +144,14 @@ def train(
     if not n:
         return None
     drawn = F.pmod(F.xxhash64("key", F.lit(11)), F.lit(1 << 40)) / float(1 << 40)
-    sample = rows.filter((drawn <= sample_docs / n) & (F.length("text") <= sample_chars))
+    sample = rows.filter(drawn <= sample_docs / n)
 
     def features(batches):
         table = group_table()
         for batch in batches:
-            found = [line_features(t.as_py(), table)[0] for t in batch.column("text")]
+            texts = batch.column("text").to_pylist()
+            found = [line_features(t, table)[0] for t in texts]
+            found = [spread_blocks(f) if len(t) > sample_chars else f for t, f in zip(texts, found, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("label"), pa.array([len(f) for f in found], pa.int32()),
                  pa.array([f.astype(np.float32).tobytes() for f in found], pa.binary())],

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from credlake.llm import bpe, fingerprints, language, licenses, quality, secrets
 
 DOCS = "doc_id long, text string, lang string, source string, size int, rep string, _key string"
@@ -135,6 +136,30 @@ def test_languages_are_told_apart_and_strange_texts_rejected(spark):
     assert language.identify(documents(spark, ["text"]), unknown).first().language.lang == "und"
 
 
+def test_languages_are_learned_from_long_texts(spark):
+    # Both kinds of text start with the same long preface.
+    preface = "lorem ipsum dolor sit amet " * 900
+    english, german = "the cat and the dog went there with that other thing ", "der hund und die katze gehen nicht nach haus "
+    texts = [preface + (english if i % 2 else german) * (2_000 + i) for i in range(10)]
+    model = language.train(documents(spark, texts, ["en" if i % 2 else "de" for i in range(10)]))
+    assert model["langs"] == ["de", "en"]
+    rows = language.identify(documents(spark, ["the other dog went there", "die katze nicht", texts[0]]), model).collect()
+    assert [(r.language.lang, r.language.accepted) for r in sorted(rows)] == [("en", True), ("de", True), ("de", True)]
+
+
+def test_without_labels_every_document_with_letters_is_kept(spark):
+    docs = documents(spark, ["some words", "123 !?", None, "mehr"])
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 3}
+
+
+def test_quality_is_learned_from_long_documents(spark):
+    good, bad = "A calm line of words that anyone can read.", "BUY### NOW$$$ CHEAP%%% !!!"
+    rows = [(i, "\n".join([good if i % 2 else bad] * (1_000 + i)), i % 2) for i in range(10)]
+    field = quality.train(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    scores = {r.doc_id: r.score for r in quality.score_quality(documents(spark, [good, bad]), field).collect()}
+    assert scores[0] > 0.8 > 0.2 > scores[1]
+
+
 def test_quality_follows_the_lines_of_a_document(spark):
     good, bad = "A calm line of words that anyone can read.", "BUY### NOW$$$ CHEAP%%% !!!"
     rows = [(i, "\n".join([good if i % 2 else bad] * (1 + i % 4)), i % 2) for i in range(40)]
