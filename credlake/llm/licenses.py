@@ -4,7 +4,8 @@ Every rolling pair of words of a text is joined to the places where known licenc
 pair. A pair at text word ``p`` and phrase word ``q`` votes for the diagonal ``p - q``: where the phrase would
 begin. A diagonal with a vote for each of the phrase's pairs is an exact place. Neighbouring diagonals are
 merged, so a phrase with a word added or left out still gathers its votes, and a merged span counts if
-its votes cover enough of the phrase within a span of about its length.
+its votes cover enough of the phrase within a span of about its length, with the pairs that tell the licence
+from its relatives.
 
 Everything is DataFrame expressions. Only the phrase table is broadcast; it is fixed and has a few
 hundred rows at most.
@@ -32,6 +33,12 @@ MORE_PHRASES = (
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license"),
     ("cc-by-nc", "licensed under cc by nc"),
 )
+#: Pairs of words that tell a licence from others with nearly the same phrase. A span must hold those of its phrase.
+TELLING_PAIRS = {
+    "cc-by-nc": {"by nc"},
+    "mit": {"person obtaining", "this software"},
+    "mpl-2.0": {"mozilla public"},
+}
 #: How far apart diagonals may lie to be merged, and the part of a phrase's pairs that a span must hold.
 MAX_SHIFT = 2
 MIN_COVER = 0.75
@@ -43,11 +50,11 @@ def _phrase_pairs(spark: SparkSession, phrases: tuple[tuple[str, str], ...], n_b
         words = phrase.split(" ")
         if not 2 <= len(words) <= 64:
             raise ValueError(f"a phrase needs 2 to 64 words: {phrase!r}")
-        rows += [
-            (number, label, number < n_base, len(words) - 1, q, f"{words[q]} {words[q + 1]}")
-            for q in range(len(words) - 1)
-        ]
-    pairs = spark.createDataFrame(rows, "phrase int, label string, base boolean, n_pairs int, q int, pair string")
+        pairs = [f"{one} {other}" for one, other in zip(words, words[1:])]
+        telling = sum(1 << q for q, pair in enumerate(pairs) if pair in TELLING_PAIRS.get(label, ()))
+        rows += [(number, label, number < n_base, len(pairs), telling, q, pair) for q, pair in enumerate(pairs)]
+    pairs = spark.createDataFrame(
+        rows, "phrase int, label string, base boolean, n_pairs int, telling long, q int, pair string")
     return pairs.withColumn("pair_hash", F.xxhash64("pair"))
 
 
@@ -79,7 +86,7 @@ def scan_licenses(
         .filter(F.col("phrase").isNotNull() | F.col("pair").isNull())
     )
     diagonals = votes.groupBy(
-        "doc_id", "text_key", "phrase", "label", "base", "n_pairs", (F.col("p") - F.col("q")).alias("start")
+        "doc_id", "text_key", "phrase", "label", "base", "n_pairs", "telling", (F.col("p") - F.col("q")).alias("start")
     ).agg(
         F.bit_or(F.expr("shiftleft(1L, q)")).alias("held"), F.min("p").alias("first"), F.max("p").alias("last"),
         F.max("n_words").alias("n_words"), F.count("*").alias("rows"),
@@ -89,7 +96,7 @@ def scan_licenses(
     spans = (
         diagonals.withColumn("fresh", fresh.cast("int"))
         .withColumn("span", F.sum("fresh").over(by_phrase))
-        .groupBy("doc_id", "text_key", "phrase", "label", "base", "n_pairs", "span")
+        .groupBy("doc_id", "text_key", "phrase", "label", "base", "n_pairs", "telling", "span")
         .agg(
             F.bit_or("held").alias("held"), F.min("first").alias("first"), F.max("last").alias("last"),
             F.max("n_words").alias("n_words"), F.max("rows").alias("rows"),
@@ -99,7 +106,9 @@ def scan_licenses(
     )
     tight = F.col("last") - F.col("first") < F.col("n_pairs") * (1 + MAX_SHIFT)
     cover = F.when(tight | (F.size("places") > 0), F.bit_count("held") / F.col("n_pairs"))
-    label = F.when(F.when(F.col("base"), F.size("places") > 0).otherwise(F.col("cover") >= MIN_COVER), F.col("label"))
+    told = F.col("held").bitwiseAND(F.col("telling")) == F.col("telling")
+    label = F.when(
+        F.when(F.col("base"), F.size("places") > 0).otherwise((F.col("cover") >= MIN_COVER) & told), F.col("label"))
     per_doc = spans.withColumn("cover", cover).groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"),
         F.max(F.when(F.col("phrase").isNull(), F.col("rows"))).alias("rows"),

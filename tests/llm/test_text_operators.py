@@ -107,6 +107,23 @@ def test_licence_places_equal_a_search_for_each_phrase(spark):
     assert changed.labels == ["apache-2.0"]
 
 
+def test_related_licences_are_told_apart(spark):
+    grant = "Permission is hereby granted, free of charge, to any person "
+    texts = {
+        "Licensed under CC BY 4.0": ["cc-by"],
+        "Licensed under CC BY-SA 4.0": ["cc-by"],
+        "Licensed under CC BY-NC 4.0": ["cc-by", "cc-by-nc"],
+        "Licensed under a CC BY-NC licence": ["cc-by", "cc-by-nc"],
+        grant + "obtaining a copy of this software": ["mit"],
+        grant + "or organization obtaining a copy of the software": [],
+        grant + "obtaining a copy of the Font Software": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": ["mpl-2.0"],
+        "This Source Code Form is subject to the terms of the Other Public License": [],
+    }
+    rows = licenses.scan_licenses(documents(spark, list(texts))).collect()
+    assert [r.labels for r in sorted(rows)] == list(texts.values())
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
