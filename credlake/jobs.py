@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from credlake.plans import audits, captures, explore, extract, ingest, quality, unify
 from credlake.plans.model import RegistryModel
 from credlake.schemas import METHODOLOGY_COLUMNS
+from credlake.sources import pages
 from credlake.sources.tables import read_table
 from credlake.streaming.state import shared_root
 
@@ -152,6 +153,11 @@ def profile_pages(spark: SparkSession, folder: str) -> DataFrame:
     return extract.profile_pages(model(spark, folder).page_snapshots)
 
 
+def page_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that could not be read to their end, with the reason."""
+    return pages.page_faults(model(spark, folder).page_snapshots)
+
+
 def access_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Per registry listing page: rows and data endpoints its static HTML exposes."""
     return extract.access_notes(model(spark, folder).page_snapshots)

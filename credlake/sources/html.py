@@ -66,6 +66,7 @@ class PageReader(HTMLParser):
         self.script_srcs: list[str] = []
         self.has_app_root = False
         self.title: str | None = None
+        self.fault: str | None = None
         self.headings: list[tuple[str, str]] = []
         self._tables: list[_TableState] = []
         self._anchor: list | None = None
@@ -81,6 +82,13 @@ class PageReader(HTMLParser):
         st.cell = None
         st.row = None
 
+    def parse_marked_section(self, i, report=1):
+        """Sections of unknown kinds are comments up to the next ``>``, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         if a.get("id") in _APP_ROOT_IDS:
@@ -158,8 +166,8 @@ def read_page(html: str) -> PageReader:
     try:
         reader.feed(html)
         reader.close()
-    except Exception:  # a truncated page keeps what was read before the fault
-        pass
+    except Exception as exc:  # the page keeps what was read before the fault
+        reader.fault = f"{type(exc).__name__}: {exc}"
     return reader
 
 

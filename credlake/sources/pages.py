@@ -75,6 +75,9 @@ _FACTS_ARROW = pa.schema(
 ENDPOINTS_SCHEMA = "page_id bigint, endpoint_url string"
 _ENDPOINTS_ARROW = pa.schema([("page_id", pa.int64()), ("endpoint_url", pa.string())])
 
+FAULTS_SCHEMA = "page_id bigint, page_url string, fault string"
+_FAULTS_ARROW = pa.schema([("page_id", pa.int64()), ("page_url", pa.string()), ("fault", pa.string())])
+
 
 @pandas_udf(StringType())
 def decode_page_bytes(content: pd.Series) -> pd.Series:
@@ -186,6 +189,12 @@ def _emit_endpoints(page_id, url, html):
         yield (page_id, u)
 
 
+def _emit_faults(page_id, url, html):
+    reader = read_page(html)
+    if reader.fault is not None:
+        yield (page_id, url, reader.fault)
+
+
 # Upper bound on the bytes of saved pages sent to a Python worker in one Arrow batch.
 # A page can run to megabytes, so a row-count bound alone could put gigabytes in a batch.
 PAGE_BATCH_BYTES = 64 << 20
@@ -226,4 +235,9 @@ def endpoint_candidates_of(pages: DataFrame) -> DataFrame:
     return _map(pages, ENDPOINTS_SCHEMA, _ENDPOINTS_ARROW, _emit_endpoints)
 
 
+def page_faults(pages: DataFrame) -> DataFrame:
+    """One row per page that could not be read to its end, with the reason. Other results lack the rest of it."""
+    return _map(pages, FAULTS_SCHEMA, _FAULTS_ARROW, _emit_faults)
+
+
 travel_by_value(__name__)

@@ -5,6 +5,7 @@ from decimal import Decimal
 from urllib.parse import urljoin
 
 from credlake.plans.extract import flatten_ledger, harvest_links, ledger_rejects, registry_issuances
+from credlake.sources.pages import page_faults, table_rows
 
 PAGE_SCHEMA = (
     "page_id bigint, page_name string, url string, capture_id string, page_number int, http_status int, "
@@ -125,6 +126,15 @@ def test_registry_issuance_rows_round_trip(spark):
     assert [r.project_id for r in got] == ["alpha-1", "b2", None, "d4"]
 
 
+def test_pages_are_read_on_after_unknown_marked_sections(spark):
+    # The markup is broken on purpose, and the overlong character reference cannot be read.
+    rest = "<table><tr><td><a href='/a'>x</a></td></tr></table>"
+    bodies = [f"<p><![x[ y ]]></p>{rest}", f"<![ ?>{rest}", f"{rest}&#{'9' * 5000};{rest}"]
+    pages = _pages(spark, [(i, "p", "https://example.org/", body) for i, body in enumerate(bodies)])
+    assert {r.page_id for r in table_rows(pages).collect()} == {r.page_id for r in harvest_links(pages).collect()} == {0, 1, 2}
+    assert [(r.page_id, r.fault.split(":")[0]) for r in page_faults(pages).collect()] == [(2, "ValueError")]
+
+
 def test_harvest_links_keeps_first_position_of_each_target(spark):
     hrefs = ["/a", "#top", "", "javascript:void(0)", "MAILTO:x@y.z", "tel:1", "b?q=1", "/a", "https://o.example/c",
              "b?q=1", " /a "]
