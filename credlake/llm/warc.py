@@ -18,7 +18,7 @@ import zlib
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credlake.workers import travel_by_value
@@ -30,6 +30,12 @@ GZIP = 31  # zlib's window setting for gzip members
 INDEX = "file string, offset long, length long"
 
 
+def deal(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Spread rows by ``keys`` over all shuffle partitions. They are small and the work on them is not, so Spark must
+    not merge partitions by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _base32(hex_digests):
     @F.arrow_udf("string")
     def encoded(values: pa.Array) -> pa.Array:
@@ -137,7 +143,7 @@ def normalise(spark: SparkSession, folder: str, into: str) -> DataFrame:
                 target.move(f"{draft}.idx", f"{home}/{name}.idx")
                 yield pd.DataFrame({"file": [name], "n_records": [len(index)]})
 
-    done = archives.repartition("path").mapInPandas(rewrite, "file string, n_records long")
+    done = deal(archives, "path").mapInPandas(rewrite, "file string, n_records long")
     done.agg(F.sum("n_records")).collect()
     return spark.read.schema(INDEX).option("pathGlobFilter", "*.idx").csv(into)
 
@@ -172,7 +178,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)], names=columns)
 
-    dealt = index.repartition("file", F.floor(F.col("offset") / (1 << 22))).sortWithinPartitions("file", "offset")
+    dealt = deal(index, "file", F.floor(F.col("offset") / (1 << 22))).sortWithinPartitions("file", "offset")
     return dealt.mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 

@@ -131,6 +131,12 @@ def test_targets_are_clamped_and_met(spark):
     assert mixing.plan_mix(docs.limit(0), (5, 2, 1), 3, 1).count() == 0
 
 
+def test_archived_records_are_read_by_all_tasks(spark, tmp_path):
+    pages = spark.range(40).selectExpr("id AS page_id", "'https://example.org/' AS url", "string(id) AS html")
+    records = warc.archive_pages(pages, f"file://{tmp_path}")
+    assert records.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_archives_return_every_page(spark, tmp_path):
     html = ["<p>é</p>", None, "", "<p>é</p>", "x\r\n\r\ny" * 3, "z" * 300_000, "<p>é</p>"]
     pages = spark.createDataFrame(
