@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 from credlake.llm.near_duplicates import byte_values
 from credlake.workers import travel_by_value
 
-SMALLEST, USUAL, LARGEST = 32, 128, 1024
+#: Chunk sizes in bytes, small enough that texts of a few sentences have several.
+SMALLEST, USUAL, LARGEST = 16, 48, 1024
+#: Hashes below these end a chunk: one in twice the usual size before it, one in half of it after.
+STRICT, LOOSE = (1 << 32) // (2 * USUAL), (1 << 32) // (USUAL // 2)
 PIECE = 1 << 20
 WINDOW = 32
 ROWS_PER_RANGE = 2_000
 
 
 def boundary_places(data: bytes, gear: np.ndarray) -> tuple[list[int], list[int]]:
-    """Ends that the strict rule allows (one in 256 bytes) and those of the loose one (one in 64)."""
+    """Ends that the strict rule allows and those of the loose one."""
     strict, loose = [], []
     for start in range(0, len(data), PIECE):
         lead = min(start, WINDOW - 1)
@@ -36,9 +39,9 @@ def boundary_places(data: bytes, gear: np.ndarray) -> tuple[list[int], list[int]
             longer = hashes.copy()
             longer[shift:] += hashes[:-shift] << np.uint32(shift)
             hashes = longer
-        places = np.flatnonzero(hashes[lead:] < 1 << 26)
+        places = np.flatnonzero(hashes[lead:] < LOOSE)
         loose += (places + start + 1).tolist()
-        strict += (places[hashes[lead:][places] < 1 << 24] + start + 1).tolist()
+        strict += (places[hashes[lead:][places] < STRICT] + start + 1).tolist()
     return strict, loose
 
 

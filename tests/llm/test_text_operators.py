@@ -187,6 +187,12 @@ def test_quality_follows_the_lines_of_a_document(spark):
     assert quality.train(spark.createDataFrame([], "doc_id long, text string, quality int")) is None
 
 
+def test_short_texts_stay_like_their_edited_versions(spark):
+    texts = ["".join(hashlib.md5(f"{i} {j}".encode()).hexdigest() for j in range(5)) for i in range(60)]
+    rows = fingerprints.compare_with_edits(documents(spark, texts)).collect()
+    assert sum(r.near_edited > 0 for r in rows) >= 48
+
+
 def test_fingerprints_survive_edits_and_follow_the_order_of_ids(spark):
     texts = ["".join(f"{hashlib.md5(f'{i} {j}'.encode()).hexdigest()} " for j in range(120)) for i in range(3)]
     docs = documents(spark, [*texts, None, "", texts[0]])
