@@ -77,25 +77,28 @@ def likeness(one: dict[bytes, int], other: dict[bytes, int]) -> float:
     return sum(one[d] for d in one.keys() & other.keys()) / least
 
 
-def _ranges(ids: DataFrame) -> tuple[list, dict]:
-    """Bounds that cut ids into ranges of about equal size, and for the first id of each range, the range before."""
+def _ranges(ids: DataFrame) -> tuple[list, dict, int]:
+    """Bounds that cut ids into ranges of about equal size, for the first id of each range the range before, and the
+    first range that has an id."""
     n = math.ceil(ids.count() / ROWS_PER_RANGE)
     cuts = [i / n for i in range(1, n)]
     bounds = sorted(set(ids.select(F.percentile_approx("doc_id", cuts, 20 * n)).first()[0] or [])) if cuts else []
     place = _placing(bounds, {})
     firsts = ids.filter("doc_id IS NOT NULL").groupBy(place("doc_id")[0].alias("range")).agg(F.min("doc_id").alias("id"))
     ordered = sorted((r["range"], r["id"]) for r in firsts.collect())
-    return bounds, {number: ordered[i - 1][0] for i, (_, number) in enumerate(ordered)}
+    return bounds, {number: ordered[i - 1][0] for i, (_, number) in enumerate(ordered)}, ordered[0][0] if ordered else 0
 
 
-def _placing(bounds: list, before: dict):
-    """A function that gives an id's range, and for the first id of a range also the one before it."""
+def _placing(bounds: list, before: dict, first: int = 0):
+    """A function that gives an id's range, and for the first id of a range also the one before it. Rows without an id
+    go to the range ``first``."""
     edges = np.array(bounds, np.int64)
 
     @F.arrow_udf("array<int>")
     def place(ids: pa.Array) -> pa.Array:
         values = ids.to_pylist()
         found = np.searchsorted(edges, [v if v is not None else -(1 << 63) for v in values], side="right")
+        found[[v is None for v in values]] = first
         return pa.array(
             [[int(r), before[v]] if v in before else [int(r)] for r, v in zip(found, values, strict=True)],
             pa.list_(pa.int32()))
@@ -122,7 +125,7 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     def compared(batches):
         gear = (byte_values() >> np.uint64(32)).astype(np.uint32)
-        last = None
+        first = last = None
 
         def row(one, following):
             number, body, chunks = one[1:]
@@ -133,6 +136,10 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                 number, len(body), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), written(chunks),
                 written(changed), likeness(chunks, changed), likeness(chunks, following[3]))
 
+        def record_batch(out):
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)], names=names)
+
         for batch in batches:
             out = []
             for number, body, guest, area in zip(*[batch.column(i) for i in range(4)], strict=True):
@@ -141,11 +148,13 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                     continue  # the first of several rows with the next range's first id has been seen
                 body = body.as_py()
                 this = (area, number.as_py(), body, fingerprint(body, gear))
+                first = first or this
                 if last is not None and last[0] == area:
                     out.append(row(last, this))
                 last = None if guest else this
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)], names=names)
+            yield record_batch(out)
+        if last is not None:  # no row has an id, so all are in one range, and none follows the last
+            yield record_batch([row(last, first)])
 
     return dealt.mapInArrow(compared, (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

@@ -187,6 +187,18 @@ def test_quality_follows_the_lines_of_a_document(spark):
     assert quality.train(spark.createDataFrame([], "doc_id long, text string, quality int")) is None
 
 
+def test_documents_without_an_id_are_fingerprinted(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 2)
+    for ids in ([None], [None] * 3, [None, None, 1, 1, 1, 1, 2, 3]):
+        texts = [f"{i} some text" for i in range(len(ids))]
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        found = sorted(r.edited_sha256 for r in fingerprints.compare_with_edits(docs).collect())
+        # After the last id comes the first one, or the first row if there is no id.
+        following = [*texts[1:], texts[ids.index(1) if 1 in ids else 0]]
+        edited = [text[:-2] + other[:2] for text, other in zip(texts, following)]
+        assert found == sorted(hashlib.sha256(t.encode()).hexdigest() for t in edited)
+
+
 def test_short_texts_stay_like_their_edited_versions(spark):
     texts = ["".join(hashlib.md5(f"{i} {j}".encode()).hexdigest() for j in range(5)) for i in range(60)]
     rows = fingerprints.compare_with_edits(documents(spark, texts)).collect()
