@@ -23,6 +23,7 @@ from credlake.llm import (
     secrets,
     vector_duplicates,
     warc,
+    whitening,
 )
 from credlake.sources.tables import table_path
 from credlake.streaming.state import shared_root
@@ -113,6 +114,20 @@ def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_duplicates.link_vectors(_table(spark, folder, "embeddings"))
 
 
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the main axes of all embeddings, one row per axis, with how well the fit holds."""
+    vectors = _table(spark, folder, "embeddings")
+    models = whitening.fit(vectors)
+    fits = [
+        (size, at, model.rows, share, model.identity_error)
+        for size, model in models.items() for at, share in enumerate(model.explained)
+    ]
+    fits = spark.createDataFrame(fits, "size int, at int, n long, explained double, identity_error double")
+    axes = whitening.whiten(vectors, models).select("vec_id", "size", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return axes.join(F.broadcast(fits), ["size", "at"]).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", "explained", "identity_error")
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Store each page in a WARC archive and read the archives back, record by record."""
     home = f"{shared_root(spark)}/credlake-archives/{uuid.uuid4().hex}"
