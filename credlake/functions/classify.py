@@ -29,8 +29,7 @@ RULES_TITLES = BILATERAL_TITLES + ["Rules and Guidelines"]
 
 # Titles the host programme gives its rules and forms files, keyed by a fragment
 # of the file name, in the order they are tested: the first fragment found in the
-# file name (case-sensitive) names the document. F_PM comes before F_PMS, so the
-# methodology spreadsheet takes the form's title unless the order is changed.
+# file name (case-sensitive) names the document.
 HOST_FILE_TITLES = [
     ("bilateral_document", "Bilateral Document"),
     ("modification_bilat_doc", "Modification of Bilateral Document"),
@@ -49,7 +48,6 @@ HOST_FILE_TITLES = [
     ("F_PW_Req", "Project Withdrawal Request Form"),
     ("F_IW_Req", "Issuance Request Withdrawal Form"),
     ("F_PM", "Proposed Methodology Form"),
-    ("F_PMS", "Proposed Methodology Spreadsheet"),
     ("F_PDD", "Project Design Document Form"),
     ("F_SDIP", "Sustainable Development Implementation Plan Form"),
     ("F_SDIR", "Sustainable Development Implementation Report Form"),

@@ -13,11 +13,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlake.plans import audits, captures, explore, extract, ingest, quality, unify
+from credlake.plans import audits, captures, comparisons, explore, extract, history, ingest, quality, registers, unify
 from credlake.plans.model import RegistryModel
 from credlake.schemas import METHODOLOGY_COLUMNS
 from credlake.sources import pages
-from credlake.sources.tables import read_table
 from credlake.streaming.state import shared_root
 
 Facets = Mapping[str, Iterable[str]] | None
@@ -83,9 +82,7 @@ def capture_row_audit(spark: SparkSession, folder: str, review_dir: str | None =
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """When each dataset was last collected, and how many fetches have failed since."""
     m = model(spark, folder)
-    issuance_pages = read_table(
-        spark, folder, "issuance_pages", "captured_at timestamp, http_status int, html string", required=False)
-    return audits.source_freshness(m.page_snapshots, issuance_pages, m.capture_projects, m.capture_issuances)
+    return audits.source_freshness(m.page_snapshots, m.issuance_pages, m.capture_projects, m.capture_issuances)
 
 
 def ledger_period_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +90,34 @@ def ledger_period_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.period_gaps(model(spark, folder).ledger_records)
 
 
+def registry_issuance_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Per project: issuances and quantity in the registry's own lists against the crawled issuance table."""
+    m = model(spark, folder)
+    return registers.issuance_crosscheck(m.issuance_pages, m.registry_issuances)
+
+
+def host_project_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Host-programme projects added, removed or changed from one saved listing to the next."""
+    return history.host_project_changes(model(spark, folder).page_snapshots)
+
+
+def issuance_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after issue each issuance was first captured, per registry and year of issue."""
+    m = model(spark, folder)
+    return history.issuance_lag(m.capture_issuances, m.page_snapshots)
+
+
+def project_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """The issuance record of every project: quantity, first and last issue, active years, share of its registry."""
+    m = model(spark, folder)
+    return comparisons.project_track_record(m.projects, m.ledger_records, m.registry_issuances)
+
+
+def cross_registry_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects listed under the same name and country in several registries."""
+    return comparisons.cross_registry_projects(model(spark, folder).projects)
+
+
 def extract_host_methodologies(spark: SparkSession, folder: str) -> DataFrame:
     """Methodology listing pages of the host programme as the typed methodology source table."""
     return extract.host_methodologies(model(spark, folder).page_snapshots)
@@ -525,6 +550,20 @@ def stream_snapshot_extraction(spark: SparkSession, folder: str, run_folder: str
     return job.table()
 
 
+def stream_issuance_register(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Keep a register of single issuances from the saved lists as a stream, run until idle; return the register.
+
+    ``run_folder`` holds the register and the progress, as for the other streams.
+    """
+    from credlake.sources.tables import stream_table
+    from credlake.streaming.register import IssuanceRegister
+    from credlake.streaming.state import new_run_folder
+
+    job = IssuanceRegister(spark, run_folder or new_run_folder(spark, "issuance-register"))
+    job.start(stream_table(spark, folder, "issuance_pages"), available_now=True).awaitTermination()
+    return job.table()
+
+
 def table_census(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every expected output table, flagging required tables that are missing."""
     return quality.table_census(spark, census_tables(model(spark, folder)), CENSUS_REQUIRED)
@@ -536,3 +575,9 @@ def build_all_unified(spark: SparkSession, folder: str, out_dir: str | None = No
 
     return build_all(spark, folder, out_dir)
 
+
+def rebuild_issuances_from_pages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild and write the unified issuance table from saved pages alone."""
+    from credlake.plans.build import rebuild_from_pages
+
+    return rebuild_from_pages(spark, folder, out_dir)

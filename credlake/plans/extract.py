@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from credlake.functions.classify import document_category, document_section, file_title, link_title
+from credlake.functions.classify import (
+    HOST_FILE_TITLES,
+    document_category,
+    document_section,
+    file_title,
+    link_title,
+)
 from credlake.functions.dates import parse_compact_date, parse_period, parse_short_date
 from credlake.functions.numbers import QUANTITY, parse_decimal, parse_integer
 from credlake.functions.text import clean_country, repair_text, snake_case, squish
@@ -21,7 +27,7 @@ from credlake.functions.urls import (
     strip_markup,
 )
 from credlake.operators.dedup import first_per_key
-from credlake.sources.pages import anchors, endpoint_candidates_of, page_facts, table_rows, with_html
+from credlake.sources.pages import anchors, endpoints, exposed_data, links, outlines, page_profiles, table_rows
 
 
 def pages_named(pages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -32,9 +38,9 @@ def _cell(i: int) -> Column:
     return F.get(F.col("cells"), i)
 
 
-def first_table_body(pages: DataFrame, names: Sequence[str], min_cells: int) -> DataFrame:
+def first_table_body(pages: DataFrame, names: Sequence[str], min_cells: int, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of each page's first table, without its first row, having at least min_cells cells."""
-    rows = table_rows(pages_named(pages, names))
+    rows = table_rows(pages_named(pages, names), keep)
     return rows.where((F.col("table_idx") == 0) & (F.col("row_idx") > 0) & (F.size("cells") >= min_cells))
 
 
@@ -65,11 +71,11 @@ HOST_PROJECT_CELLS = [
 ]
 
 
-def host_projects(pages: DataFrame) -> DataFrame:
-    """Registered-project listing pages to the typed project source table."""
-    rows = first_table_body(pages, ["jcm_projects"], 9)
+def host_projects(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Registered-project listing pages to the typed project source table, with the page's ``keep`` columns."""
+    rows = first_table_body(pages, ["jcm_projects"], 9, keep)
     named = rows.select(
-        "page_id", "row_idx", "page_url", *[_cell(i).alias(n) for i, n in enumerate(HOST_PROJECT_CELLS)]
+        "page_id", "row_idx", "page_url", *keep, *[_cell(i).alias(n) for i, n in enumerate(HOST_PROJECT_CELLS)]
     )
     return named.select(
         "page_id", "row_idx", "reference_no", "host_country", "project_title", "status", "registration_date_raw",
@@ -77,7 +83,7 @@ def host_projects(pages: DataFrame) -> DataFrame:
         "host_country_participant", "japanese_participant",
         "methodology_no_raw", strip_markup("methodology_no_raw").alias("methodology_no"),
         "methodology_title_raw", strip_markup("methodology_title_raw").alias("methodology_title"),
-        embedded_href(html_unescape(F.col("methodology_no_raw")), F.col("page_url")).alias("methodology_url"),
+        embedded_href(html_unescape(F.col("methodology_no_raw")), F.col("page_url")).alias("methodology_url"), *keep,
     )
 
 
@@ -100,9 +106,9 @@ LEDGER_COLUMNS = [
 ]
 
 
-def classified_ledger_rows(pages: DataFrame) -> DataFrame:
+def classified_ledger_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """First-table rows of ledger pages with their row kind."""
-    rows = table_rows(pages_named(pages, ["jcm_issuance"])).where(F.col("table_idx") == 0)
+    rows = table_rows(pages_named(pages, ["jcm_issuance"]), keep).where(F.col("table_idx") == 0)
     c0, n = _cell(0), F.size("cells")
     kind = (
         F.when((n == 0) | c0.isin(LEDGER_HEADER_CELLS), F.lit("header"))
@@ -112,17 +118,17 @@ def classified_ledger_rows(pages: DataFrame) -> DataFrame:
         .when(c0.isin(LEDGER_PARTIES), F.lit("allocation"))
         .otherwise(F.lit("reject"))
     )
-    return rows.select("page_id", "row_idx", "cells", kind.alias("kind"))
+    return rows.select("page_id", "row_idx", "cells", kind.alias("kind"), *keep)
 
 
-def flatten_ledger(pages: DataFrame) -> DataFrame:
-    """Ragged ledger tables to one row per credit allocation.
+def flatten_ledger(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Ragged ledger tables to one row per credit allocation, with the page's ``keep`` columns.
 
     Title, (reference, total) and (period, decision date) are carried down the
     page's rows independently; a window per page keeps each page in one task,
     which is bounded by the page itself.
     """
-    rows = classified_ledger_rows(pages)
+    rows = classified_ledger_rows(pages, keep)
     kind = F.col("kind")
     upto = Window.partitionBy("page_id").orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
 
@@ -131,7 +137,7 @@ def flatten_ledger(pages: DataFrame) -> DataFrame:
 
     is_full, is_cont = kind == "full", kind == "continuation"
     state = rows.select(
-        "page_id", "row_idx", "kind", "cells",
+        "page_id", "row_idx", "kind", "cells", *keep,
         carried(kind == "title", _cell(0).alias("v")).alias("_title"),
         carried(is_full, _cell(0).alias("ref"), _cell(3).alias("total")).alias("_ref"),
         carried(is_full | is_cont, _cell(1).alias("period"), _cell(2).alias("decision")).alias("_period"),
@@ -142,7 +148,7 @@ def flatten_ledger(pages: DataFrame) -> DataFrame:
         return F.get(F.col("cells"), offset + i)
 
     out = state.where(kind.isin("full", "continuation", "allocation")).select(
-        "page_id", "row_idx",
+        "page_id", "row_idx", *keep,
         F.col("_title.v").alias("project_title"),
         F.col("_ref.ref").alias("reference_no"),
         F.col("_period.period").alias("monitoring_period_raw"),
@@ -160,7 +166,7 @@ def flatten_ledger(pages: DataFrame) -> DataFrame:
         "decision_date_raw", parse_short_date("decision_date_raw").alias("decision_date"),
         "total_notified", "country", "notified_amount",
         "issuance_date_raw", parse_short_date("issuance_date_raw").alias("issuance_date"),
-        "issued_amount",
+        "issued_amount", *keep,
     )
 
 
@@ -171,12 +177,11 @@ def ledger_rejects(pages: DataFrame) -> DataFrame:
 
 # --- rules and forms -------------------------------------------------------------
 
-def rules_catalog(pages: DataFrame, file_titles: list[tuple[str, str]] | None = None) -> DataFrame:
+def rules_catalog(pages: DataFrame, file_titles: Sequence[tuple[str, str]] = HOST_FILE_TITLES) -> DataFrame:
     """Downloadable documents linked from rules pages, one per (title, format, URL).
 
-    A document is titled by its link text without format tags, else by its file
-    name. With ``file_titles`` (for instance ``HOST_FILE_TITLES``), a file whose
-    name holds one of the listed fragments takes that fragment's title first.
+    A file whose name holds one of the listed fragments takes the title of the first such fragment. Others are titled by
+    their link text without format tags, else by their file name.
     """
     a = anchors(pages_named(pages, ["jcm_rules"]))
     href = F.trim(F.col("href"))
@@ -184,9 +189,8 @@ def rules_catalog(pages: DataFrame, file_titles: list[tuple[str, str]] | None =
         "page_id", "pos", "text", F.col("page_url").alias("source_url"), F.col("link_url").alias("file_url")
     )
     typed = links.withColumn("file_format", file_format("file_url")).where(F.col("file_format") != "HTML")
-    title = link_title(F.col("text"), last_path_segment("file_url"))
-    if file_titles:
-        title = F.coalesce(file_title(last_path_segment("file_url"), file_titles), title)
+    name = last_path_segment("file_url")
+    title = F.coalesce(file_title(name, file_titles), link_title(F.col("text"), name))
     titled = typed.withColumn("document_title", title)
     firsts = first_per_key(titled, ["document_title", "file_format", "file_url"], ["page_id", "pos"], ["source_url"])
     return firsts.select(
@@ -203,13 +207,13 @@ def rules_catalog_sorted(pages: DataFrame) -> DataFrame:
 
 # --- removal-registry listings ----------------------------------------------------
 
-def keyed_rows(pages: DataFrame, names: Sequence[str]) -> DataFrame:
+def keyed_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """First-table rows having <td> cells, with td cells paired to snake-cased headers.
 
     ``pairs`` holds (key, cell) for positions that have both a non-blank header and
     a td cell; a later duplicate header wins when looked up with ``keyed``.
     """
-    rows = table_rows(pages_named(pages, names)).where((F.col("table_idx") == 0) & ~F.col("is_header"))
+    rows = table_rows(pages, keep).where((F.col("table_idx") == 0) & ~F.col("is_header"))
     tds = F.filter(
         F.arrays_zip(F.col("cells").alias("text"), F.col("tags").alias("tag"), F.col("hrefs").alias("href")),
         lambda x: x["tag"] == "td",
@@ -219,8 +223,8 @@ def keyed_rows(pages: DataFrame, names: Sequence[str]) -> DataFrame:
         F.zip_with(keys, F.col("tds"), lambda k, c: F.struct(k.alias("key"), c.alias("cell"))),
         lambda p: p["key"].isNotNull() & (p["key"] != "") & p["cell"].isNotNull(),
     )
-    return rows.select("page_id", "row_idx", "page_url", tds.alias("tds"), "headers").select(
-        "page_id", "row_idx", "page_url", "tds", pairs.alias("pairs")
+    return rows.select("page_id", "row_idx", "page_url", *keep, tds.alias("tds"), "headers").select(
+        "page_id", "row_idx", "page_url", *keep, "tds", pairs.alias("pairs")
     )
 
 
@@ -231,7 +235,7 @@ def keyed(key: str) -> Column:
 
 def registry_projects(pages: DataFrame) -> DataFrame:
     """Saved registry project pages to header-keyed project rows."""
-    rows = keyed_rows(pages, ["registry_projects"])
+    rows = keyed_rows(pages_named(pages, ["registry_projects"]))
     url = F.get(F.col("tds"), 0)["href"]
     return rows.select(
         "page_id", "row_idx",
@@ -244,9 +248,9 @@ def registry_projects(pages: DataFrame) -> DataFrame:
     )
 
 
-def registry_issuances(pages: DataFrame) -> DataFrame:
+def registry_issuances(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Saved registry issuance pages to header-keyed issuance rows with parsed quantities."""
-    rows = keyed_rows(pages, ["registry_issuances", "capture_issuances"])
+    rows = keyed_rows(pages_named(pages, ["registry_issuances", "capture_issuances"]), keep)
     url = F.coalesce(keyed("project")["href"], F.get(F.col("tds"), 2)["href"])
     return rows.select(
         "page_id", "row_idx",
@@ -257,7 +261,7 @@ def registry_issuances(pages: DataFrame) -> DataFrame:
         repair_text(keyed("methodology")["text"]).alias("methodology"),
         repair_text(keyed("durability")["text"]).alias("durability"),
         url.alias("project_url"),
-        project_id_from_url(url).alias("project_id"),
+        project_id_from_url(url).alias("project_id"), *keep,
     )
 
 
@@ -283,25 +287,21 @@ def crawl_page_rows(pages: DataFrame, kind: str) -> DataFrame:
     crawl = pages_named(pages, [f"capture_{kind}"]).where(
         F.col("capture_id").isNotNull() & F.col("page_number").isNotNull()
     )
-    meta = crawl.select(
-        F.col("page_id").cast("bigint").alias("page_id"), "capture_id", "page_number", "captured_at",
-        F.col("url").alias("source_url"),
-    )
-    rows = table_rows(crawl).where(~F.col("is_header"))
+    position = ["capture_id", "page_number", "captured_at"]
+    rows = table_rows(crawl, position).where(~F.col("is_header"))
     tds = F.filter(F.arrays_zip(F.col("cells").alias("text"), F.col("tags").alias("tag"), F.col("hrefs").alias("href")),
                    lambda x: x["tag"] == "td")
-    body = rows.select("page_id", "table_idx", "row_idx", tds.alias("tds")).where(F.size("tds") >= len(names))
+    body = rows.withColumn("tds", tds).where(F.size("tds") >= len(names))
     link = F.try_element_at(
         F.filter(F.transform("tds", lambda x: x["href"]), lambda h: h.contains("/projects/")), F.lit(1)
     )
     cells = [F.get(F.col("tds"), i)["text"].alias(n) for i, n in enumerate(names)]
     if kind == "projects":
         cells[3] = clean_country(F.get(F.col("tds"), 3)["text"]).alias("country")
-    out = body.select(
-        "page_id", (F.col("table_idx") * F.lit(1 << 20) + F.col("row_idx")).alias("row_no"), *cells,
-        link.alias("project_url"), F.coalesce(project_id_from_url(link), F.lit("")).alias("project_id"),
+    return body.select(
+        F.struct("table_idx", "row_idx").alias("row_no"), *cells, link.alias("project_url"),
+        F.coalesce(project_id_from_url(link), F.lit("")).alias("project_id"), *position, F.col("page_url").alias("source_url"),
     )
-    return out.join(meta, "page_id").drop("page_id")
 
 
 # --- generic page reports ----------------------------------------------------------
@@ -311,101 +311,61 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
     return table_rows(pages).select("page_id", "table_idx", "row_idx", "cells", "is_header")
 
 
-_NON_NAVIGATIONAL = r"(?i)^(#|javascript:|mailto:|tel:)"
-
-
 def harvest_links(pages: DataFrame) -> DataFrame:
-    """Distinct resolved anchor targets per page with the first kept position."""
-    a = anchors(pages)
-    href = F.trim(F.col("href"))
-    kept = a.where(F.col("href").isNotNull() & (href != "") & ~href.rlike(_NON_NAVIGATIONAL))
-    ranked = kept.withColumn(
-        "kept_pos", F.row_number().over(Window.partitionBy("page_id").orderBy("pos")) - 1
-    )
-    return ranked.groupBy("page_id", "link_url").agg(F.min("kept_pos").cast("int").alias("first_pos"))
-
-
-# Substrings that mark a URL as a possible data endpoint.
-ENDPOINT_KEYWORDS = ["api", "project", "issuance", "transaction", "download", "page", "graphql", "json"]
+    """Distinct resolved targets of each page's navigational links, with their first position among these links."""
+    return links(pages)
 
 
 def discover_endpoints(pages: DataFrame) -> DataFrame:
     """API-like and data URLs found in links, scripts and raw page text."""
-    cands = endpoint_candidates_of(pages)
-    pattern = "(?i)(" + "|".join(ENDPOINT_KEYWORDS) + ")"
-    return cands.where(F.col("endpoint_url").rlike(pattern)).distinct()
+    return endpoints(pages)
+
+
+def html_length() -> Column:
+    return F.coalesce(F.length("html"), F.lit(0)).cast("bigint")
 
 
 def profile_pages(pages: DataFrame) -> DataFrame:
     """Per page: size, table count, useful-link count and notes."""
-    facts = page_facts(pages).select("page_id", "tables_found", "has_app_root")
-    links = harvest_links(pages).groupBy("page_id").agg(F.count(F.lit(1)).cast("int").alias("links_found"))
-    base = pages.select("page_id", "page_name", "url", "http_status", "html")
-    j = base.join(facts, "page_id", "left").join(links, "page_id", "left")
-    tables = F.coalesce(F.col("tables_found"), F.lit(0))
-    nlinks = F.coalesce(F.col("links_found"), F.lit(0))
+    found = page_profiles(
+        pages.withColumn("html_length", html_length()), ["page_name", "url", "http_status", "html_length"])
     notes = F.concat_ws(
         "; ",
-        F.when(tables > 0, F.lit("HTML tables present")).otherwise(F.lit("No HTML tables found")),
-        F.when(F.coalesce(F.col("has_app_root"), F.lit(False)), F.lit("page may be JavaScript-rendered")),
-        F.when(nlinks == 0, F.lit("no useful links found in static HTML")),
+        F.when(F.col("tables_found") > 0, F.lit("HTML tables present")).otherwise(F.lit("No HTML tables found")),
+        F.when(F.col("has_app_root"), F.lit("page may be JavaScript-rendered")),
+        F.when(F.col("links_found") == 0, F.lit("no useful links found in static HTML")),
     )
-    return j.select(
-        F.col("page_id").cast("bigint").alias("page_id"), "page_name", "url", F.col("http_status").cast("int"),
-        F.coalesce(F.length("html"), F.lit(0)).cast("bigint").alias("html_length"),
-        tables.cast("int").alias("tables_found"), nlinks.cast("int").alias("links_found"), notes.alias("notes"),
+    return found.select(
+        "page_id", "page_name", "url", F.col("http_status").cast("int").alias("http_status"), "html_length",
+        "tables_found", "links_found", notes.alias("notes"),
     )
 
 
-LISTING_PAGES = ["registry_projects", "registry_issuances", "capture_issuances"]
+REGISTRY_LISTINGS = ["registry_projects", "registry_issuances"]
+LISTING_PAGES = [*REGISTRY_LISTINGS, "capture_issuances"]
+
+
+def snapshot_note() -> Column:
+    """Whether a saved page holds any text."""
+    blank = F.col("html").isNull() | (F.trim(F.col("html")) == "")
+    return F.when(blank, F.lit("missing saved snapshot")).otherwise(F.lit("saved snapshot scan"))
 
 
 def access_notes(pages: DataFrame, page_size: int = 10) -> DataFrame:
     """Rows and data endpoints that each saved listing page exposes in static HTML."""
-    listing = pages_named(pages, LISTING_PAGES)
-    facts = page_facts(listing).select("page_id", "first_table_rows")
-    ends = discover_endpoints(listing).groupBy("page_id").agg(F.count(F.lit(1)).cast("int").alias("useful"))
-    j = listing.select("page_id", "page_name", "url", "http_status", "html").join(facts, "page_id", "left").join(
-        ends, "page_id", "left"
-    )
-    rows = F.when(F.col("first_table_rows").isNull(), F.lit(0)).otherwise(F.col("first_table_rows") - 1)
-    blank = F.col("html").isNull() | (F.trim(F.col("html")) == "")
-    return j.select(
-        F.col("page_id").cast("bigint").alias("page_id"), "page_name", "url", F.col("http_status").cast("int"),
-        F.coalesce(F.length("html"), F.lit(0)).cast("bigint").alias("html_length"),
-        rows.cast("int").alias("rows_detected"),
-        F.coalesce(F.col("useful"), F.lit(0)).cast("int").alias("useful_links_detected"),
-        (rows > page_size).alias("more_than_page"),
-        F.when(blank, F.lit("missing saved snapshot")).otherwise(F.lit("saved snapshot scan")).alias("notes"),
+    listing = pages_named(pages, LISTING_PAGES).withColumn("html_length", html_length()).withColumn("notes", snapshot_note())
+    found = exposed_data(listing, ["page_name", "url", "http_status", "html_length", "notes"])
+    rows = F.coalesce(F.col("first_table_rows") - 1, F.lit(0))
+    return found.select(
+        "page_id", "page_name", "url", F.col("http_status").cast("int").alias("http_status"), "html_length",
+        rows.alias("rows_detected"), F.col("data_urls").alias("useful_links_detected"),
+        (rows > page_size).alias("more_than_page"), "notes",
     )
 
 
 def page_outline(pages: DataFrame, link_sample: int = 100, row_sample: int = 5) -> DataFrame:
     """Structure census per page: title, headings, link sample and first rows of each table."""
-    facts = page_facts(pages)
-    a = anchors(pages).where(F.col("href").isNotNull())
-    ranked = a.withColumn("_rank", F.row_number().over(Window.partitionBy("page_id").orderBy("pos")))
-    link_agg = ranked.groupBy("page_id").agg(
-        F.count(F.lit(1)).cast("int").alias("links_total"),
-        F.array_sort(F.collect_list(F.when(F.col("_rank") <= link_sample, F.struct("pos", "link_url")))).alias("_links"),
-    )
-    rows = table_rows(pages).where(F.col("row_idx") < row_sample)
-    tables = rows.groupBy("page_id", "table_idx").agg(
-        F.array_sort(F.collect_list(F.struct("row_idx", "cells"))).alias("_rows")
-    )
-    table_agg = tables.groupBy("page_id").agg(
-        F.array_sort(F.collect_list(F.struct("table_idx", F.transform("_rows", lambda r: r["cells"]).alias("rows"))))
-        .alias("table_samples")
-    )
-    base = with_html(pages).select("page_id", "page_name", "url")
-    return (
-        base.join(facts, "page_id", "left")
-        .join(link_agg, "page_id", "left")
-        .join(table_agg, "page_id", "left")
-        .select(
-            "page_id", "page_name", "url", "title", "headings",
-            F.coalesce("links_total", F.lit(0)).alias("links_total"),
-            F.transform(F.coalesce("_links", F.array()), lambda x: x["link_url"]).alias("link_sample"),
-            "tables_found", F.col("table_rows").alias("rows_per_table"), "table_samples",
-        )
+    return outlines(pages, ["page_name", "url"], link_sample, row_sample).select(
+        "page_id", "page_name", "url", "title", "headings", "links_total", "link_sample", "tables_found", "rows_per_table",
+        "table_samples",
     )

@@ -26,6 +26,9 @@ CAPTURE_ISSUANCES_SCHEMA = (
     "supplier string, methodology string, durability string, project_url string, project_id string, "
     "source_url string, captured_at timestamp"
 )
+ISSUANCE_PAGES_SCHEMA = (
+    "page_id bigint, url string, page_number int, http_status int, captured_at timestamp, html string"
+)
 LEDGER_SCHEMA = (
     "standard string, mechanism string, project_title string, reference_no string, monitoring_period_raw string, "
     "monitoring_start date, monitoring_end date, decision_date_raw string, decision_date date, "
@@ -74,6 +77,10 @@ class RegistryModel:
     def capture_issuances(self) -> DataFrame:
         return self.raw("capture_issuances", CAPTURE_ISSUANCES_SCHEMA)
 
+    @cached_property
+    def issuance_pages(self) -> DataFrame:
+        return self.raw("issuance_pages", ISSUANCE_PAGES_SCHEMA)
+
     @cached_property
     def export_projects(self) -> DataFrame:
         return self.raw("export_projects", EXPORT_SCHEMA)
@@ -130,17 +137,22 @@ class RegistryModel:
     def documents(self) -> DataFrame:
         return unify.unified_documents(self.rules_forms, self.page_snapshots)
 
+    @cached_property
+    def document_titles(self) -> DataFrame:
+        """The document index without notes on pages, which spares parsing any page."""
+        return unify.unified_documents(self.rules_forms, self.page_snapshots, page_notes=False)
+
     @cached_property
     def links(self) -> DataFrame:
         return unify.methodology_links(self.projects)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return unify.methodology_profiles(self.methodologies, self.links, self.documents)
+        return unify.methodology_profiles(self.methodologies, self.links, self.document_titles)
 
     @cached_property
     def evidence(self) -> DataFrame:
-        return unify.evidence_seed(self.rules_forms, self.documents)
+        return unify.evidence_seed(self.rules_forms, self.document_titles)
 
     def unified(self) -> dict[str, DataFrame]:
         """The seven unified tables by name."""

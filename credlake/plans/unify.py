@@ -12,6 +12,8 @@ from credlake.functions.numbers import QUANTITY
 from credlake.functions.text import blank_to_null, has_value, normalize_text
 from credlake.functions.urls import detail_url
 from credlake.operators.joins import lookup, substring_matches
+from credlake.operators.ranks import with_rank
+from credlake.plans.extract import LISTING_PAGES, REGISTRY_LISTINGS, pages_named, profile_pages, snapshot_note
 from credlake.schemas import (
     CATALOGUE,
     DOCUMENT_COLUMNS,
@@ -158,12 +160,20 @@ def unified_methodologies(host_methodologies: DataFrame, export: DataFrame, regi
 # --- documents -------------------------------------------------------------------
 
 HOST_DOCUMENT_NOTE = "Parsed from JCM Mongolia-Japan rules/forms listing"
-RECON_PAGES = ["document_library", "registry_home"]
+# The registry's own pages that count as documents, with their categories.
+RECON_PAGES = {
+    "document_library": "methodologies, methodology documents",
+    "registry_home": "registry overview",
+}
 RECON_TYPE = "source reconnaissance page"
 
 
-def unified_documents(rules_forms: DataFrame, page_snapshots: DataFrame) -> DataFrame:
-    """Rules and forms rows (id embeds the stored row position) plus registry recon pages."""
+def unified_documents(rules_forms: DataFrame, page_snapshots: DataFrame, page_notes: bool = True) -> DataFrame:
+    """Rules and forms, the registry's document and home pages, and notes on what its listing pages show.
+
+    The ids of rules and forms hold the stored row position. Each kind of registry page counts once, by its first
+    snapshot. Only these snapshots are parsed, and without ``page_notes`` none is.
+    """
     c = F.col
     rules = with_row_position(rules_forms, "_pos")
     host = rules.select(*conform({
@@ -173,15 +183,34 @@ def unified_documents(rules_forms: DataFrame, page_snapshots: DataFrame) -> Data
         "document_type": c("section"), "file_format": c("file_format"), "document_url": c("file_url"),
         "source_url": c("source_url"), "related_entity": c("host_country"), "notes": F.lit(HOST_DOCUMENT_NOTE),
     }, DOCUMENT_COLUMNS, HOST))
-    recon_pages = page_snapshots.where(c("page_name").isin(RECON_PAGES)).groupBy("page_name").agg(
-        F.min_by(c("url"), F.struct("captured_at", "page_id")).alias("url")
-    )
-    recon = recon_pages.select(*conform({
+    recon_pages = pages_named(page_snapshots, list(RECON_PAGES))
+    earliest = recon_pages.groupBy("page_name").agg(
+        F.min_by(c("page_id"), F.struct("captured_at", "page_id")).alias("page_id"))
+    category = F.create_map(*[F.lit(v) for pair in RECON_PAGES.items() for v in pair])[c("page_name")]
+    recon_pages = recon_pages.join(earliest.select("page_id"), "page_id", "left_semi")
+    profiles = profile_pages(recon_pages) if page_notes else recon_pages.withColumn("notes", F.lit(None).cast("string"))
+    recon = profiles.select(*conform({
         "document_id": F.concat(F.lit(REMOVALS[0] + ":recon:"), c("page_name")),
-        "document_title": page_title(c("page_name")), "document_type": F.lit(RECON_TYPE),
+        "document_title": page_title(c("page_name")), "document_category": category, "document_type": F.lit(RECON_TYPE),
         "file_format": F.lit("HTML"), "document_url": c("url"), "source_url": c("url"),
+        "related_entity": F.lit(REMOVALS[1]), "notes": c("notes"),
+    }, DOCUMENT_COLUMNS, REMOVALS))
+    return union_all([host, recon, access_note_documents(page_snapshots)])
+
+
+def access_note_documents(page_snapshots: DataFrame) -> DataFrame:
+    """One document per saved listing page of the registry's projects and issuances, numbered among all listing pages."""
+    c = F.col
+    listings = pages_named(page_snapshots, LISTING_PAGES).select("page_id", "page_name", "url", snapshot_note().alias("notes"))
+    ranked = with_rank(listings, "page_id", "_rank").where(c("page_name").isin(REGISTRY_LISTINGS))
+    listed = F.regexp_replace("page_name", "^registry_", "")
+    return ranked.select(*conform({
+        "document_id": F.concat_ws(":", F.lit(REMOVALS[0]), F.lit("access_note"), c("_rank").cast("string"), listed),
+        "document_title": F.concat(F.lit("Dynamic access note: "), listed),
+        "document_category": F.lit("registry access notes"), "document_type": F.lit("access note"),
+        "file_format": F.lit("CSV note"), "document_url": c("url"), "source_url": c("url"), "related_entity": listed,
+        "notes": c("notes"),
     }, DOCUMENT_COLUMNS, REMOVALS))
-    return union_all([host, recon])
 
 
 # --- methodology links and profiles ---------------------------------------------------

@@ -17,9 +17,25 @@ _SKIP_TEXT = {"script", "style"}
 _HEADINGS = {"h1", "h2", "h3", "h4"}
 _APP_ROOT_IDS = {"__next", "root"}
 
-# Absolute URLs and quoted site paths inside raw page text (script blobs included).
-_ABSOLUTE_URL = re.compile(r"""https?://[^"'<>\s]+""", re.IGNORECASE)
-_QUOTED_PATH = re.compile(r"""["'](/[^"'<>\s]*)["']""")
+# Link targets that lead nowhere: places within the page, scripts, mail and telephone links.
+_NOT_NAVIGATIONAL = re.compile(r"#|javascript:|mailto:|tel:", re.IGNORECASE)
+
+# Raw page text is searched for URLs in runs between quotes, angle brackets and white space.
+_RUN = re.compile(r"""[^"'<>\s]+""")
+_ABSOLUTE = re.compile(r"https?://", re.IGNORECASE)
+_DATA_PATH = re.compile(r"/(?:api|project|issuance|transaction|download|graphql)", re.IGNORECASE)
+_JSON = re.compile(r"\.json", re.IGNORECASE)
+# Words that mark a URL as a possible data endpoint.
+_ENDPOINT_WORD = re.compile("api|project|issuance|transaction|download|page|graphql|json", re.IGNORECASE)
+
+# Character references with many digits. Decoding fails on thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?:[xX]([0-9a-fA-F]{8,})|([0-9]{8,}));?")
+
+
+def _short_reference(match: re.Match) -> str:
+    """The same reference without leading zeros; U+FFFD if no character has its number."""
+    digits = (match[1] or match[2]).lstrip("0")
+    return "\ufffd" if len(digits) > 7 else f"&#{'x' if match[1] else ''}{digits or '0'};"
 
 
 def squish_text(parts) -> str:
@@ -151,10 +167,10 @@ class PageReader(HTMLParser):
     def handle_data(self, data):
         if self._skip:
             return
-        if self._tables:
-            cell = self._tables[-1].cell
-            if cell is not None:
-                cell.parts.append(data)
+        # Text of a nested table also belongs to the cell around that table.
+        for table in self._tables:
+            if table.cell is not None:
+                table.cell.parts.append(data)
         if self._anchor is not None:
             self._anchor[1].append(data)
         if self._capture is not None:
@@ -164,7 +180,7 @@ class PageReader(HTMLParser):
 def read_page(html: str) -> PageReader:
     reader = PageReader()
     try:
-        reader.feed(html)
+        reader.feed(_LONG_REFERENCE.sub(_short_reference, html))
         reader.close()
     except Exception as exc:  # the page keeps what was read before the fault
         reader.fault = f"{type(exc).__name__}: {exc}"
@@ -175,16 +191,36 @@ def anchor_text(anchor) -> str:
     return squish_text(anchor[1])
 
 
-def endpoint_candidates(reader: PageReader, html: str, base: str | None) -> list[str]:
-    """Candidate data URLs: link tags, script sources, absolute URLs and quoted API paths."""
-    raw = [h.strip() for h in reader.tag_hrefs] + [s.strip() for s in reader.script_srcs]
-    text = html.replace("\\/", "/")
-    raw += [m.rstrip("\\") for m in _ABSOLUTE_URL.findall(text)]
-    for m in _QUOTED_PATH.findall(text):
-        low = m.lower()
-        if "api" in low or low.endswith(".json"):
-            raw.append(m.rstrip("\\"))
-    return [join_url(base, u) for u in raw]
+def useful_links(reader: PageReader, base: str | None) -> dict[str, int]:
+    """Resolved targets of navigational links, with their first position among these links."""
+    found = {}
+    hrefs = [href for href, _ in reader.anchors if href is not None]
+    kept = [h for h in hrefs if h.strip(" ") and not _NOT_NAVIGATIONAL.match(h.strip(" "))]
+    for position, href in enumerate(kept):
+        found.setdefault(join_url(base, href.strip()), position)
+    return found
+
+
+def _urls_in(run: str) -> list[str]:
+    """The absolute URL and the data path that a run of raw text holds, if any. JSON escapes stay as written."""
+    starts = []
+    if absolute := _ABSOLUTE.search(run):
+        starts.append(absolute.start())
+    slash = run.find("/")
+    if slash >= 0 and _JSON.search(run, slash + 1):
+        starts.append(slash)
+    elif path := _DATA_PATH.search(run):
+        starts.append(path.start())
+    return [run[at:].rstrip("\\") for at in starts]
+
+
+def data_urls(reader: PageReader, html: str, base: str | None) -> set[str]:
+    """Resolved URLs in link tags, script sources and raw text that may serve data."""
+    raw = [url.strip() for url in reader.tag_hrefs + reader.script_srcs]
+    for run in _RUN.finditer(html):
+        if "/" in run[0]:
+            raw += _urls_in(run[0])
+    return {url for url in (join_url(base, u) for u in raw) if _ENDPOINT_WORD.search(url)}
 
 
 travel_by_value(__name__)

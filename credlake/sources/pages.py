@@ -8,7 +8,7 @@ partitions, so it scales with the number of files.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -18,12 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from credlake.sources.tables import spread
-from credlake.sources.html import (
-    anchor_text,
-    endpoint_candidates,
-    join_url,
-    read_page,
-)
+from credlake.sources.html import anchor_text, data_urls, join_url, read_page, useful_links
 from credlake.workers import travel_by_value
 
 TABLE_ROWS_SCHEMA = (
@@ -56,22 +51,34 @@ _ANCHORS_ARROW = pa.schema(
     ]
 )
 
-FACTS_SCHEMA = (
-    "page_id bigint, tables_found int, first_table_rows int, has_app_root boolean, "
-    "title string, headings array<string>, table_rows array<int>"
+PROFILE_SCHEMA = "page_id bigint, tables_found int, links_found int, has_app_root boolean"
+_PROFILE_ARROW = pa.schema(
+    [("page_id", pa.int64()), ("tables_found", pa.int32()), ("links_found", pa.int32()), ("has_app_root", pa.bool_())]
+)
+
+EXPOSED_SCHEMA = "page_id bigint, first_table_rows int, data_urls int"
+_EXPOSED_ARROW = pa.schema([("page_id", pa.int64()), ("first_table_rows", pa.int32()), ("data_urls", pa.int32())])
+
+OUTLINE_SCHEMA = (
+    "page_id bigint, title string, headings array<string>, links_total int, link_sample array<string>, "
+    "tables_found int, rows_per_table array<int>, table_samples array<struct<table_idx: int, rows: array<array<string>>>>"
 )
-_FACTS_ARROW = pa.schema(
+_OUTLINE_ARROW = pa.schema(
     [
         ("page_id", pa.int64()),
-        ("tables_found", pa.int32()),
-        ("first_table_rows", pa.int32()),
-        ("has_app_root", pa.bool_()),
         ("title", pa.string()),
         ("headings", pa.list_(pa.string())),
-        ("table_rows", pa.list_(pa.int32())),
+        ("links_total", pa.int32()),
+        ("link_sample", pa.list_(pa.string())),
+        ("tables_found", pa.int32()),
+        ("rows_per_table", pa.list_(pa.int32())),
+        ("table_samples", pa.list_(pa.struct([("table_idx", pa.int32()), ("rows", pa.list_(pa.list_(pa.string())))]))),
     ]
 )
 
+LINKS_SCHEMA = "page_id bigint, link_url string, first_pos int"
+_LINKS_ARROW = pa.schema([("page_id", pa.int64()), ("link_url", pa.string()), ("first_pos", pa.int32())])
+
 ENDPOINTS_SCHEMA = "page_id bigint, endpoint_url string"
 _ENDPOINTS_ARROW = pa.schema([("page_id", pa.int64()), ("endpoint_url", pa.string())])
 
@@ -124,21 +131,22 @@ def with_html(pages: DataFrame) -> DataFrame:
 
 
 def _page_mapper(
-    arrow_schema: pa.Schema, emit: Callable[[int, str | None, str], Iterable[tuple]]
+    arrow_schema: pa.Schema, emit: Callable[[int, str | None, str], Iterable[tuple]], keep: Sequence[str]
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = arrow_schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {n: [] for n in names}
-            for page_id, url, html in zip(cols["page_id"], cols["url"], cols["html"]):
-                if html is None:
-                    continue
-                for row in emit(page_id, url, html):
+            cols = batch.select(["page_id", "url", "html"]).to_pydict()
+            out, pages = {n: [] for n in names}, []
+            for at, (page_id, url, html) in enumerate(zip(*cols.values())):
+                for row in emit(page_id, url, html or ""):
+                    pages.append(at)
                     for n, v in zip(names, row):
                         out[n].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            made = pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            carried = batch.select(list(keep)).take(pa.array(pages, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*made.columns, *carried.columns], names=[*names, *keep])
 
     return run
 
@@ -169,55 +177,45 @@ def _emit_anchors(page_id, url, html):
         yield (page_id, url, pos, href, link, anchor_text(anchor))
 
 
-def _emit_facts(page_id, url, html):
+def _emit_profile(page_id, url, html):
     reader = read_page(html)
-    counts = [len(rows) for rows in reader.tables]
-    yield (
-        page_id,
-        len(reader.tables),
-        counts[0] if counts else None,
-        reader.has_app_root,
-        reader.title,
-        [f"{tag}: {text}" for tag, text in reader.headings if text],
-        counts,
-    )
+    yield page_id, len(reader.tables), len(useful_links(reader, url)), reader.has_app_root
 
 
-def _emit_endpoints(page_id, url, html):
+def _emit_exposed(page_id, url, html):
     reader = read_page(html)
-    for u in endpoint_candidates(reader, html, url):
-        yield (page_id, u)
+    yield page_id, len(reader.tables[0]) if reader.tables else None, len(data_urls(reader, html, url))
 
 
-def _emit_faults(page_id, url, html):
-    reader = read_page(html)
-    if reader.fault is not None:
-        yield (page_id, url, reader.fault)
+def _emit_links(page_id, url, html):
+    for link, position in useful_links(read_page(html), url).items():
+        yield page_id, link, position
 
 
-# Upper bound on the bytes of saved pages sent to a Python worker in one Arrow batch.
-# A page can run to megabytes, so a row-count bound alone could put gigabytes in a batch.
-PAGE_BATCH_BYTES = 64 << 20
-_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+def _emit_endpoints(page_id, url, html):
+    for found in sorted(data_urls(read_page(html), html, url)):
+        yield page_id, found
 
 
-def _bound_page_batches(spark: SparkSession) -> None:
-    """Cap Arrow batch bytes for page parsing, unless the session already sets a cap."""
-    if spark.conf.get(_BATCH_BYTES_KEY, None) is None:
-        spark.conf.set(_BATCH_BYTES_KEY, str(PAGE_BATCH_BYTES))
+def _emit_faults(page_id, url, html):
+    reader = read_page(html)
+    if reader.fault is not None:
+        yield (page_id, url, reader.fault)
 
 
-def _map(pages: DataFrame, schema: str, arrow_schema: pa.Schema, emit) -> DataFrame:
-    _bound_page_batches(pages.sparkSession)
-    src = spread(with_html(pages).select(
-        F.col("page_id").cast("bigint").alias("page_id"), "url", "html"
-    ))
-    return src.mapInArrow(_page_mapper(arrow_schema, emit), schema)
+def _map(
+    pages: DataFrame, schema: str, arrow_schema: pa.Schema, emit, keep: Sequence[str] = (), blank: bool = False
+) -> DataFrame:
+    """What ``emit`` gives for each page, with the page's ``keep`` columns. Pages without text are left out unless ``blank``."""
+    columns = dict.fromkeys(["url", "html", *keep])
+    read = spread((pages if blank else with_html(pages)).select(F.col("page_id").cast("bigint").alias("page_id"), *columns))
+    carried = "".join(f", {name} {pages.schema[name].dataType.simpleString()}" for name in keep)
+    return read.mapInArrow(_page_mapper(arrow_schema, emit, keep), schema + carried)
 
 
-def table_rows(pages: DataFrame) -> DataFrame:
+def table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per <tr> of every table: cell texts, cell tags, first link per cell, headers."""
-    return _map(pages, TABLE_ROWS_SCHEMA, _TABLE_ROWS_ARROW, _emit_table_rows)
+    return _map(pages, TABLE_ROWS_SCHEMA, _TABLE_ROWS_ARROW, _emit_table_rows, keep)
 
 
 def anchors(pages: DataFrame) -> DataFrame:
@@ -225,16 +223,43 @@ def anchors(pages: DataFrame) -> DataFrame:
     return _map(pages, ANCHORS_SCHEMA, _ANCHORS_ARROW, _emit_anchors)
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """One row per page with table counts, app-root marker, title and headings."""
-    return _map(pages, FACTS_SCHEMA, _FACTS_ARROW, _emit_facts)
+def links(pages: DataFrame) -> DataFrame:
+    """One row per distinct target of a page's navigational links."""
+    return _map(pages, LINKS_SCHEMA, _LINKS_ARROW, _emit_links)
 
 
-def endpoint_candidates_of(pages: DataFrame) -> DataFrame:
-    """Every candidate data URL of each page, resolved, before keyword filtering."""
+def endpoints(pages: DataFrame) -> DataFrame:
+    """One row per distinct URL of a page that may serve data."""
     return _map(pages, ENDPOINTS_SCHEMA, _ENDPOINTS_ARROW, _emit_endpoints)
 
 
+def page_profiles(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per page, also for those without text: tables, useful links, and whether it has an app root."""
+    return _map(pages, PROFILE_SCHEMA, _PROFILE_ARROW, _emit_profile, keep, blank=True)
+
+
+def exposed_data(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per page, also for those without text: rows of its first table, and URLs that may serve data."""
+    return _map(pages, EXPOSED_SCHEMA, _EXPOSED_ARROW, _emit_exposed, keep, blank=True)
+
+
+def outlines(pages: DataFrame, keep: Sequence[str], link_sample: int, row_sample: int) -> DataFrame:
+    """One row per page: title, headings, its first links and the first rows of its tables."""
+
+    def emit(page_id, url, html):
+        reader = read_page(html)
+        hrefs = [href for href, _ in reader.anchors if href is not None]
+        yield (
+            page_id, reader.title, [f"{tag}: {text}" for tag, text in reader.headings if text],
+            len(hrefs), [join_url(url, href.strip()) for href in hrefs[:link_sample]],
+            len(reader.tables), [len(rows) for rows in reader.tables],
+            [{"table_idx": i, "rows": [[cell.text for cell in row] for row in rows[:row_sample]]}
+             for i, rows in enumerate(reader.tables) if rows],
+        )
+
+    return _map(pages, OUTLINE_SCHEMA, _OUTLINE_ARROW, emit, keep)
+
+
 def page_faults(pages: DataFrame) -> DataFrame:
     """One row per page that could not be read to its end, with the reason. Other results lack the rest of it."""
     return _map(pages, FAULTS_SCHEMA, _FAULTS_ARROW, _emit_faults)

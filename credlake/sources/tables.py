@@ -127,19 +127,16 @@ def with_row_position(df: DataFrame, name: str = "_pos") -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
+    """Share out the rows of a table that is stored in fewer files than the cluster has cores.
 
-    CPU-heavy per-row work (HTML parsing, text cleanup) would otherwise run in as
-    many tasks as the input has splits; a large table stored as a few unsplittable
-    files would keep most cores idle. Inputs already split finer than the
-    cluster's parallelism are left as they are, so no shuffle is added at scale.
+    CPU-heavy work on each row (HTML parsing, text cleanup) would otherwise keep to as many tasks as there are files, since
+    a small file cannot be split. Tables in more files are left as they are, so nothing is shuffled at scale. Only
+    the list of files is looked at; no part of the table is read for it.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -127,12 +127,13 @@ def test_registry_issuance_rows_round_trip(spark):
 
 
 def test_pages_are_read_on_after_unknown_marked_sections(spark):
-    # The markup is broken on purpose, and the overlong character reference cannot be read.
+    # The markup is broken on purpose, and the character reference names no character.
     rest = "<table><tr><td><a href='/a'>x</a></td></tr></table>"
     bodies = [f"<p><![x[ y ]]></p>{rest}", f"<![ ?>{rest}", f"{rest}&#{'9' * 5000};{rest}"]
     pages = _pages(spark, [(i, "p", "https://example.org/", body) for i, body in enumerate(bodies)])
     assert {r.page_id for r in table_rows(pages).collect()} == {r.page_id for r in harvest_links(pages).collect()} == {0, 1, 2}
-    assert [(r.page_id, r.fault.split(":")[0]) for r in page_faults(pages).collect()] == [(2, "ValueError")]
+    assert table_rows(pages).where("page_id = 2").count() == 2
+    assert page_faults(pages).count() == 0
 
 
 def test_harvest_links_keeps_first_position_of_each_target(spark):
@@ -153,7 +154,6 @@ def test_harvest_links_keeps_first_position_of_each_target(spark):
 
 
 def test_rules_catalog_titles_from_link_text_or_known_file_names(spark):
-    from credlake.functions.classify import HOST_FILE_TITLES
     from credlake.plans.extract import rules_catalog
 
     # Made-up rules page: tagged link text, a bare link, an HTML link and in-page anchors.
@@ -168,13 +168,13 @@ def test_rules_catalog_titles_from_link_text_or_known_file_names(spark):
     body = "".join(f'<a href="{h}">{t}</a>' for h, t in links)
     pages = _pages(spark, [(5, "jcm_rules", "https://host.example/mn/rules", f"<html><body>{body}</body></html>")])
 
-    plain = {r.file_url: (r.document_title, r.file_format) for r in rules_catalog(pages).collect()}
+    plain = {r.file_url: (r.document_title, r.file_format) for r in rules_catalog(pages, []).collect()}
     assert plain == {
         "https://host.example/files/JCM_MN_bilateral_document.pdf": ("Framework", "PDF"),
         "https://host.example/files/F_PMS_v1.XLSX?download=1": ("Methodology sheet", "XLSX"),
         "https://other.example/x/Annex.docx": ("Annex.docx", "DOCX"),
     }
-    named = {r.document_title: (r.section, r.category) for r in rules_catalog(pages, HOST_FILE_TITLES).collect()}
+    named = {r.document_title: (r.section, r.category) for r in rules_catalog(pages).collect()}
     assert named == {
         "Bilateral Document": ("Rules and Guidelines", "General"),
         "Proposed Methodology Form": ("Forms", "Project Cycle"),
