@@ -27,6 +27,14 @@ def model(spark: SparkSession, folder: str) -> RegistryModel:
     return RegistryModel(spark, folder)
 
 
+def stored_model(spark: SparkSession, folder: str, store: str | None = None) -> RegistryModel:
+    """A model that writes each derived table once, for reports that take many figures from the same tables.
+
+    The tables go to ``store``, by default a new folder under the session's checkpoint folder.
+    """
+    return RegistryModel(spark, folder, store or f"{shared_root(spark)}/credlake-tables/{uuid.uuid4().hex}")
+
+
 # --- source tables ----------------------------------------------------------------
 
 def ingest_project_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,12 +391,16 @@ def coverage_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-registry diagnostics before unification: counts, countries, statuses and quantities."""
-    return quality.source_summary(model(spark, folder))
+    return quality.source_summary(stored_model(spark, folder))
 
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row of catalogue-wide sizes, distinct counts and total quantity."""
-    return explore.overview(spark, model(spark, folder).unified())
+    m = model(spark, folder)
+    return explore.overview(spark, {
+        "projects": m.projects, "issuances": m.issuances, "methodologies": m.methodologies, "documents": m.document_titles,
+        "evidence": m.evidence,
+    })
 
 
 def project_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,7 +469,7 @@ def issuances_missing_core_fields(spark: SparkSession, folder: str) -> DataFrame
 def health_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Six data-health checks over projects and issuances, each healthy at zero violations."""
     m = model(spark, folder)
-    return quality.health_checks(spark, m.projects, m.issuances)
+    return quality.health_checks(m.projects, m.issuances)
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,7 +490,9 @@ def methodology_label_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def qa_report(spark: SparkSession, folder: str) -> DataFrame:
     """The full quality report over all unified tables as (table, section, key, value) rows."""
-    return quality.qa_report(model(spark, folder).unified())
+    m = stored_model(spark, folder)
+    unmatched = m.derived("unmatched_issuances", quality.unmatched_issuances(m.issuances, m.projects))
+    return quality.qa_report(m.unified(), unmatched)
 
 
 # Source and unified tables the census expects, and those whose absence fails it.
@@ -566,7 +580,7 @@ def stream_issuance_register(spark: SparkSession, folder: str, run_folder: str |
 
 def table_census(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every expected output table, flagging required tables that are missing."""
-    return quality.table_census(spark, census_tables(model(spark, folder)), CENSUS_REQUIRED)
+    return quality.table_census(spark, census_tables(stored_model(spark, folder)), CENSUS_REQUIRED)
 
 
 def build_all_unified(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

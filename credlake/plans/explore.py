@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from credlake.functions.dates import parse_issue_date
 from credlake.functions.numbers import QUANTITY
-from credlake.functions.text import is_blank
+from credlake.functions.text import has_value, is_blank
 from credlake.operators.aggregates import (
     arg_max_label,
     count_by,
@@ -214,9 +214,10 @@ def coverage_matrix(inventory: DataFrame, tables: Mapping[str, DataFrame]) -> Da
 def overview(spark: SparkSession, t: Mapping[str, DataFrame]) -> DataFrame:
     """One row of table sizes and catalogue-wide distinct counts and total quantity.
 
-    Projects and issuances are each read by a single aggregate. Source names are
-    gathered as sets: they are the registry display names the unified tables
-    assign, so each set holds at most one entry per registry.
+    Each table is derived once. Links and profiles are not derived at all: every
+    project that names a methodology is one link, and every methodology has one
+    profile. Source names are gathered as sets: they are the registry display names
+    the unified tables assign, so each set holds at most one entry per registry.
     """
     p, i = t["projects"], t["issuances"]
 
@@ -231,7 +232,9 @@ def overview(spark: SparkSession, t: Mapping[str, DataFrame]) -> DataFrame:
         F.count_distinct(present("country")).alias("countries"),
         F.count_distinct(present("project_type")).alias("project_types"),
         F.collect_set(present("source_name")).alias("sources"),
+        F.count_if(has_value("methodology_name")).alias("links"),
     )).scalar()
+    methodologies = rows(t["methodologies"])
     stats = i.agg(F.struct(
         F.count(F.lit(1)).alias("rows"),
         total_quantity().alias("quantity"),
@@ -239,9 +242,9 @@ def overview(spark: SparkSession, t: Mapping[str, DataFrame]) -> DataFrame:
     )).scalar()
     return one_row(
         spark,
-        projects=ps["rows"], issuances=stats["rows"], methodologies=rows(t["methodologies"]),
-        documents=rows(t["documents"]), links=rows(t["methodology_project_links"]),
-        profiles=rows(t["methodology_profiles"]), evidence=rows(t["evidence_requirements_seed"]),
+        projects=ps["rows"], issuances=stats["rows"], methodologies=methodologies,
+        documents=rows(t["documents"]), links=ps["links"], profiles=methodologies,
+        evidence=rows(t["evidence"]),
         sources=F.size(F.array_union(ps["sources"], stats["sources"])).cast("bigint"),
         countries=ps["countries"], project_types=ps["project_types"],
         total_quantity=stats["quantity"].cast(QUANTITY),

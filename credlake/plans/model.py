@@ -52,11 +52,24 @@ MULTILINE_INPUTS = {"export_projects"}
 
 
 class RegistryModel:
-    """Raw registry inputs in ``folder`` (one Parquet dataset per table) and derived tables."""
+    """Raw registry inputs in ``folder`` (one Parquet dataset per table) and derived tables.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``store``, each derived table is written to that folder when it is first used, and read from there. Reports that
+    take many figures from the same tables then derive every table once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, store: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.store = store
+
+    def derived(self, name: str, df: DataFrame) -> DataFrame:
+        """The table itself, or its written copy if the model has a store."""
+        if self.store is None:
+            return df
+        path = f"{self.store}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def raw(self, name: str, schema: str | None = None) -> DataFrame:
         return read_table(
@@ -112,30 +125,30 @@ class RegistryModel:
 
     @cached_property
     def registry_projects(self) -> DataFrame:
-        return captures.consolidated_projects(self.capture_projects)
+        return self.derived("registry_projects", captures.consolidated_projects(self.capture_projects))
 
     @cached_property
     def registry_issuances(self) -> DataFrame:
-        return captures.consolidated_issuances(self.capture_issuances)
+        return self.derived("registry_issuances", captures.consolidated_issuances(self.capture_issuances))
 
     # unified tables
     @cached_property
     def projects(self) -> DataFrame:
-        return unify.unified_projects(self.host_projects, self.export, self.registry_projects)
+        return self.derived("projects", unify.unified_projects(self.host_projects, self.export, self.registry_projects))
 
     @cached_property
     def issuances(self) -> DataFrame:
-        return unify.unified_issuances(
+        return self.derived("issuances", unify.unified_issuances(
             self.ledger_records, self.host_projects, self.registry_issuances, self.registry_projects
-        )
+        ))
 
     @cached_property
     def methodologies(self) -> DataFrame:
-        return unify.unified_methodologies(self.host_methodologies, self.export, self.registry_projects)
+        return self.derived("methodologies", unify.unified_methodologies(self.host_methodologies, self.export, self.registry_projects))
 
     @cached_property
     def documents(self) -> DataFrame:
-        return unify.unified_documents(self.rules_forms, self.page_snapshots)
+        return self.derived("documents", unify.unified_documents(self.rules_forms, self.page_snapshots))
 
     @cached_property
     def document_titles(self) -> DataFrame:
@@ -144,15 +157,15 @@ class RegistryModel:
 
     @cached_property
     def links(self) -> DataFrame:
-        return unify.methodology_links(self.projects)
+        return self.derived("links", unify.methodology_links(self.projects))
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return unify.methodology_profiles(self.methodologies, self.links, self.document_titles)
+        return self.derived("profiles", unify.methodology_profiles(self.methodologies, self.links, self.document_titles))
 
     @cached_property
     def evidence(self) -> DataFrame:
-        return unify.evidence_seed(self.rules_forms, self.document_titles)
+        return self.derived("evidence", unify.evidence_seed(self.rules_forms, self.document_titles))
 
     def unified(self) -> dict[str, DataFrame]:
         """The seven unified tables by name."""

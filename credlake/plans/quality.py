@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credlake.functions.text import clean_country, is_blank, repair_text, squish
-from credlake.operators.aggregates import count_by, one_row, quantity_by, top_values
+from credlake.operators.aggregates import count_by, one_row, top_values
 from credlake.operators.filters import non_blank
 from credlake.operators.joins import null_safe_anti
 from credlake.plans.explore import incomplete_issuance, missing_core_fields
@@ -75,34 +75,26 @@ HEALTH_CHECKS = [
 ]
 
 
-def health_checks(spark: SparkSession, projects: DataFrame, issuances: DataFrame) -> DataFrame:
+def health_checks(projects: DataFrame, issuances: DataFrame) -> DataFrame:
     """Six checks as (check, violations, passed); each is healthy at zero violations.
 
-    Each table is read by one aggregate for its row checks. Duplicate project rows
-    are counted from per-key counts (rows of keys held more than once), so no row
-    is joined back.
+    Both tables are read once and reduced to counts per project, from which every check follows. Missing ids
+    of a source count as one project.
     """
-    p = projects.agg(F.struct(
-        F.count_if(is_blank("methodology_name")).alias("missing_methodology"),
-        F.count_if(is_blank("project_url")).alias("blank_url"),
-    )).scalar()
-    i = issuances.agg(F.struct(
-        F.count_if(incomplete_issuance()).alias("incomplete"),
-        F.count_if(is_blank("credit_unit")).alias("blank_unit"),
-    )).scalar()
-    per_key = non_blank(projects, "source_project_id").groupBy(*PROJECT_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    duplicates = per_key.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))).scalar()
-    counts = one_row(
-        spark,
-        duplicate_project_rows=duplicates,
-        unmatched_issuances=unmatched_issuances(issuances, projects).agg(F.count(F.lit(1))).scalar(),
-        missing_methodology=p["missing_methodology"],
-        missing_issuance_core_fields=i["incomplete"],
-        blank_project_url=p["blank_url"],
-        blank_credit_unit=i["blank_unit"],
-    )
+    c = F.col
+    p = projects.groupBy(*PROJECT_KEY).agg(
+        F.count(F.lit(1)).alias("listed"), F.count_if(is_blank("methodology_name")).alias("missing_methodology"),
+        F.count_if(is_blank("project_url")).alias("blank_project_url"))
+    i = issuances.groupBy(*[c(k).alias(f"_{k}") for k in PROJECT_KEY]).agg(
+        F.count(F.lit(1)).alias("issued"), F.count_if(incomplete_issuance()).alias("missing_issuance_core_fields"),
+        F.count_if(is_blank("credit_unit")).alias("blank_credit_unit"))
+    same = c("source_id").eqNullSafe(c("_source_id")) & c("source_project_id").eqNullSafe(c("_source_project_id"))
+    repeated = ~is_blank("source_project_id") & (c("listed") > 1)
+    both = p.join(i, same, "full").withColumn("duplicate_project_rows", F.when(repeated, c("listed"))).withColumn(
+        "unmatched_issuances", F.when(c("listed").isNull(), c("issued")))
+    counts = both.agg(*[F.coalesce(F.sum(check), F.lit(0)).alias(check) for check in HEALTH_CHECKS])
     long = counts.unpivot([], HEALTH_CHECKS, "check", "violations")
-    return long.select("check", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed"))
+    return long.select("check", c("violations").cast("bigint"), (c("violations") == 0).alias("passed"))
 
 
 def table_census(spark: SparkSession, tables: Mapping[str, DataFrame | None], required: set[str]) -> DataFrame:
@@ -203,52 +195,69 @@ def methodology_link_stats(links: DataFrame) -> DataFrame:
     return by_name.unionByName(by_code)
 
 
-def qa_report(unified: Mapping[str, DataFrame], k: int = 20) -> DataFrame:
-    """The full quality report as (table_name, section, key, value) rows."""
-    p, i = unified["projects"], unified["issuances"]
-    parts = []
+# Figures per value that the quality report gives for a table: section, column, and how many of the largest to list.
+REPORTED_VALUES = {
+    "projects": [("top_countries", "country", 20), ("top_methodologies", "methodology_name", 20)],
+    "documents": [("document_types", "document_type", None)],
+    "methodology_project_links": [("top_linked_methodologies", "methodology_name", 20)],
+    "methodology_profiles": [
+        ("countries_count_histogram", "countries_count", None), ("related_projects_count_top", "related_projects_count", 20)],
+    "evidence_requirements_seed": [("evidence_stages", "evidence_stage", None)],
+}
+SAMPLE_ROWS = 50
 
-    def add(table, section, df, key, value):
-        parts.append(
-            df.select(
-                F.lit(table).alias("table_name"), F.lit(section).alias("section"),
-                F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value"),
-            )
-        )
 
+def table_figures(name: str, df: DataFrame) -> DataFrame:
+    """Rows, missing values per column, and rows per value of a unified table, from a single pass.
+
+    Every row adds to one counter per figure. The counters are combined before the shuffle.
+    """
+    def counter(section: str, key: Column, n: Column | int) -> Column:
+        return F.struct(F.lit(section).alias("section"), key.cast("string").alias("key"),
+                        (n if isinstance(n, Column) else F.lit(n)).cast("decimal(38,6)").alias("n"))
+
+    values = [("rows_by_source", "source_name", None), *REPORTED_VALUES.get(name, [])]
+    counters = [counter("rows", F.lit("all"), 1)]
+    counters += [counter("missing_values", F.lit(c), is_blank(F.col(c).cast("string")).cast("int")) for c in df.columns]
+    counters += [counter(section, F.col(column), 1) for section, column, _ in values]
+    if name == "projects":
+        key = F.when(~is_blank("source_project_id"), F.concat_ws("|", *PROJECT_KEY))
+        counters.append(counter("duplicate_keys", key, 1))
+    if name == "issuances":
+        counters.append(counter("quantity_by_source", F.col("source_name"), F.coalesce("issued_quantity", F.lit(0))))
+    found = df.select(F.explode(F.array(*counters)).alias("f")).groupBy("f.section", "f.key").agg(F.sum("f.n").alias("n"))
+
+    tops = {section: k for section, _, k in values if k}
+    rest = found.where(~F.col("section").isin([*tops, "duplicate_keys"])
+                       | ((F.col("section") == "duplicate_keys") & F.col("key").isNotNull() & (F.col("n") > 1)))
+    for section, k in tops.items():
+        named = found.where((F.col("section") == section) & ~is_blank("key"))
+        rest = rest.unionByName(named.orderBy(F.desc("n"), "key").limit(k))
+    number = F.when(F.col("section") == "quantity_by_source", F.col("n").cast("string")).otherwise(
+        F.col("n").cast("bigint").cast("string"))
+    return rest.select(F.lit(name).alias("table_name"), "section", "key", number.alias("value"))
+
+
+def qa_report(unified: Mapping[str, DataFrame], unmatched: DataFrame) -> DataFrame:
+    """The full quality report as (table_name, section, key, value) rows.
+
+    Besides the figures of each table, it lists up to 50 projects without a methodology and up to 50 issuances
+    whose project is not known, with the key and the name of the project. ``unmatched`` holds all such issuances.
+    """
+    out = None
     for name, df in unified.items():
-        add(name, "rows", df.agg(F.count(F.lit(1)).alias("v")).select(F.lit("all").alias("k"), "v"), "k", "v")
-        if "source_name" in df.columns:
-            add(name, "rows_by_source", count_by(df, "source_name", "n"), "source_name", "n")
-        add(name, "missing_values", missing_profile(df), "column_name", "missing_values")
-    add("projects", "duplicate_keys",
-        duplicate_keys(p).select(F.concat_ws("|", *PROJECT_KEY).alias("k"), "duplicate_rows"), "k", "duplicate_rows")
-    add("projects", "top_countries", top_values(p, "country", k, "n"), "country", "n")
-    add("projects", "top_methodologies", top_values(p, "methodology_name", k, "n"), "methodology_name", "n")
-    add("issuances", "quantity_by_source", quantity_by(i, ["source_name"], ["source_name"]), "source_name", "total_quantity")
-    add("projects", "missing_methodology",
-        projects_missing_methodology(p).agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows").alias("k"), "v"), "k", "v")
-    add("issuances", "unmatched_issuances",
-        unmatched_issuances(i, p).agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows").alias("k"), "v"), "k", "v")
-    docs = unified.get("documents")
-    if docs is not None:
-        add("documents", "document_types", count_by(docs, "document_type", "n"), "document_type", "n")
-    links = unified.get("methodology_project_links")
-    if links is not None:
-        add("methodology_project_links", "top_linked_methodologies",
-            top_values(links, "methodology_name", k, "n"), "methodology_name", "n")
-    profiles = unified.get("methodology_profiles")
-    if profiles is not None:
-        add("methodology_profiles", "countries_count_histogram", count_by(profiles, "countries_count", "n"),
-            "countries_count", "n")
-        linked = count_by(profiles, "related_projects_count", "n").orderBy(F.desc("n"), "related_projects_count")
-        add("methodology_profiles", "related_projects_count_top", linked.limit(k), "related_projects_count", "n")
-    ev = unified.get("evidence_requirements_seed")
-    if ev is not None:
-        add("evidence_requirements_seed", "evidence_stages", count_by(ev, "evidence_stage", "n"), "evidence_stage", "n")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        figures = table_figures(name, df)
+        out = figures if out is None else out.unionByName(figures)
+    total = unmatched.agg(F.count(F.lit(1)).cast("string").alias("value"))
+    out = out.unionByName(total.select(
+        F.lit("issuances").alias("table_name"), F.lit("unmatched_issuances").alias("section"), F.lit("rows").alias("key"), "value"))
+    samples = (("projects", "without_methodology", projects_missing_methodology(unified["projects"])),
+               ("issuances", "unmatched_sample", unmatched))
+    for table, section, rows in samples:
+        first = rows.select(*PROJECT_KEY, "project_name").orderBy(*PROJECT_KEY, "project_name").limit(SAMPLE_ROWS)
+        out = out.unionByName(first.select(
+            F.lit(table).alias("table_name"), F.lit(section).alias("section"), F.concat_ws("|", *PROJECT_KEY).alias("key"),
+            F.col("project_name").alias("value")))
     return out
 
 
