@@ -12,6 +12,7 @@ Java share.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as op
@@ -21,6 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_SPELLINGS = 64
+#: Matches that are handled together. What is found grows by a step for each match within a block, and for each block
+#: within a text, so a list of very many matches takes time in proportion to its length.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -148,6 +152,28 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], doc_id: str = "doc_id",
     return per_doc.select("doc_id", F.array_compact(F.array(*kinds)).alias("kinds")).filter(F.size("kinds") > 0)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it occurs."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _by_block(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Run ``step(at, block)`` over blocks of ``items``; returns the last ``at`` and the array ``found`` of each step.
+
+    A step gives a struct of ``at`` and ``found``.
+    """
+    kind = F.lit(0), F.ceil(F.size(items) / BLOCK).cast("int") - 1
+
+    def run(state: Column, number: Column) -> Column:
+        made = step(state["at"], F.slice(items, number * BLOCK + 1, BLOCK))
+        return _bound(made, lambda m: F.struct(m["at"].alias("at"), F.concat(state["found"], F.array(m["found"])).alias("found")))
+
+    return F.aggregate(F.sequence(*kind), start, run)
+
+
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+
+
 def _matches(text: str, rule: Rule, rank: int) -> Column:
     """Spans of a rule's leftmost, non-overlapping matches, in code points."""
     pattern = F.lit(rule.pattern)
@@ -156,19 +182,20 @@ def _matches(text: str, rule: Rule, rank: int) -> Column:
         F.transform(F.regexp_extract_all(F.col(text), pattern, F.lit(0)), F.length).alias("whole"),
         F.transform(F.regexp_extract_all(F.col(text), pattern, F.lit(rule.group)), F.length).alias("value"),
     )
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
 
-    def step(state: Column, part: Column) -> Column:
+    def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["before"]
         end = start + F.coalesce(part["whole"], F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         kept = part["value"] >= max(rule.min_length, 1)
         return F.struct(
-            end.alias("at"),
-            F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
-        )
+            end.alias("at"), F.when(kept, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+
+    def step(at: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), F.array().cast(SPANS).alias("found")), add)
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found"))
+    return _bound(parts, lambda p: F.flatten(_by_block(p, start, step)["found"]))
 
 
 def find_secrets(
@@ -186,7 +213,7 @@ def find_secrets(
         F.struct(F.col(doc_id).alias("doc_id")).alias("_key"),
         F.coalesce(F.col(text), F.lit("")).alias("_text"), F.struct("*").alias("_row"),
     ).join(found, "_key", "left")
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    none = F.array().cast(SPANS)
     spans = []
     for rank, rule in enumerate(rules):
         indexed = bool(trigram_query(rule.pattern))
@@ -197,17 +224,27 @@ def find_secrets(
 
 
 def redact(text: Column, secrets: Column) -> Column:
-    """``text`` with each span of ``secrets`` replaced by its kind in angle brackets."""
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        mark = F.concat(F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], between, mark)).otherwise(state["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(secrets) > 0, F.aggregate(
-        secrets, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    )).otherwise(text)
+    """``text`` with each span of ``secrets`` replaced by its kind in angle brackets. ``secrets`` is ordered by start.
+
+    The text is cut into a piece per block of spans first, since finding a position takes time in proportion to it.
+    """
+    def step(at: Column, block: Column) -> Column:
+        upto = F.greatest(at, F.array_max(F.transform(block, lambda s: s["end"])))
+        empty = F.struct(at.alias("at"), F.lit("").alias("found"))
+
+        def replace(piece: Column) -> Column:
+            def add(state: Column, span: Column) -> Column:
+                between = F.substring(piece, state["at"] - at + 1, span["start"] - state["at"])
+                mark = F.concat(state["found"], between, F.lit("<"), span["kind"], F.lit(">"))
+                return F.struct(
+                    F.greatest(state["at"], span["end"]).alias("at"),
+                    F.when(span["start"] >= state["at"], mark).otherwise(state["found"]).alias("found"))
+
+            return F.aggregate(block, empty, add)
+
+        return _bound(F.substring(text, at + 1, upto - at), replace)
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("found"))
+    clean = _bound(_by_block(secrets, start, step), lambda s: F.concat(
+        F.array_join(s["found"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(secrets) > 0, clean).otherwise(text)

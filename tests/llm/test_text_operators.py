@@ -56,6 +56,17 @@ def test_redaction_leaves_the_rest_of_a_text(spark):
     assert texts == {0: "a <assign> b", 1: None, 2: "plain"}
 
 
+def test_thousands_of_secrets_in_one_text_are_found_and_redacted(spark):
+    # Checksums and passwords made up for the test, some of them overlapping.
+    parts = [f"é token={hashlib.md5(str(i).encode()).hexdigest()} " if i % 3 else f"{i} {hashlib.md5(str(i).encode()).hexdigest()}\n"
+             for i in range(3_000)]
+    text = "".join(parts)
+    found = secrets.find_secrets(documents(spark, [text]), secrets.BASE_RULES)
+    row = found.select("secrets", secrets.redact(F.col("text"), F.col("secrets")).alias("t")).first()
+    assert [tuple(s) for s in row.secrets] == expected_secrets(text)
+    assert row.t == "".join("é <assign> " if i % 3 else f"{i} <hex>\n" for i in range(3_000))
+
+
 def test_redaction_removes_the_whole_of_a_private_key(spark):
     # The keys are made up for the test.
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
