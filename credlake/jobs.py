@@ -241,7 +241,7 @@ def build_evidence_seed(spark: SparkSession, folder: str) -> DataFrame:
 def document_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Same-source documents whose titles mention a methodology's code or name."""
     m = model(spark, folder)
-    pairs = unify.mention_pairs(m.methodologies, m.documents)
+    pairs = unify.mention_pairs(m.methodologies, m.document_titles)
     ids = m.methodologies.select("source_id", "methodology_id", "methodology_code", "methodology_name")
     j = ids.join(
         pairs,
@@ -385,7 +385,7 @@ def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Per registry: methodologies, profiles, documents and evidence rows beside its inventory notes."""
     m = model(spark, folder)
-    tables = {"methodologies": m.methodologies, "profiles": m.profiles, "documents": m.documents, "evidence": m.evidence}
+    tables = {"methodologies": m.methodologies, "profiles": m.profiles, "documents": m.document_titles, "evidence": m.evidence}
     return explore.coverage_matrix(m.source_inventory, tables)
 
 
@@ -420,7 +420,7 @@ def methodology_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of the document index: rows, most common source and type."""
-    return explore.document_signals(spark, model(spark, folder).documents)
+    return explore.document_signals(spark, model(spark, folder).document_titles)
 
 
 def profile_signals(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,49 +30,40 @@ def null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(r, cond, "left_anti")
 
 
-# Length of the pattern prefix used as the equi-join key of the mention join.
-MENTION_GRAM = 4
+# Length of the pieces by which texts and patterns find each other.
+PIECE = 4
+
+
+def _pieces(text: Column, size: Column | int) -> Column:
+    """The distinct substrings of one length; none if the text is shorter."""
+    last = F.length(text) - size + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))
 
 
 def substring_matches(
-    texts: DataFrame,
-    patterns: DataFrame,
-    group: str,
-    text_col: str,
-    pattern_col: str,
-    gram: int = MENTION_GRAM,
+    texts: DataFrame, patterns: DataFrame, group: str, text_col: str, pattern_col: str, piece: int = PIECE
 ) -> DataFrame:
     """Pairs (text row, pattern row) of one group where the text contains the pattern.
 
-    Exact without comparing every pair of a group: each text is cut into its
-    substrings of length 1..gram at every position, each pattern is keyed by its
-    first min(len, gram) characters, the two are equi-joined on (group, gram), and
-    ``contains`` confirms each candidate. A pattern can only occur where its prefix
-    does, so no match is lost. Texts and patterns must already be lower-cased and
-    patterns non-empty. Output keeps every column of both inputs (prefixed ``t_`` and
-    ``p_``) and may repeat a pair when the prefix occurs several times; callers
-    deduplicate on their own keys.
+    A text that contains a pattern contains all its pieces of ``piece`` characters. So each pattern is looked up by
+    the one of its pieces that the fewest texts hold, and ``contains`` confirms what is found there. Common openings
+    of patterns thus draw no candidates. Patterns shorter than a piece are looked up whole; texts are cut into such
+    short pieces only in groups that have such patterns. Texts and patterns must already be
+    lower-cased and patterns non-empty. Repeated pattern rows count once. Output keeps every column of both inputs (prefixed ``t_`` and ``p_``).
     """
     t = texts.select(*[F.col(c).alias(f"t_{c}") for c in texts.columns])
     p = patterns.select(*[F.col(c).alias(f"p_{c}") for c in patterns.columns])
-    tg = t.select(
-        "*",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(f"t_{text_col}"), F.lit(1))),
-                    lambda i: F.transform(
-                        F.sequence(F.lit(1), F.lit(gram)),
-                        lambda n: F.substring(F.col(f"t_{text_col}"), i, n),
-                    ),
-                )
-            )
-        ).alias("_gram"),
-    )
-    pg = p.select("*", F.substring(F.col(f"p_{pattern_col}"), 1, gram).alias("_gram"))
-    joined = tg.join(
-        pg,
-        (tg[f"t_{group}"] == pg[f"p_{group}"]) & (tg["_gram"] == pg["_gram"]),
-        "inner",
-    )
-    return joined.where(F.col(f"t_{text_col}").contains(F.col(f"p_{pattern_col}"))).drop("_gram")
+    text, pattern = F.col(f"t_{text_col}"), F.col(f"p_{pattern_col}")
+    size = F.least(F.length(pattern), F.lit(piece))
+    sizes = p.groupBy(F.col(f"p_{group}").alias("_group")).agg(F.collect_set(size).alias("_sizes"))
+    cut = t.join(sizes, F.col(f"t_{group}") == F.col("_group")).drop("_group").withColumn(
+        "_piece", F.explode(F.flatten(F.transform("_sizes", lambda n: _pieces(text, n))))).drop("_sizes")
+    common = cut.groupBy(F.col(f"t_{group}").alias("_group"), F.col("_piece").alias("_held")).agg(F.count(F.lit(1)).alias("_texts"))
+    pieces = p.withColumn("_key", F.explode(_pieces(pattern, size)))
+    held = pieces.join(common, (F.col(f"p_{group}") == F.col("_group")) & (F.col("_key") == F.col("_held")), "left")
+    texts_with = F.coalesce("_texts", F.lit(0))
+    keyed = held.groupBy(*p.columns).agg(
+        F.min_by("_key", F.struct(texts_with, "_key")).alias("_key"), F.min(texts_with).alias("_n")).where("_n > 0").drop("_n")
+    found = cut.join(keyed, (F.col(f"t_{group}") == F.col(f"p_{group}")) & (F.col("_piece") == F.col("_key")))
+    return found.where(text.contains(pattern)).drop("_piece", "_key")

@@ -255,11 +255,10 @@ def mention_pairs(methodologies: DataFrame, documents: DataFrame) -> DataFrame:
     """
     c = F.col
     keys = methodologies.select("source_id", "methodology_code", "methodology_name").distinct()
-    code_p = keys.select("*", F.lit("code").alias("kind"), normalize_text("methodology_code").alias("pattern"))
-    name_p = keys.select("*", F.lit("name").alias("kind"), normalize_text("methodology_name").alias("pattern"))
-    patterns = code_p.where(F.length("pattern") >= 1).unionByName(
-        name_p.where(F.length("pattern") >= MIN_NAME_MATCH)
-    )
+    kinds = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), normalize_text(f"methodology_{kind}").alias("pattern"), F.lit(least).alias("least"))
+        for kind, least in (("code", 1), ("name", MIN_NAME_MATCH))])
+    patterns = keys.select("*", F.inline(kinds)).where(F.length("pattern") >= c("least")).drop("least")
     docs = documents.select("source_id", "document_id", "document_title", F.lower("document_title").alias("title_lc")).where(
         c("title_lc").isNotNull()
     )

@@ -16,7 +16,7 @@ words = st.text(alphabet="ab c", min_size=0, max_size=12)
 def test_substring_join_finds_exactly_the_containing_pairs(spark, texts, patterns):
     t = spark.createDataFrame([(i, g, x) for i, (g, x) in enumerate(texts)], "tid int, grp string, txt string")
     p = spark.createDataFrame([(j, g, x) for j, (g, x) in enumerate(patterns)], "pid int, grp string, pat string")
-    got = {(r.t_tid, r.p_pid) for r in substring_matches(t, p, "grp", "txt", "pat", gram=3).collect()}
+    got = {(r.t_tid, r.p_pid) for r in substring_matches(t, p, "grp", "txt", "pat", piece=3).collect()}
     want = {(i, j) for i, (g, x) in enumerate(texts) for j, (h, y) in enumerate(patterns) if g == h and y in x}
     assert got == want
 
