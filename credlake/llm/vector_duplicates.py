@@ -4,9 +4,10 @@ A tree splits the vectors again and again by their projection on a random direct
 both sides, so near neighbours seldom part, and over several trees they meet in some leaf almost surely.
 Vectors of a leaf are compared with each other in double precision, leaf by leaf, and links are united.
 
-The thresholds of the upper splits are medians of a bounded sample; below them, splits go through zero. So the trees
-are as deep as the table is large, while what is broadcast stays small. Large leaves are compared in blocks
-that many tasks share, which splits groups of near copies of any size.
+Splits go through medians of a bounded sample. Below the splits that the sample can follow, each one goes through the median
+of those sampled vectors that came down to its nearest sampled node. So the trees are as deep as the table is
+large and stay balanced, also if all vectors point in much the same direction, while what is broadcast stays small.
+Large leaves are compared in blocks that many tasks share, which splits groups of near copies of any size.
 
 A pair that meets in several leaves counts in the first one only. Hence leaves return
 counts and local groups, one row per vector, and never pairs.
@@ -27,8 +28,9 @@ MIN_COSINE = 0.98
 TREES = 8
 LEAF_ROWS = 1_000
 BLOCK_ROWS = 256
-#: Vectors from which the medians of the upper splits are taken.
+#: Vectors from which the medians of the splits are taken, and how many of them a node needs to be split by its own.
 SAMPLE_ROWS = 4_096
+NODE_ROWS = 64
 #: Half the width of the overlap at a split, for unit vectors, times the root of their length.
 OVERLAP = 0.15
 LEAVES_PER_TREE = 1 << 40
@@ -52,20 +54,35 @@ def direction(tree: int, node: int, size: int) -> np.ndarray:
     return drawn / np.linalg.norm(drawn)
 
 
-def medians(sample: np.ndarray, tree: int, depth: int) -> dict[int, float]:
-    """Thresholds of the splits that at least 32 sampled vectors reach."""
-    found, waiting = {}, [(1, sample)]
-    while waiting:
-        node, rows = waiting.pop()
-        if len(rows) < 32 or node >= 1 << depth:
-            continue
-        heights = rows @ direction(tree, node, rows.shape[1])
-        found[node] = middle = float(np.median(heights))
-        waiting += [(2 * node, rows[heights < middle]), (2 * node + 1, rows[heights >= middle])]
-    return found
-
-
-def leaves(rows: np.ndarray, tree: int, depth: int, thresholds: dict[int, float]) -> list[tuple[int, np.ndarray]]:
+class Splits:
+    """Where the nodes of one tree split, by medians of a sample."""
+
+    def __init__(self, sample: np.ndarray, tree: int, depth: int):
+        self.sample, self.tree = sample, tree
+        self.thresholds: dict[int, float] = {}
+        #: The sampled vectors of nodes with too few of them for splits of their own.
+        self.ends: dict[int, np.ndarray] = {}
+        waiting = [(1, np.arange(len(sample)))]
+        while waiting:
+            node, members = waiting.pop()
+            if len(members) < NODE_ROWS or node >= 1 << depth:
+                self.ends[node] = members
+                continue
+            heights = sample[members] @ direction(tree, node, sample.shape[1])
+            self.thresholds[node] = middle = float(np.median(heights))
+            waiting += [(2 * node, members[heights < middle]), (2 * node + 1, members[heights >= middle])]
+
+    def __getitem__(self, node: int) -> float:
+        if node not in self.thresholds:
+            above = node
+            while above > 1 and not len(self.ends.get(above, ())):
+                above >>= 1
+            members = self.ends.get(above, np.arange(len(self.sample)))
+            self.thresholds[node] = float(np.median(self.sample[members] @ direction(self.tree, node, self.sample.shape[1])))
+        return self.thresholds[node]
+
+
+def leaves(rows: np.ndarray, tree: int, depth: int, splits: Splits) -> list[tuple[int, np.ndarray]]:
     """The leaves that vectors fall into, with the positions of their vectors."""
     overlap = OVERLAP / np.sqrt(rows.shape[1])
     found, waiting = [], [(1, np.arange(len(rows)))]
@@ -76,7 +93,7 @@ def leaves(rows: np.ndarray, tree: int, depth: int, thresholds: dict[int, float]
         if node >= 1 << depth:
             found.append((tree * LEAVES_PER_TREE + node, members))
             continue
-        heights = rows[members] @ direction(tree, node, rows.shape[1]) - thresholds.get(node, 0.0)
+        heights = rows[members] @ direction(tree, node, rows.shape[1]) - splits[node]
         waiting += [(2 * node, members[heights < overlap]), (2 * node + 1, members[heights >= -overlap])]
     return found
 
@@ -168,7 +185,7 @@ def link_vectors(
 
 def _compare_leaves(classes: DataFrame, sample: np.ndarray, n: int, trees: int, min_cosine: float) -> DataFrame:
     depth = max(0, int(np.ceil(np.log2(max(n, 1) / LEAF_ROWS))))
-    thresholds = [medians(sample, tree, depth) for tree in range(trees)]
+    splits = [Splits(sample, tree, depth) for tree in range(trees)]
 
     def place(frames):
         for frame in frames:
@@ -176,7 +193,7 @@ def _compare_leaves(classes: DataFrame, sample: np.ndarray, n: int, trees: int,
             if len(frame):
                 rows = unit(list(frame.vector))
                 for tree in range(trees):
-                    for leaf, members in leaves(rows, tree, depth, thresholds[tree]):
+                    for leaf, members in leaves(rows, tree, depth, splits[tree]):
                         for i in members:
                             places[i].append(leaf)
             yield frame.assign(leaves=places)

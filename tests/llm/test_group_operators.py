@@ -156,3 +156,35 @@ def test_dropping_keeps_one_of_repeated_rows_and_rows_without_an_id(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "A b c d e f", "y"), (None, "one two", "z"), (3, None, "n")]
     kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _key string")).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[3], rows[4]]))
+
+
+def shifted_vectors(count, size, seed):
+    """Unit vectors with an average cosine of 0.8, every fourth of them close to the one before."""
+    rng = np.random.default_rng(seed)
+    rows = 2 * rng.standard_normal(size) / np.sqrt(size) + rng.standard_normal((count, size)) / np.sqrt(size)
+    rows[3::4] = rows[2::4] + 0.1 * rng.standard_normal((len(rows[3::4]), size)) / np.sqrt(size)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def test_trees_stay_balanced_below_the_sampled_levels():
+    rows, depth = shifted_vectors(20_000, 32, 1), 8
+    splits = vector_duplicates.Splits(rows[:256], 0, depth)
+    assert max(splits.thresholds) < 1 << 4
+    sizes = [len(members) for _, members in vector_duplicates.leaves(rows, 0, depth, splits)]
+    plain = sum(sizes) / 2**depth
+    assert len(sizes) == 2**depth and max(sizes) < 8 * plain
+
+
+def test_links_over_several_levels_of_splits_equal_an_exact_comparison(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "LEAF_ROWS", 50)
+    monkeypatch.setattr(vector_duplicates, "SAMPLE_ROWS", 256)
+    rows = shifted_vectors(3_000, 32, 2)
+    frame = spark.createDataFrame(
+        [(i, v.tolist(), i % 4 // 2, "x") for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int, rep string")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.link_vectors(frame).collect()}
+    labels = np.arange(len(rows)) % 4 // 2
+    linked = (rows @ rows.T >= vector_duplicates.MIN_COSINE) & (labels[:, None] == labels[None, :])
+    np.fill_diagonal(linked, False)
+    roots = united(range(len(rows)), list(zip(*np.nonzero(linked))))
+    missed = sum(found[i] != (int(linked[i].sum()), roots[i]) for i in range(len(rows)))
+    assert linked.sum() > 1_000 and missed <= len(rows) // 500
