@@ -73,6 +73,17 @@ def clean_country(c: Column | str) -> Column:
     return squish(F.regexp_replace(repair_text(c), r"^\P{L}+", ""))
 
 
+def company_key(name: Column | str) -> Column:
+    """A company's name without regard to case, white space and double encoding; null if there is none."""
+    key = F.lower(repair_text(name))
+    return F.when(~key.isin("", "n/a"), key)
+
+
+def country_key(country: Column | str) -> Column:
+    """A country's name without flags, case and repeated white space."""
+    return F.lower(squish(F.regexp_replace(col_(country), r"^\P{L}+", "")))
+
+
 def snake_case(c: Column | str) -> Column:
     """Lower-case; runs outside a-z0-9 become '_'; outer '_' stripped."""
     return F.regexp_replace(F.regexp_replace(F.lower(col_(c)), "[^a-z0-9]+", "_"), "^_+|_+$", "")

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlake.plans import audits, captures, comparisons, explore, extract, history, ingest, quality, registers, unify
+from credlake.plans import audits, captures, comparisons, explore, extract, history, ingest, market, quality, registers, unify
 from credlake.plans.model import RegistryModel
 from credlake.schemas import METHODOLOGY_COLUMNS
 from credlake.sources import pages
@@ -126,6 +126,41 @@ def cross_registry_projects(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.cross_registry_projects(model(spark, folder).projects)
 
 
+def build_corrected_issuances(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawled issuances with quantities, serials and missing rows from the registry's own lists.
+
+    The lists are read once; what they show is written to the checkpoint folder, since it is compared in several ways.
+    """
+    m = stored_model(spark, folder)
+    return registers.corrected_issuances(m.derived("sightings", registers.sightings(m.issuance_pages)), m.registry_issuances)
+
+
+def build_registry_project_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version in which the crawls listed each registry project."""
+    return history.registry_project_history(model(spark, folder).capture_projects)
+
+
+def build_developer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects, markets, estimates and issued removals of every developer and supplier."""
+    m = model(spark, folder)
+    return market.developer_profiles(m.projects, m.registry_issuances)
+
+
+def removal_market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How concentrated removals are among suppliers, per year of issue and methodology."""
+    return market.removal_market_concentration(model(spark, folder).registry_issuances)
+
+
+def issuance_outliers(spark: SparkSession, folder: str, factor: float = 100) -> DataFrame:
+    """Issuances whose quantity is far from what their project usually gets."""
+    return market.issuance_outliers(model(spark, folder).registry_issuances, factor)
+
+
+def ledger_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits of the host programme by project, recipient country and calendar year of the reductions."""
+    return market.ledger_vintages(model(spark, folder).ledger_records)
+
+
 def extract_host_methodologies(spark: SparkSession, folder: str) -> DataFrame:
     """Methodology listing pages of the host programme as the typed methodology source table."""
     return extract.host_methodologies(model(spark, folder).page_snapshots)

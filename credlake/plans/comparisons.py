@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlake.functions.dates import parse_issue_date
-from credlake.functions.text import has_value, squish
+from credlake.functions.text import country_key, has_value, squish
 from credlake.operators.aggregates import total_quantity
 from credlake.schemas import HOST, REMOVALS
 
@@ -52,7 +52,7 @@ def cross_registry_projects(projects: DataFrame) -> DataFrame:
     names = ["name_key", "country_key"]
     keyed = projects.select(
         F.lower(squish("project_name")).alias("name_key"),
-        F.lower(squish(F.regexp_replace("country", r"^\P{L}+", ""))).alias("country_key"), *PROJECT,
+        country_key("country").alias("country_key"), *PROJECT,
     ).where((F.col("name_key") != "") & (F.col("country_key") != ""))
     rows = keyed.groupBy(*names, *PROJECT).agg(F.count(F.lit(1)).alias("project_rows"))
     shared = rows.groupBy(*names).agg(F.count_distinct("source_id").alias("registries")).where(F.col("registries") > 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from credlake.functions.dates import parse_issue_date
-from credlake.functions.text import blank_to_null
+from credlake.functions.text import blank_to_null, clean_country, has_value, repair_text
 from credlake.plans.captures import ISSUANCE_CAPTURES, squished
 from credlake.plans.extract import flatten_ledger, host_projects
 from credlake.schemas import HOST, REMOVALS
@@ -39,6 +39,31 @@ def host_project_changes(pages: DataFrame) -> DataFrame:
         now["status"].alias("status"), then["status"].alias("previous_status"))
 
 
+VERSIONED = ["project_name", "supplier", "methodology", "country"]
+
+
+def registry_project_history(captures: DataFrame) -> DataFrame:
+    """The versions of every crawled project: how it was listed, from when to when, and which version is current.
+
+    A version lasts while a project's repaired values stay the same from one sighting to the next; values that return later
+    start a new one. A project's sightings are put in order together. There is about one for each crawl that lists it.
+    """
+    values = [blank_to_null(clean_country(c) if c == "country" else repair_text(c)).alias(c) for c in VERSIONED]
+    place = ["captured_at", "capture_id", "page_number", "row_no"]
+    rows = captures.where(has_value("project_id")).select("project_id", *place, F.struct(*values).alias("listed"))
+    in_order = Window.partitionBy("project_id").orderBy(*place)
+    first = F.row_number().over(in_order) == 1
+    starts = first | ~F.col("listed").eqNullSafe(F.lag("listed").over(in_order))
+    numbered = rows.withColumn("starts", starts.cast("int")).withColumn("version", F.sum("starts").over(in_order))
+    versions = numbered.groupBy("project_id", "version").agg(
+        F.first("listed").alias("listed"), F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("sightings"))
+    newest = F.max("version").over(Window.partitionBy("project_id"))
+    return versions.select(
+        "project_id", "version", *[F.col(f"listed.{c}").alias(c) for c in VERSIONED], "first_seen", "last_seen", "sightings",
+        (F.col("version") == newest).alias("is_current"))
+
+
 def issuance_lag(captures: DataFrame, pages: DataFrame) -> DataFrame:
     """Days from issue to first capture, as exact quartiles per registry and year of issue.
 
