@@ -26,7 +26,9 @@ SMALLEST, USUAL, LARGEST = 16, 48, 1024
 STRICT, LOOSE = (1 << 32) // (2 * USUAL), (1 << 32) // (USUAL // 2)
 PIECE = 1 << 20
 WINDOW = 32
+#: Ranges of ids are this large in small tables. Larger tables have larger ranges, so that their bounds stay few.
 ROWS_PER_RANGE = 2_000
+MOST_RANGES = 10_000
 
 
 def boundary_places(data: bytes, gear: np.ndarray) -> tuple[list[int], list[int]]:
@@ -78,9 +80,9 @@ def likeness(one: dict[bytes, int], other: dict[bytes, int]) -> float:
 
 
 def _ranges(ids: DataFrame) -> tuple[list, dict, int]:
-    """Bounds that cut ids into ranges of about equal size, for the first id of each range the range before, and the
+    """Bounds that cut ids into at most ``MOST_RANGES`` ranges of about equal size, for the first id of each range the range before, and the
     first range that has an id."""
-    n = math.ceil(ids.count() / ROWS_PER_RANGE)
+    n = min(math.ceil(ids.count() / ROWS_PER_RANGE), MOST_RANGES)
     cuts = [i / n for i in range(1, n)]
     bounds = sorted(set(ids.select(F.percentile_approx("doc_id", cuts, 20 * n)).first()[0] or [])) if cuts else []
     place = _placing(bounds, {})
