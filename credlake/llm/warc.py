@@ -27,6 +27,7 @@ BREAK = "\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD_NAME = "urn:page:"
 GZIP = 31  # zlib's window setting for gzip members
+PIECE = 4 << 20
 INDEX = "file string, offset long, length long"
 
 
@@ -88,15 +89,22 @@ def _head(record: bytes) -> tuple[dict[str, str], int]:
     return dict(line.split(": ", 1) for line in lines), end + 4
 
 
+def inflated(stream):
+    """The content of a gzip stream in pieces of at most ``PIECE`` bytes, however well it is packed."""
+    inflate = zlib.decompressobj(GZIP)
+    while packed := stream.read(1 << 20):
+        while packed:
+            yield inflate.decompress(packed, PIECE)
+            packed = inflate.unconsumed_tail
+            if inflate.eof:
+                packed, inflate = inflate.unused_data, zlib.decompressobj(GZIP)
+
+
 def records(stream):
     """The records of an archive's gzip stream, read piece by piece."""
-    inflate, held, wanted = zlib.decompressobj(GZIP), bytearray(), None
-    while piece := stream.read(1 << 20):
-        while piece:
-            held += inflate.decompress(piece)
-            piece = inflate.unused_data
-            if inflate.eof:
-                inflate = zlib.decompressobj(GZIP)
+    held, wanted = bytearray(), None
+    for piece in inflated(stream):
+        held += piece
         while True:
             if wanted is None:
                 if held.find(b"\r\n\r\n") < 0:

@@ -1,7 +1,9 @@
 """Grouping, mixing and archiving give what a direct computation over all rows gives."""
 
 import base64
+import gzip
 import hashlib
+import io
 import random
 
 import numpy as np
@@ -158,6 +160,15 @@ def test_dropping_keeps_one_of_repeated_rows_and_rows_without_an_id(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[3], rows[4]]))
 
 
+def test_archives_are_inflated_in_bounded_pieces():
+    body = b"x" * 30_000_000
+    head = f"WARC/1.1\r\nContent-Length: {len(body)}\r\n\r\n".encode()
+    record = head + body + b"\r\n\r\n"
+    packed = gzip.compress(record * 2) + gzip.compress(head.replace(b"30000000", b"1") + b"y\r\n\r\n")
+    assert max(map(len, warc.inflated(io.BytesIO(packed)))) <= warc.PIECE
+    assert [len(r) for r in warc.records(io.BytesIO(packed))] == [len(record)] * 2 + [len(head) - 7 + 5]
+
+
 def shifted_vectors(count, size, seed):
     """Unit vectors with an average cosine of 0.8, every fourth of them close to the one before."""
     rng = np.random.default_rng(seed)
