@@ -16,10 +16,17 @@ from credlake.sources.tables import table_path
 from credlake.streaming.state import shared_root
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that read like none of the labelled languages, if there are any."""
-    found = language.identify(docs, jobs.train_language_model(docs), into="_language")
-    return found.filter("_language.accepted").select(*docs.columns)
+    found = language.identify(docs, jobs.train_language_model(docs), into=(name := _unused(docs, "_language")))
+    return found.filter(F.col(name)["accepted"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in texts by their kind. No document is dropped."""
-    found = secrets.find_secrets(docs, into="_secrets")
-    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("_secrets")))
-    return clean.withColumn("n_chars", F.when(F.size("_secrets") > 0, F.length("text").cast("long")).otherwise(
+    found = secrets.find_secrets(docs, into=(name := _unused(docs, "_secrets")))
+    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col(name)))
+    return clean.withColumn("n_chars", F.when(F.size(name) > 0, F.length("text").cast("long")).otherwise(
         F.col("n_chars"))).select(*docs.columns)
 
 
