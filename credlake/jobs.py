@@ -432,7 +432,7 @@ def source_summary(spark: SparkSession, folder: str) -> DataFrame:
 def overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row of catalogue-wide sizes, distinct counts and total quantity."""
     m = model(spark, folder)
-    return explore.overview(spark, {
+    return explore.overview({
         "projects": m.projects, "issuances": m.issuances, "methodologies": m.methodologies, "documents": m.document_titles,
         "evidence": m.evidence,
     })

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,44 +212,36 @@ def coverage_matrix(inventory: DataFrame, tables: Mapping[str, DataFrame]) -> Da
 
 # --- signals -----------------------------------------------------------------------
 
-def overview(spark: SparkSession, t: Mapping[str, DataFrame]) -> DataFrame:
+def overview(t: Mapping[str, DataFrame]) -> DataFrame:
     """One row of table sizes and catalogue-wide distinct counts and total quantity.
 
-    Each table is derived once. Links and profiles are not derived at all: every
-    project that names a methodology is one link, and every methodology has one
-    profile. Source names are gathered as sets: they are the registry display names
+    Each table is derived once and reduced to one row; these rows are then merged. Links and
+    profiles are not derived at all: every project that names a methodology is one link, and every
+    methodology has one profile. Source names are gathered as sets: they are the registry display names
     the unified tables assign, so each set holds at most one entry per registry.
     """
-    p, i = t["projects"], t["issuances"]
-
-    def rows(df):
-        return df.agg(F.count(F.lit(1))).scalar()
-
     def present(c: str) -> Column:
         return F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.col(c))
 
-    ps = p.agg(F.struct(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(present("country")).alias("countries"),
-        F.count_distinct(present("project_type")).alias("project_types"),
-        F.collect_set(present("source_name")).alias("sources"),
-        F.count_if(has_value("methodology_name")).alias("links"),
-    )).scalar()
-    methodologies = rows(t["methodologies"])
-    stats = i.agg(F.struct(
-        F.count(F.lit(1)).alias("rows"),
-        total_quantity().alias("quantity"),
-        F.collect_set(present("source_name")).alias("sources"),
-    )).scalar()
-    return one_row(
-        spark,
-        projects=ps["rows"], issuances=stats["rows"], methodologies=methodologies,
-        documents=rows(t["documents"]), links=ps["links"], profiles=methodologies,
-        evidence=rows(t["evidence"]),
-        sources=F.size(F.array_union(ps["sources"], stats["sources"])).cast("bigint"),
-        countries=ps["countries"], project_types=ps["project_types"],
-        total_quantity=stats["quantity"].cast(QUANTITY),
-    )
+    rows = F.count(F.lit(1))
+    parts = [
+        t["projects"].agg(
+            rows.alias("projects"), F.count_distinct(present("country")).alias("countries"),
+            F.count_distinct(present("project_type")).alias("project_types"),
+            F.count_if(has_value("methodology_name")).alias("links"), F.collect_set(present("source_name")).alias("names")),
+        t["issuances"].agg(
+            rows.alias("issuances"), total_quantity().alias("total_quantity"),
+            F.collect_set(present("source_name")).alias("names")),
+        t["methodologies"].agg(rows.alias("methodologies"), rows.alias("profiles")),
+        t["documents"].agg(rows.alias("documents")),
+        t["evidence"].agg(rows.alias("evidence")),
+    ]
+    merged = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    sizes = ["projects", "issuances", "methodologies", "documents", "links", "profiles", "evidence"]
+    sources = F.size(F.array_distinct(F.flatten(F.collect_list("names")))).cast("bigint")
+    return merged.agg(
+        *[F.max(c).alias(c) for c in sizes], sources.alias("sources"),
+        *[F.max(c).alias(c) for c in ("countries", "project_types", "total_quantity")])
 
 
 def project_signals(spark: SparkSession, projects: DataFrame) -> DataFrame:
