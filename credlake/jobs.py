@@ -13,7 +13,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlake.plans import audits, captures, comparisons, explore, extract, history, ingest, market, quality, registers, unify
+from credlake.plans import (
+    audits, captures, catalogue, comparisons, explore, extract, history, ingest, market, quality, registers, unify, validation,
+)
 from credlake.plans.model import RegistryModel
 from credlake.schemas import METHODOLOGY_COLUMNS
 from credlake.sources import pages
@@ -335,9 +337,9 @@ def write_filtered_projects_csv(
     """Write the filtered project view as one headered CSV file in download order; return the view."""
     from credlake.sources.tables import write_csv
 
-    view = export_filtered_projects(spark, folder, query, facets)
-    write_csv(view, path, single_file=True)
-    return view
+    found = explore.project_search(model(spark, folder).projects, query, facets)
+    write_csv(explore.export_view(found, one_partition=True), path, single_file=True)
+    return explore.export_view(found)
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,8 +470,31 @@ def evidence_signals(spark: SparkSession, folder: str) -> DataFrame:
     return explore.evidence_signals(model(spark, folder).evidence)
 
 
+def methodology_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """Families and editions of methodologies, the projects that use each, and whether a later edition exists."""
+    return catalogue.methodology_editions(model(spark, folder).projects)
+
+
+def programme_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, countries and estimated credits of every programme of activities, through all levels."""
+    return catalogue.programme_rollup(model(spark, folder).export_projects)
+
+
 # --- data quality -----------------------------------------------------------------------
 
+def validate_sources(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """How many rows of the raw tables break each rule. The rows themselves are written to ``quarantine``.
+
+    That must be a new folder; by default it is made beside the tables that ``build_all_unified`` writes.
+    """
+    from credlake.plans.build import default_output_dir
+
+    m = model(spark, folder)
+    tables = {name: getattr(m, name) for name in dict.fromkeys(rule.table for rule in validation.RULES)}
+    return validation.validate_sources(
+        spark, tables, quarantine or f"{default_output_dir(spark)}/quarantine/{uuid.uuid4().hex}")
+
+
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per column of the unified project table, largest first."""
     return quality.missing_profile(model(spark, folder).projects)

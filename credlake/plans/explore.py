@@ -69,10 +69,14 @@ EXPORT_COLUMNS = ["source_id", "source_project_id", "project_name", "country", "
                   "developer_or_supplier", "project_url"]
 
 
-def export_view(found: DataFrame) -> DataFrame:
-    """Rows of a project search in a stable order, every other column as a tie-breaker."""
+def export_view(found: DataFrame, one_partition: bool = False) -> DataFrame:
+    """Rows of a project search in a stable order, every other column as a tie-breaker.
+
+    ``one_partition`` is for one file: the rows are then sorted by the task that writes them, which spills to disk.
+    """
     rest = [c for c in found.columns if c not in EXPORT_ORDER]
-    ordered = found.orderBy(*[F.asc_nulls_first(c) for c in EXPORT_ORDER + rest])
+    order = [F.asc_nulls_first(c) for c in EXPORT_ORDER + rest]
+    ordered = found.repartition(1).sortWithinPartitions(*order) if one_partition else found.orderBy(*order)
     return ordered.select(*EXPORT_COLUMNS)
 
 

@@ -153,8 +153,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     By default each task writes its own part file. A DataFrame sorted with
     ``orderBy`` is range-partitioned, so its part files, read in name order, give
     the rows in sort order. ``single_file`` is for downloads that must be one
-    file: the sort and everything before it still run in parallel, and one task
-    then streams the sorted partitions, in order, into the file.
+    file. Spark does not promise the order in which it joins several partitions, so
+    rows that must stay sorted should come in one, sorted within it.
     """
     out = df.coalesce(1) if single_file else df
     (

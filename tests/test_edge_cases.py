@@ -1,8 +1,10 @@
 """Edge cases of the explorer, roll-ups, quality checks and profiles on small built tables."""
 
+import csv
 import os
 from decimal import Decimal
 
+from credlake import jobs
 from credlake.plans import explore, quality, unify
 from credlake.schemas import ISSUANCE_COLUMNS, LINK_COLUMNS, METHODOLOGY_COLUMNS, PROJECT_COLUMNS
 from credlake.sources.tables import read_csv, write_csv
@@ -106,6 +108,17 @@ def test_csv_round_trip_keeps_quotes_line_breaks_spaces_and_leading_zeros(spark,
     assert got == [("007", 'He said "yes"', "line one\nline two", "trailing  "), ("8", "", None, " lead")]
 
 
+def test_a_download_is_one_file_in_order(spark, data_dir, scratch):
+    path = os.path.join(scratch, "download")
+    view = jobs.write_filtered_projects_csv(spark, os.path.join(data_dir, "odd"), path)
+    files = [name for name in os.listdir(path) if name.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0]), encoding="utf-8", newline="") as file:
+        header, *lines = csv.reader(file)
+    assert header == view.columns
+    assert lines == [[value or "" for value in row] for row in view.collect()]
+
+
 def test_evidence_and_profile_presets_search_their_own_columns(spark):
     from credlake.schemas import EVIDENCE_COLUMNS, PROFILE_COLUMNS
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from credlake.plans.captures import ISSUANCE_CAPTURE_COLUMNS, consolidated_issuances
@@ -127,3 +128,25 @@ def test_capture_stream_drops_a_signature_whose_only_copy_is_cut_away(spark, scr
     assert sorted((r.project_name, r.page_number) for r in job.table().collect()) == [("A", 1), ("B", 1)]
     kept = spark.read.parquet(job.kept_path).where("capture_id is not null")
     assert sorted(r.project_name for r in kept.collect()) == ["A", "B"]
+
+
+def test_capture_stream_recovers_from_a_stop_between_its_two_table_writes(spark, data_dir, scratch, monkeypatch):
+    raw = spark.read.parquet(f"{data_dir}/odd/capture_issuances.parquet")
+    pieces = _split(raw, 3, seed=11)
+    job = CaptureConsolidation(spark, os.path.join(scratch, "job"), capture_buckets=4, signature_buckets=3)
+    job.process_batch(pieces[0], 0)
+    write = job._overwrite_buckets
+
+    def stop_before_the_result(df, path, *columns):
+        if path == job.consolidated_path:
+            raise RuntimeError("stopped")
+        write(df, path, *columns)
+
+    monkeypatch.setattr(job, "_overwrite_buckets", stop_before_the_result)
+    with pytest.raises(RuntimeError, match="stopped"):
+        job.process_batch(pieces[1], 1)
+    # A new run replays the batch that was not finished.
+    job = CaptureConsolidation(spark, os.path.join(scratch, "job"), capture_buckets=4, signature_buckets=3)
+    job.process_batch(pieces[1], 1)
+    job.process_batch(pieces[2], 2)
+    assert _rows(job.table(), ISSUANCE_CAPTURE_COLUMNS) == _rows(consolidated_issuances(raw), ISSUANCE_CAPTURE_COLUMNS)
