@@ -8,6 +8,8 @@ with a label, whose lines all bear it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,12 +17,15 @@ from pyspark.sql import functions as F
 
 from credlake.workers import travel_by_value
 
-#: Learning uses about this many documents. One of more than so many characters gives blocks of neighbouring lines,
+#: Learning uses about this many documents. One of more than so many characters or lines gives blocks of neighbouring lines,
 #: spread from its start to its end.
 SAMPLE_DOCS = 4_000
 SAMPLE_CHARS = 20_000
+SAMPLE_LINES = 512
 SAMPLE_BLOCKS = 16
 BLOCK_LINES = 8
+#: Lines whose features are held at a time; a multiple of ``BLOCK_LINES``.
+PIECE_LINES = 4_096
 ROUNDS = 200
 #: Characters whose shares describe a line. Others are lower-case and unnamed letters.
 GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", ".,;:'\"-", "!?", "#$%&*@^~+=", "|\\/_", "()[]{}<>`")
@@ -33,11 +38,24 @@ def group_table() -> np.ndarray:
     return table
 
 
-def line_features(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of each line, with those of its neighbours, and line lengths."""
-    lines = text.encode("utf-8", "surrogatepass").split(b"\n")
-    rows, seen = np.zeros((len(lines), 2 * len(GROUPS) + 4)), set()
-    lengths = np.array([len(line) for line in lines], float)
+def line_pieces(data: bytes) -> Iterator[list[bytes]]:
+    """The lines of a text, up to ``PIECE_LINES`` at a time."""
+    start, lines = 0, []
+    while start <= len(data):
+        end = data.find(b"\n", start)
+        end = len(data) if end < 0 else end
+        lines.append(data[start:end])
+        start = end + 1
+        if len(lines) == PIECE_LINES:
+            yield lines
+            lines = []
+    if lines:
+        yield lines
+
+
+def own_features(lines: list[bytes], table: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Features of lines by themselves. ``seen`` has the hashes of the text's lines before them, and takes theirs."""
+    rows = np.zeros((len(lines), 2 * len(GROUPS) + 4))
     for i, line in enumerate(lines):
         if not line:
             continue
@@ -46,19 +64,41 @@ def line_features(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         n = max(len(words), 1)
         rows[i, : len(GROUPS)] = shares
         rows[i, len(GROUPS) : 2 * len(GROUPS)] = np.sqrt(shares)
-        rows[i, -4:] = (1 - len(set(words)) / n) * min(n / 20, 1), min(len(line) / n / 10, 3), np.log1p(n) / 5, line in seen
-        seen.add(line)
-    around = np.zeros_like(rows)
-    around[1:] += rows[:-1] / 2
-    around[:-1] += rows[1:] / 2
-    return np.hstack([rows, around, np.ones((len(lines), 1))]), lengths
-
-
-def spread_blocks(rows: np.ndarray) -> np.ndarray:
-    """The rows of up to ``SAMPLE_BLOCKS`` blocks of lines, from the first block to the last."""
-    n = -(-len(rows) // BLOCK_LINES)
-    starts = np.unique(np.linspace(0, n - 1, min(n, SAMPLE_BLOCKS)).astype(int)) * BLOCK_LINES
-    return np.concatenate([rows[i : i + BLOCK_LINES] for i in starts])
+        rows[i, -4:] = (1 - len(set(words)) / n) * min(n / 20, 1), min(len(line) / n / 10, 3), np.log1p(n) / 5, hash(line) in seen
+        seen.add(hash(line))
+    return rows
+
+
+def line_features(text: str, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features of the lines of a text, with those of their neighbours, and line lengths, piece by piece."""
+    seen: set[int] = set()
+    none = np.zeros((1, 2 * len(GROUPS) + 4))
+    before, held = none, None
+
+    def joined(rows: np.ndarray, after: np.ndarray) -> np.ndarray:
+        around = np.vstack([before, rows[:-1]]) / 2 + np.vstack([rows[1:], after]) / 2
+        return np.hstack([rows, around, np.ones((len(rows), 1))])
+
+    for lines in line_pieces(text.encode("utf-8", "surrogatepass")):
+        rows = own_features(lines, table, seen)
+        if held is not None:
+            yield joined(held[0], rows[:1]), held[1]
+            before = held[0][-1:]
+        held = rows, np.array([len(line) for line in lines], float)
+    yield joined(held[0], none), held[1]
+
+
+def spread_blocks(text: str, table: np.ndarray) -> np.ndarray:
+    """The features of up to ``SAMPLE_BLOCKS`` blocks of a text's lines, from the first block to the last."""
+    n = -(-(text.count("\n") + 1) // BLOCK_LINES)
+    blocks = np.unique(np.linspace(0, n - 1, min(n, SAMPLE_BLOCKS)).astype(int))
+    found, first = [], 0
+    for rows, _ in line_features(text, table):  # a piece has whole blocks
+        last = first + -(-len(rows) // BLOCK_LINES)
+        for i in (blocks[(blocks >= first) & (blocks < last)] - first) * BLOCK_LINES:
+            found.append(rows[i : i + BLOCK_LINES])
+        first = last
+    return np.concatenate(found)
 
 
 def marginals(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +117,10 @@ def marginals(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.nda
     for t in range(n - 2, -1, -1):
         behind = move @ (own[t + 1] * backward[t + 1])
         backward[t] = behind / behind.sum()
+    after = own[1:] * backward[1:]
+    after /= ((forward[:-1] @ move) * after).sum(axis=1, keepdims=True)
+    pairs = forward[:-1].T @ after * move
     both = forward * backward
-    pairs = forward[:-1, :, None] * move * (own[1:] * backward[1:])[:, None, :]
-    pairs = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0) if n > 1 else np.zeros((2, 2))
     return both[:, 1] / both.sum(axis=1), pairs
 
 
@@ -131,11 +172,11 @@ def fit(chains: list[np.ndarray], labels: list[int], rounds: int = ROUNDS) -> di
 
 def train(
     labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
-    sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS,
+    sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS, sample_lines: int = SAMPLE_LINES,
 ) -> dict | None:
     """Learn the field from a bounded sample of documents labelled 0 or 1, of any length. None if there are none.
 
-    Of a document longer than ``sample_chars``, some blocks of lines are learned.
+    Of a document with more characters or lines than ``sample_chars`` and ``sample_lines``, some blocks of lines are learned.
     """
     rows = labelled.select(
         F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")
@@ -149,9 +190,10 @@ def train(
     def features(batches):
         table = group_table()
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            found = [line_features(t, table)[0] for t in texts]
-            found = [spread_blocks(f) if len(t) > sample_chars else f for t, f in zip(texts, found, strict=True)]
+            found = []
+            for text in batch.column("text").to_pylist():
+                long = len(text) > sample_chars or text.count("\n") >= sample_lines
+                found.append(spread_blocks(text, table) if long else np.concatenate([f for f, _ in line_features(text, table)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("label"), pa.array([len(f) for f in found], pa.int32()),
                  pa.array([f.astype(np.float32).tobytes() for f in found], pa.binary())],
@@ -169,7 +211,7 @@ def score_quality(docs: DataFrame, field: dict | None, text: str = "text", into:
     """Add each document's quality as the column ``into``, from 0 to 1.
 
     A null text counts as empty and is scored as one empty line. Without a learned field, all scores are
-    0.5. Other columns and repeated rows stay.
+    0.5. Other columns and repeated rows stay. Of a very long text, the features of only some thousand lines are held at a time.
     """
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
@@ -178,8 +220,9 @@ def score_quality(docs: DataFrame, field: dict | None, text: str = "text", into:
             if field is None:
                 out.append(0.5)
                 continue
-            rows, lengths = line_features(item.as_py() or "", table)
-            good, _ = marginals(rows @ field["weights"], field["steps"])
+            pieces = [(rows @ field["weights"], lengths) for rows, lengths in line_features(item.as_py() or "", table)]
+            scores, lengths = (np.concatenate(part) for part in zip(*pieces, strict=True))
+            good, _ = marginals(scores, field["steps"])
             out.append(float(np.average(good, weights=lengths if lengths.any() else None)))
         return pa.array(out, pa.float64())
 

@@ -112,3 +112,16 @@ def test_marginals_equal_a_sum_over_all_labellings():
                 pairs[a, b] += weight
         found = quality.marginals(scores, steps)
         assert np.allclose(found[0], good / total) and np.allclose(found[1], pairs / total)
+
+
+def test_lines_have_the_same_features_however_a_text_is_cut(monkeypatch):
+    table = quality.group_table()
+    text = "\n".join(["Buy now!!", "", "a plain line of words", "Buy now!!", "12 34"] * 9)
+    whole, = quality.line_features(text, table)
+    sample = quality.spread_blocks(text, table)
+    monkeypatch.setattr(quality, "PIECE_LINES", 8)
+    pieces = list(quality.line_features(text, table))
+    assert [len(rows) for rows, _ in pieces] == [8, 8, 8, 8, 8, 5]
+    for i in (0, 1):
+        assert np.array_equal(np.concatenate([piece[i] for piece in pieces]), whole[i])
+    assert np.array_equal(quality.spread_blocks(text, table), sample) and np.array_equal(sample, whole[0])
