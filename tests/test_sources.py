@@ -3,10 +3,11 @@
 import os
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from credlake.plans.extract import registry_issuances
-from credlake.sources.pages import read_snapshot_files
+from credlake.sources.pages import _TABLE_ROWS_ARROW, PAGES_AT_ONCE, _emit_table_rows, _page_mapper, read_snapshot_files
 from credlake.sources.tables import MissingTable, read_table
 
 
@@ -85,3 +86,12 @@ def test_strict_reading_refuses_bytes_that_are_not_utf8(spark, scratch):
     assert lenient.first().html == "<a href='/f/F_PDD.pdf'>Form </a>"
     with pytest.raises(Exception):
         read_snapshot_files(spark, f"{folder}/*.html", "jcm_rules", strict=True).collect()
+
+
+def test_few_pages_are_held_at_a_time():
+    html = "<table>" + "<tr><td>a</td></tr>" * 5 + "</table>"
+    n = 3 * PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "url": ["u"] * n, "html": [html] * n})
+    made = list(_page_mapper(_TABLE_ROWS_ARROW, _emit_table_rows, [])(iter([batch])))
+    assert [b.num_rows for b in made] == [5 * PAGES_AT_ONCE] * 3 + [5]
+    assert [i for b in made for i in b["page_id"].to_pylist()] == [i for i in range(n) for _ in range(5)]
