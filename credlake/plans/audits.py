@@ -5,39 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credlake.functions.text import has_value, squish
-from credlake.plans.captures import CaptureSpec, consolidate, first_seen, squished, stop_report
+from credlake.functions.text import has_value
+from credlake.operators.dedup import first_per_key
+from credlake.plans.captures import (
+    EARLIEST, CaptureSpec, capture_cuts, digested, first_digests, kept_rows, signature_digest, stop_report,
+)
+from credlake.sources.tables import spread
 
-DROPPED = ("missing_page", "no_new_rows", "page_limit")
 
-
-def crawl_row_audit(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
+def crawl_row_audit(captures: DataFrame, spec: CaptureSpec, dropped_only: bool = False) -> DataFrame:
     """Each crawled row with all its columns, its ``fate``, and whether its content was ``lost``.
 
     A row is dropped by its crawl's stop ('missing_page' or 'no_new_rows') or the page limit; it repeats an earlier row
     of its crawl or one that another crawl supplied; or it is kept. A dropped row is lost if no kept row says the same.
+
+    Rows find each other by digests of their signatures, and each crawl's stop is sent to every task. So only the columns
+    that are used later are shuffled, and with ``dropped_only`` only dropped rows.
     """
-    signature = F.struct(*[squish(c).alias(c) for c in spec.signature])
-    same = F.struct(*spec.signature)
+    own = F.struct("capture_id", "digest").alias("_own")
+    firsts = first_digests(digested(captures, spec))
+    kept = kept_rows(firsts, capture_cuts(firsts, spec))
+    winners = first_per_key(kept, ["digest"], EARLIEST, []).select("digest", F.col("capture_id").alias("_winner"))
+    known = firsts.select("digest", own, F.struct("page_number", "row_no").alias("_first")).join(winners, "digest", "left").drop("digest")
+
     stops = stop_report(captures, spec).select("capture_id", "stop_page", "stop_reason")
-    firsts = first_seen(squished(captures, spec), spec).select(
-        F.struct("capture_id", same.alias("signature")).alias("_own"),
-        F.struct("page_number", "row_no").alias("_first"))
-    winners = consolidate(captures, spec).select(same.alias("_signature"), F.col("capture_id").alias("_winner"))
-    rows = captures.withColumn("_signature", signature).withColumn(
-        "_own", F.struct("capture_id", F.col("_signature").alias("signature")))
+    dropped = F.when(F.col("page_number") >= F.col("stop_page"), F.col("stop_reason")).when(
+        (F.col("page_number") > spec.page_limit) | (F.col("page_number") < 1), F.lit("page_limit"))
+    rows = spread(captures).withColumn("digest", signature_digest(spec)).join(F.broadcast(stops), "capture_id", "left").select(
+        *captures.columns, own, dropped.alias("_dropped"))
+    if dropped_only:
+        rows = rows.where(F.col("_dropped").isNotNull())
     fate = (
-        F.when(F.col("page_number") >= F.col("stop_page"), F.col("stop_reason"))
-        .when((F.col("page_number") > spec.page_limit) | (F.col("page_number") < 1), F.lit("page_limit"))
+        F.when(F.col("_dropped").isNotNull(), F.col("_dropped"))
         .when(F.struct("page_number", "row_no") != F.col("_first"), F.lit("repeat_in_crawl"))
         .when(F.col("_winner") != F.col("capture_id"), F.lit("repeat_of_other_crawl"))
         .otherwise(F.lit("kept"))
     )
-    return (
-        rows.join(stops, "capture_id", "left").join(firsts, "_own", "left").join(winners, "_signature", "left")
-        .select(*captures.columns, fate.alias("fate"), F.col("_winner").isNull().alias("_unknown"))
-        .withColumn("lost", F.col("fate").isin(*DROPPED) & F.col("_unknown")).drop("_unknown")
-    )
+    return rows.join(known, "_own", "left").select(
+        *captures.columns, fate.alias("fate"), (F.col("_dropped").isNotNull() & F.col("_winner").isNull()).alias("lost"))
 
 
 def source_freshness(

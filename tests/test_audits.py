@@ -34,6 +34,10 @@ def test_every_crawled_row_has_one_fate(spark):
         ("c", 4, 1): ("page_limit", False), ("c", 5, 1): ("page_limit", True),
     }
     assert consolidate(rows, spec).count() == sum(fate == "kept" for fate, _ in found.values())
+    dropped = crawl_row_audit(rows, spec, dropped_only=True)
+    assert {(r.capture_id, r.page_number, r.row_no): (r.fate, r.lost) for r in dropped.collect()} == {
+        place: fate for place, fate in found.items() if fate[0] in ("missing_page", "no_new_rows", "page_limit")}
+    assert dropped.columns == [*rows.columns, "fate", "lost"]
 
 
 def test_period_gaps_look_at_all_earlier_periods(spark):

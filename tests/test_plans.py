@@ -52,3 +52,12 @@ def test_scans_read_only_the_columns_a_job_needs(spark, data_dir):
 def test_consolidation_has_no_window_over_crawl_rows(spark, data_dir):
     plan = _plan(jobs.consolidate_issuance_captures(spark, os.path.join(data_dir, "sf0.001")))
     assert not re.search(r"^\(\d+\) Window", plan, re.M)
+
+
+def test_crawl_stops_are_sent_to_the_listing(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.consolidate_issuance_captures(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
