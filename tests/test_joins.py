@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from credlake.operators.joins import lookup, null_safe_anti, substring_matches
+from credlake.operators.joins import counted_lookup, lookup, null_safe_anti, repeated, substring_matches
 from credlake.plans.unify import mention_pairs
 
 # Short words over a tiny alphabet, so that texts contain patterns often.
@@ -59,3 +59,14 @@ def test_null_safe_anti_join_treats_missing_as_equal(spark):
     right = spark.createDataFrame([("s", None), ("s", "a")], "src string, k string")
     got = sorted((r.src, r.k) for r in null_safe_anti(left, right, ["src", "k"]).collect())
     assert got == [("s", "b"), ("t", None)]
+
+
+def test_rows_without_a_key_are_counted_instead_of_repeated(spark):
+    issued = spark.createDataFrame([("", 1), ("", 2), (None, 3), ("p", 4), ("q", 5)], "id string, n int")
+    projects = spark.createDataFrame(
+        [("", "A")] * 300 + [("", "B")] * 2 + [(None, "C"), ("p", None), ("p", None)], "id string, country string")
+    counted = counted_lookup(issued, projects, "id", "id", ["country"], ["n"])
+    assert sorted((r.n, r._r_country or "", r.copies) for r in counted.collect()) == [
+        (1, "A", 300), (1, "B", 2), (2, "A", 300), (2, "B", 2), (3, "C", 1), (4, "", 2), (5, "", 1)]
+    whole = lookup(issued, projects, "id", "id", ["country"])
+    assert sorted(map(str, repeated(counted).collect())) == sorted(map(str, whole.collect()))
