@@ -5,6 +5,7 @@ import html
 
 from credlake.plans.captures import ISSUANCE_CAPTURE_COLUMNS, ISSUANCE_CAPTURES, consolidate
 from credlake.plans.extract import crawl_page_rows
+from credlake.sources.pages import table_rows
 
 PAGE_SCHEMA = (
     "page_id bigint, page_name string, url string, capture_id string, page_number int, http_status int, "
@@ -63,3 +64,11 @@ def test_crawl_pages_consolidate_like_their_rows(spark):
     w = sorted((tuple(r) for r in want.select(*ISSUANCE_CAPTURE_COLUMNS).collect()), key=key)
     assert g == w
     assert {r.project_name for r in got.collect()} == {"Alpha", "Beta", "Gamma", "Delta"}
+
+
+def test_a_worker_gets_few_pages_at_a_time_and_reads_each_once(spark, capsys):
+    # Arrow batches would hold up to 10,000 pages.
+    pages = spark.createDataFrame([(1, "u", "<table><tr><td>a</td></tr></table>")], "page_id bigint, url string, html string")
+    table_rows(pages).where("table_idx = 0").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
