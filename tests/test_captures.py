@@ -83,3 +83,12 @@ def test_consolidation_and_stop_report_follow_the_crawl_rules(spark, rows):
     report = sorted((r.capture_id, r.max_page, r.stop_page, r.last_kept_page, r.kept_rows, r.stop_reason)
                     for r in stop_report(df, SPEC).collect())
     assert report == want_report
+
+
+def test_whole_rows_are_shuffled_once(spark, capsys):
+    # Made-up crawl row. Texts used to travel once per crawl and once more across crawls.
+    frame, _ = _frame(spark, [{"capture_id": "c1", "page_number": 1, "issued_qty": "1", "project_name": "A", "captured_at": 0}])
+    consolidate(frame, SPEC).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffles = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert len([part for part in shuffles if "project_url" in part]) == 1
