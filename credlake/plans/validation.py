@@ -84,7 +84,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         own = [r for r in RULES if r.table == name]
         broken = [(r, _broken(r)) for r in own if r.name != "unknown_key"]
-        rows = df.select(F.struct("*").alias("_row"), *df.columns)
+        rows = df
         for i, rule in enumerate(r for r in own if r.name == "unknown_key"):
             unknown = _unknown_keys(tables, rule).withColumnRenamed("_unknown", f"_unknown_{i}")
             rows = rows.join(unknown, strip_ws(rule.column) == F.col(f"_unknown_{i}"), "left")
@@ -92,7 +92,9 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         checks = F.array(*[
             F.when(wrong, F.struct(F.lit(r.column).alias("column_name"), F.lit(r.name).alias("rule"), F.col(r.column).alias("value")))
             for r, wrong in broken])
-        found.append(rows.select("_row", F.explode(F.array_compact(checks)).alias("_broken")).select(
+        # The row is put together after the joins, so that they do not carry its columns twice.
+        row = F.struct(*df.columns).alias("_row")
+        found.append(rows.select(row, F.explode(F.array_compact(checks)).alias("_broken")).select(
             F.lit(name).alias("table_name"), "_broken.*", F.to_json("_row", {"ignoreNullFields": "false"}).alias("row")))
     out = found[0]
     for part in found[1:]:
