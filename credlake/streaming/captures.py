@@ -7,28 +7,30 @@ every idle point equal the batch consolidation over everything landed so far.
 A crawl's cut depends on all of its pages, and a late page can move the cut of
 its own crawl and change which copy of a signature is the earliest, so earlier
 output can be retracted. Each micro-batch therefore upserts three tables in the
-job's folder. Each is partitioned by hash buckets, and only touched buckets are
-read (partition pruning) and rewritten (dynamic partition overwrite):
-
-``landed``        every landed row, under ``batch_id=<n>/cbucket=<crawl bucket>``.
-                  A replayed batch overwrites its own folder, so it never doubles.
-``kept``          first-seen rows before each crawl's cut, under
-                  ``sbucket=<signature bucket>/cbucket=<crawl bucket>``. All crawls of
-                  a touched crawl bucket are recomputed from ``landed``.
-``consolidated``  one row per signature, by signature bucket. Buckets holding a
-                  signature whose kept copies changed are recomputed from the
-                  matching ``kept`` partitions.
+job's folder. The last two are partitioned by hash buckets, and only touched buckets are
+rewritten (dynamic partition overwrite):
+
+``landed``        every landed row, as it came, under ``batch_id=<n>``. A replayed batch
+                  overwrites its own folder, so it never doubles.
+``kept``          where the first-seen rows before each crawl's cut stand, with the digests
+                  of their signatures, by crawl bucket. All crawls of a touched bucket
+                  are recomputed from ``landed``.
+``consolidated``  one row per signature, by signature bucket. Buckets that a touched crawl
+                  has or had rows in are recomputed: digests decide which copy stays, and
+                  only then are whole rows fetched from ``landed``.
+
+Whole rows are written twice and shuffled once. Landed rows are not sorted into buckets, which
+would take much memory or another shuffle. For the same reason each task writes its own files
+into the buckets of the other tables.
 
 Every step is a deterministic function of the landed rows, so a restart that
-replays a batch reproduces the same tables: no row is lost or repeated. A kept
-partition whose rows all went away, and every rewritten consolidated bucket,
-receives a marker row (NULL ``capture_id``) so that it is replaced rather than
-left stale; readers drop the markers.
+replays a batch reproduces the same tables: no row is lost or repeated. Marker rows
+(NULL ``capture_id``) tell in ``kept`` which signature buckets a crawl bucket had rows in,
+and see to it that every recomputed bucket is replaced, even by nothing; readers drop them.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,18 +41,19 @@ from credlake.plans.captures import (
     CaptureSpec,
     EARLIEST,
     capture_cuts,
+    digested,
     finished,
-    first_seen,
+    first_digests,
     kept_rows,
     output_columns,
     output_schema,
-    squished,
+    rows_at,
 )
 from credlake.operators.dedup import first_per_key
 
-# Hash buckets of the landed/kept tables (by crawl) and of the result (by
-# signature). A micro-batch rewrites only the buckets it touches; raise these for
-# larger tables so one bucket stays a few hundred megabytes.
+# Hash buckets of the kept table (by crawl) and of the result (by signature). A
+# micro-batch rewrites only the buckets it touches; raise these for larger tables
+# so one bucket stays a few hundred megabytes.
 CAPTURE_BUCKETS = 16
 SIGNATURE_BUCKETS = 16
 
@@ -109,73 +112,52 @@ class CaptureConsolidation:
         return self.spark.createDataFrame([k if isinstance(k, tuple) else (k,) for k in keys], schema)
 
     def _overwrite_buckets(self, df: DataFrame, path: str, *columns: str) -> None:
-        # Rebalancing by the partition columns lets adaptive execution write about
-        # one file per bucket, splitting a bucket that holds a hot crawl.
         (
-            df.hint("rebalance", *columns).write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy(*columns)
             .parquet(path)
         )
 
-    def _kept_pairs(self, touched: list[int]) -> set[tuple[int, int]]:
+    def _kept_pairs(self, touched: list[int]) -> list[tuple[int, int]]:
         kept = self._read(self.kept_path)
         if kept is None:
-            return set()
+            return []
         # Marker rows count: after a stop between the two table writes, they alone tell which
         # signature buckets lost rows and are still to be redone.
-        return set(self._buckets_of(kept.where(F.col("cbucket").isin(touched)), "sbucket", "cbucket"))
+        return self._buckets_of(kept.where(F.col("cbucket").isin(touched)), "sbucket", "cbucket")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and upsert the kept and consolidated tables."""
         spec = self.spec
-        landed = batch.withColumn("cbucket", _bucket(["capture_id"], self.capture_buckets))
-        landed.hint("rebalance", "cbucket").write.mode("overwrite").partitionBy("cbucket").parquet(
-            f"{self.landed_path}/batch_id={batch_id}"
-        )
-        this_batch = self._read(f"{self.landed_path}/batch_id={batch_id}")
-        touched = [] if this_batch is None else self._buckets_of(this_batch, "cbucket")
+        landed_batch = f"{self.landed_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").option("compression", "zstd").parquet(landed_batch)
+        cbucket = _bucket(["capture_id"], self.capture_buckets)
+        touched = self._buckets_of(self.spark.read.parquet(landed_batch).select(cbucket.alias("cbucket")), "cbucket")
         if not touched:
             return
 
-        all_landed = self.spark.read.parquet(self.landed_path).where(F.col("cbucket").isin(touched))
-        firsts = first_seen(squished(all_landed.drop("cbucket", "batch_id"), spec), spec)
+        all_landed = self.spark.read.parquet(self.landed_path)
+        firsts = first_digests(digested(all_landed.where(cbucket.isin(touched)), spec))
         kept = kept_rows(firsts, capture_cuts(firsts, spec)).select(
             "*",
-            _bucket(list(spec.signature), self.signature_buckets).alias("sbucket"),
-            _bucket(["capture_id"], self.capture_buckets).alias("cbucket"),
+            _bucket(["digest"], self.signature_buckets).alias("sbucket"),
+            cbucket.alias("cbucket"),
         )
-
-        # The new kept rows are used three times (their buckets, the write, the
-        # stale check), so they are kept for the length of the batch.
-        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            old_pairs = self._kept_pairs(touched)
-            new_pairs = set(self._buckets_of(kept, "sbucket", "cbucket"))
-            self._overwrite_buckets(kept, self.kept_path, "sbucket", "cbucket")
-            stale = sorted(old_pairs - new_pairs)
-            if stale:
-                markers = self._markers("sbucket int, cbucket int", stale)
-                self._overwrite_buckets(
-                    kept.limit(0).drop("sbucket", "cbucket").unionByName(markers, allowMissingColumns=True),
-                    self.kept_path, "sbucket", "cbucket",
-                )
-        finally:
-            kept.unpersist()
-        redo = sorted({sb for sb, _ in old_pairs | new_pairs})
+        markers = self._markers("sbucket int, cbucket int", self._kept_pairs(touched))
+        self._overwrite_buckets(kept.unionByName(markers, allowMissingColumns=True), self.kept_path, "cbucket")
+        redo = sorted({sb for sb, _ in self._kept_pairs(touched)})
         if not redo:
             return
 
         candidates = self.spark.read.parquet(self.kept_path).where(
             F.col("sbucket").isin(redo) & F.col("capture_id").isNotNull()
         )
-        winners = first_per_key(
-            candidates, [*spec.signature, "sbucket"], EARLIEST, ["project_url", "source_url"]
-        )
+        winners = rows_at(all_landed, first_per_key(candidates, ["digest"], EARLIEST, [], digested=True), spec)
+        rows = finished(winners, spec).withColumn("sbucket", _bucket(["digest"], self.signature_buckets)).drop("digest")
         self._overwrite_buckets(
-            finished(winners, spec).unionByName(self._markers("sbucket int", redo), allowMissingColumns=True),
-            self.consolidated_path,
-            "sbucket",
+            rows.unionByName(self._markers("sbucket int", redo), allowMissingColumns=True), self.consolidated_path, "sbucket"
         )
 
     def start(self, rows: DataFrame, available_now: bool = False, processing_time: str | None = None

@@ -127,7 +127,8 @@ def test_capture_stream_drops_a_signature_whose_only_copy_is_cut_away(spark, scr
     job.start(stream_table(spark, inbox, "capture_issuances"), available_now=True).awaitTermination()
     assert sorted((r.project_name, r.page_number) for r in job.table().collect()) == [("A", 1), ("B", 1)]
     kept = spark.read.parquet(job.kept_path).where("capture_id is not null")
-    assert sorted(r.project_name for r in kept.collect()) == ["A", "B"]
+    # The rows of A and B, by where they stand: no text is written here.
+    assert sorted((r.capture_id, r.page_number, r.row_no) for r in kept.collect()) == [("c1", 1, 1), ("c1", 1, 2)]
 
 
 def test_capture_stream_recovers_from_a_stop_between_its_two_table_writes(spark, data_dir, scratch, monkeypatch):
@@ -150,3 +151,13 @@ def test_capture_stream_recovers_from_a_stop_between_its_two_table_writes(spark,
     job.process_batch(pieces[1], 1)
     job.process_batch(pieces[2], 2)
     assert _rows(job.table(), ISSUANCE_CAPTURE_COLUMNS) == _rows(consolidated_issuances(raw), ISSUANCE_CAPTURE_COLUMNS)
+
+
+def test_capture_stream_writes_texts_only_with_landed_and_consolidated_rows(spark, scratch):
+    # Made-up crawl row.
+    raw = spark.sql("""select 'c1' capture_id, 1 page_number, 1 row_no, '2024-01-01' issued_date, '5' issued_qty, 'P' project_name,
+        'S' supplier, 'M' methodology, 'D' durability, 'u1' project_url, 'p1' project_id, 'u' source_url, timestamp'2025-01-01' captured_at""")
+    job = CaptureConsolidation(spark, os.path.join(scratch, "job"))
+    job.process_batch(raw, 0)
+    assert [(r.project_id, r.project_url) for r in job.table().collect()] == [("p1", "u1")]
+    assert not set(job.spec.text_columns) & set(spark.read.parquet(job.kept_path).columns)
