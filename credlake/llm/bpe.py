@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from credlake.workers import travel_by_value
 
 END = 256
-#: Table sizes at which a worker starts afresh. They bound memory and change no result.
-MOST_ARCS = 1_500_000
-MOST_WORDS = 200_000
+#: Bits of a symbol and of a token id plus one. What is packed with them into one number stands above these bits.
+SYMBOL_BITS, TOKEN_BITS = 9, 24
+TOKEN = (1 << TOKEN_BITS) - 1
+#: Table sizes at which a worker starts afresh. They bound its memory to some 120 MB and change no result.
+MOST_ARCS = 250_000
+MOST_WORDS = 150_000
 
 
 def byte_symbols() -> list[str]:
@@ -89,10 +92,11 @@ class MergeAutomaton:
 
     def _forget(self) -> None:
         """Empty the transition table; texts fill it again."""
-        self.states: dict[tuple, int] = {((0, -1),): 0}
-        self.open: list[tuple] = [((0, -1),)]
-        self.arcs: list[dict[int, tuple[int, int]]] = [{}]
-        self.n_arcs = 0
+        # Open arcs are nodes, each with the token before it. These and the transitions are packed into single numbers,
+        # which take far less room than tuples.
+        self.states: dict[tuple[int, ...], int] = {(0,): 0}
+        self.open: list[tuple[int, ...]] = [(0,)]
+        self.arcs: dict[int, int] = {}
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the gadgets leave a path on which ``right`` comes straight after ``left``.
@@ -118,10 +122,11 @@ class MergeAutomaton:
                 return False  # three equal tokens in a row: the first two are merged
             right = halved
 
-    def _compile(self, state: int, symbol: int) -> tuple[int, int]:
-        """Enter a transition: its next state and the token that ends with ``symbol``."""
+    def _compile(self, state: int, symbol: int) -> int:
+        """Enter a transition: its next state and, plus one, the token that ends with ``symbol``."""
         ended, still_open = -1, []
-        for node, previous in self.open[state]:
+        for packed in self.open[state]:
+            node, previous = packed >> TOKEN_BITS, (packed & TOKEN) - 1
             child = self.children[node].get(symbol)
             if child is None:
                 continue
@@ -129,27 +134,26 @@ class MergeAutomaton:
             if ended < 0 <= token and (previous < 0 or self.may_follow(previous, token)):
                 ended = token
             if self.children[child]:
-                still_open.append((child, previous))
-        still_open.append((0, ended))
+                still_open.append(child << TOKEN_BITS | previous + 1)
+        still_open.append(ended + 1)
         key = tuple(still_open)
         if key not in self.states:
             self.states[key] = len(self.open)
             self.open.append(key)
-            self.arcs.append({})
-        self.arcs[state][symbol] = arc = (self.states[key], ended)
-        self.n_arcs += 1
+        self.arcs[state << SYMBOL_BITS | symbol] = arc = self.states[key] << TOKEN_BITS | ended + 1
         return arc
 
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         """Token ids of a word in UTF-8."""
-        if self.n_arcs > MOST_ARCS:
+        if len(self.arcs) > MOST_ARCS:
             self._forget()
-        arcs, state, ended = self.arcs, 0, []
+        known, state, ended = self.arcs.get, 0, []
         for symbol in word[:-1]:
-            state, token = arcs[state].get(symbol) or self._compile(state, symbol)
-            ended.append(token)
+            arc = known(state << SYMBOL_BITS | symbol) or self._compile(state, symbol)
+            state = arc >> TOKEN_BITS
+            ended.append((arc & TOKEN) - 1)
         last = word[-1] | END
-        tokens = [(arcs[state].get(last) or self._compile(state, last))[1]]
+        tokens = [((known(state << SYMBOL_BITS | last) or self._compile(state, last)) & TOKEN) - 1]
         at = len(word) - self.length[tokens[0]]
         while at > 0:
             token = ended[at - 1]
@@ -247,6 +251,7 @@ def _shared_encoder(spark, path: str):
         value = held.value
         if "encoder" not in value:
             value["encoder"] = Encoder(value["spec"])
+            del value["spec"]
         return value["encoder"]
 
     return encoder

@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +154,19 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert digests[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_encoding_ever_new_words_takes_bounded_memory():
+    encoder = bpe.Encoder(bpe.read_spec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    letters = random.Random(1)  # the words are made up for the test
+    tracemalloc.start()
+    try:
+        for _ in range(60):
+            encoder.encode(" ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(1_000)))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 120_000_000
+
+
 def test_languages_are_told_apart_and_strange_texts_rejected(spark):
     english, german = "the cat and the dog went there with that other thing ", "der hund und die katze gehen nicht nach haus "
     texts = [english * (1 + i % 3) if i % 2 else german * (1 + i % 3) for i in range(60)]
