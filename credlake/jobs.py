@@ -77,14 +77,17 @@ def capture_row_audit(spark: SparkSession, folder: str, review_dir: str | None =
     """What became of every crawled row: kept, repeated or dropped, and whether its content was lost.
 
     The dropped rows are written with all their columns to ``review_dir``, one table per listing; by default to a
-    new folder under the session's checkpoint folder.
+    new folder under the session's checkpoint folder. Each listing is audited once, and both tables are taken from the
+    stored audit.
     """
-    m = model(spark, folder)
+    m = stored_model(spark, folder)
     review_dir = review_dir or f"{shared_root(spark)}/credlake-reviews/{uuid.uuid4().hex}"
     out = []
     for rows, spec in ((m.capture_projects, captures.PROJECT_CAPTURES), (m.capture_issuances, captures.ISSUANCE_CAPTURES)):
-        audits.crawl_row_audit(rows, spec, dropped_only=True).write.parquet(f"{review_dir}/{spec.kind}")
-        out.append(audits.crawl_row_audit(rows, spec).select(F.lit(spec.kind).alias("kind"), "capture_id", "page_number", "row_no", "fate", "lost"))
+        firsts = m.derived(f"first_{spec.kind}", captures.first_digests(captures.digested(rows, spec)))
+        audit = m.derived(f"audited_{spec.kind}", audits.crawl_row_audit(rows, spec, firsts=firsts, brief=True))
+        audit.where(F.col("fate").isin(audits.DROPPED)).write.parquet(f"{review_dir}/{spec.kind}")
+        out.append(audit.select(F.lit(spec.kind).alias("kind"), "capture_id", "page_number", "row_no", "fate", "lost"))
     return out[0].unionByName(out[1])
 
 

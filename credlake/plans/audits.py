@@ -12,37 +12,51 @@ from credlake.plans.captures import (
 )
 from credlake.sources.tables import spread
 
+# Fates of the rows that a crawl's stop or the page limit drops.
+DROPPED = ["missing_page", "no_new_rows", "page_limit"]
 
-def crawl_row_audit(captures: DataFrame, spec: CaptureSpec, dropped_only: bool = False) -> DataFrame:
+
+def crawl_row_audit(
+    captures: DataFrame, spec: CaptureSpec, dropped_only: bool = False, firsts: DataFrame | None = None, brief: bool = False
+) -> DataFrame:
     """Each crawled row with all its columns, its ``fate``, and whether its content was ``lost``.
 
     A row is dropped by its crawl's stop ('missing_page' or 'no_new_rows') or the page limit; it repeats an earlier row
     of its crawl or one that another crawl supplied; or it is kept. A dropped row is lost if no kept row says the same.
 
     Rows find each other by digests of their signatures, and each crawl's stop is sent to every task. So only the columns
-    that are used later are shuffled, and with ``dropped_only`` only dropped rows.
+    that are used later are shuffled, and with ``dropped_only`` only dropped rows. With ``brief`` only dropped rows have
+    all their columns filled in, the others just capture, page and row number. ``firsts`` are the ``first_digests`` of the
+    crawls, which are used several times; a stored copy spares finding them anew.
     """
     own = F.struct("capture_id", "digest").alias("_own")
-    firsts = first_digests(digested(captures, spec))
+    firsts = first_digests(digested(captures, spec)) if firsts is None else firsts
     kept = kept_rows(firsts, capture_cuts(firsts, spec))
-    winners = first_per_key(kept, ["digest"], EARLIEST, []).select("digest", F.col("capture_id").alias("_winner"))
-    known = firsts.select("digest", own, F.struct("page_number", "row_no").alias("_first")).join(winners, "digest", "left").drop("digest")
+    winners = first_per_key(kept, ["digest"], EARLIEST, [], digested=True).select("digest", F.col("capture_id").alias("_winner"))
+    # Whether another crawl supplied the kept row. Null if no kept row has the signature.
+    elsewhere = F.when(F.col("_winner").isNotNull(), F.coalesce(F.col("_winner") != F.col("_own.capture_id"), F.lit(False)))
+    known = firsts.select("digest", own, F.struct("page_number", "row_no").alias("_first")).join(winners, "digest", "left").select(
+        "_own", "_first", elsewhere.alias("_elsewhere"))
 
-    stops = stop_report(captures, spec).select("capture_id", "stop_page", "stop_reason")
+    stops = stop_report(captures, spec, firsts).select("capture_id", "stop_page", "stop_reason")
     dropped = F.when(F.col("page_number") >= F.col("stop_page"), F.col("stop_reason")).when(
         (F.col("page_number") > spec.page_limit) | (F.col("page_number") < 1), F.lit("page_limit"))
+    others = [c for c in captures.columns if c not in ("capture_id", "page_number", "row_no")]
+    rest = F.when(dropped.isNotNull(), F.struct(*others)) if brief else F.struct(*others)
     rows = spread(captures).withColumn("digest", signature_digest(spec)).join(F.broadcast(stops), "capture_id", "left").select(
-        *captures.columns, own, dropped.alias("_dropped"))
+        own, "page_number", "row_no", rest.alias("_rest"), dropped.alias("_dropped"))
     if dropped_only:
         rows = rows.where(F.col("_dropped").isNotNull())
     fate = (
         F.when(F.col("_dropped").isNotNull(), F.col("_dropped"))
         .when(F.struct("page_number", "row_no") != F.col("_first"), F.lit("repeat_in_crawl"))
-        .when(F.col("_winner") != F.col("capture_id"), F.lit("repeat_of_other_crawl"))
+        .when(F.col("_elsewhere"), F.lit("repeat_of_other_crawl"))
         .otherwise(F.lit("kept"))
     )
+    held = {"capture_id": F.col("_own.capture_id"), **{c: F.col(f"_rest.{c}") for c in others}}
     return rows.join(known, "_own", "left").select(
-        *captures.columns, fate.alias("fate"), (F.col("_dropped").isNotNull() & F.col("_winner").isNull()).alias("lost"))
+        *[held.get(c, F.col(c)).alias(c) for c in captures.columns], fate.alias("fate"),
+        (F.col("_dropped").isNotNull() & F.col("_elsewhere").isNull()).alias("lost"))
 
 
 def source_freshness(

@@ -181,10 +181,10 @@ def output_schema(spec: CaptureSpec) -> str:
     return ", ".join(f"{c} {kind(c)}" for c in output_columns(spec))
 
 
-def stop_report(captures: DataFrame, spec: CaptureSpec) -> DataFrame:
-    """Per capture: how far it was kept and why it stopped."""
+def stop_report(captures: DataFrame, spec: CaptureSpec, firsts: DataFrame | None = None) -> DataFrame:
+    """Per capture: how far it was kept and why it stopped. ``firsts`` are its ``first_digests``, if they are at hand."""
     rows = digested(captures, spec)
-    firsts = first_digests(rows)
+    firsts = first_digests(rows) if firsts is None else firsts
     cuts = capture_cuts(firsts, spec)
     kept = kept_rows(firsts, cuts).groupBy("capture_id").agg(F.count(F.lit(1)).alias("kept_rows"))
     pages = rows.groupBy("capture_id").agg(

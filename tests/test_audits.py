@@ -2,10 +2,15 @@
 
 import dataclasses
 import datetime as dt
+import os
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from credlake import jobs
 from credlake.functions.urls import detail_url
-from credlake.plans.audits import crawl_row_audit, period_gaps, source_freshness
-from credlake.plans.captures import PROJECT_CAPTURES, consolidate
+from credlake.plans.audits import DROPPED, crawl_row_audit, period_gaps, source_freshness
+from credlake.plans.captures import PROJECT_CAPTURES, consolidate, digested, first_digests
 from credlake.plans.ingest import export_summary
 from credlake.sources.tables import with_row_position
 
@@ -40,6 +45,35 @@ def test_every_crawled_row_has_one_fate(spark):
     assert dropped.columns == [*rows.columns, "fate", "lost"]
 
 
+def test_rows_without_a_crawl_page_or_text_and_copies_keep_their_fates(spark):
+    spec = dataclasses.replace(PROJECT_CAPTURES, page_limit=3)
+    at = dt.datetime(2025, 1, 1)
+    places = [("a", 1, 1, "P"), ("a", 1, 1, "P"), ("a", 1, 2, None), ("a", 2, 1, " P "), ("a", 3, 1, "Z"), ("b", None, 1, "Q"), ("b", 1, 1, "Q"),
+              ("b", 1, 2, "R"), ("b", 2, None, "P"), ("b", 0, 1, "R"), (None, 1, 1, "P"), (None, 1, 2, "N"), (None, 4, 1, "P"), (None, 4, 2, "N")]
+    rows = spark.createDataFrame([(c, p, r, name, None, "M", "C", "u", name, "s", at) for c, p, r, name in places], CRAWL)
+    found = crawl_row_audit(rows, spec)
+    assert Counter((r.capture_id, r.page_number, r.row_no, r.project_name, r.fate, r.lost) for r in found.collect()) == Counter([
+        ("a", 1, 1, "P", "kept", False), ("a", 1, 1, "P", "kept", False), ("a", 1, 2, None, "kept", False),
+        ("a", 2, 1, " P ", "no_new_rows", False), ("a", 3, 1, "Z", "no_new_rows", True), ("b", None, 1, "Q", "kept", False),
+        ("b", 1, 1, "Q", "no_new_rows", True), ("b", 1, 2, "R", "no_new_rows", True), ("b", 2, None, "P", "no_new_rows", False),
+        ("b", 0, 1, "R", "page_limit", True), (None, 1, 1, "P", "kept", False), (None, 1, 2, "N", "kept", False),
+        (None, 4, 1, "P", "page_limit", False), (None, 4, 2, "N", "page_limit", True),
+    ])
+    brief = crawl_row_audit(rows, spec, firsts=first_digests(digested(rows, spec)), brief=True)
+    assert Counter(brief.where(F.col("fate").isin(DROPPED)).collect()) == Counter(crawl_row_audit(rows, spec, dropped_only=True).collect())
+    slim = ["capture_id", "page_number", "row_no", "fate", "lost"]
+    assert Counter(brief.select(slim).collect()) == Counter(found.select(slim).collect())
+    assert {r.project_name for r in brief.where(~F.col("fate").isin(DROPPED)).collect()} == {None}
+
+
+def test_the_row_audit_and_its_review_tables_come_from_one_pass(spark, data_dir, scratch):
+    found = jobs.capture_row_audit(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/review")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    dropped = Counter(found.where(F.col("fate").isin(DROPPED)).drop("kind").collect())
+    assert dropped == sum((Counter(spark.read.parquet(f"{scratch}/review/{kind}").select(
+        "capture_id", "page_number", "row_no", "fate", "lost").collect()) for kind in ("projects", "issuances")), Counter())
+
+
 def test_period_gaps_look_at_all_earlier_periods(spark):
     day = dt.date
     rows = [("A", day(2020, 1, 1), day(2020, 12, 31)), ("A", day(2020, 2, 1), day(2020, 3, 1)), ("A", day(2020, 2, 1), day(2020, 3, 1)),
