@@ -6,8 +6,6 @@ before. Serials tell issuances apart that the crawled listing cannot.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,28 +86,31 @@ def issuance_crosscheck(pages: DataFrame, crawled: DataFrame) -> DataFrame:
         F.when(F.col("saved"), F.col("difference") != 0).alias("disagrees"))
 
 
+def values_digest(quantity: str) -> Column:
+    """128 bits of the SHA-256 of what a row says of an issuance, with null as empty text and the quantity as a number.
+
+    Each part follows its length, so the parts cannot run together.
+    """
+    texts = [F.col(c) for c in ("project_id", "issued_date", "supplier", "methodology", "durability")]
+    parts = [F.coalesce(c, F.lit("")) for c in (*texts, F.col(quantity).cast(QUANTITY).cast("string"))]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(" ", *[x for c in parts for x in (F.length(c).cast("string"), c)]), 256), 1, 32))
+
+
 def corrected_issuances(seen: DataFrame, crawled: DataFrame) -> DataFrame:
     """The crawled issuances, corrected by what the registry's own lists say.
 
     ``seen`` are sightings. A crawled row is known to the register if any sighting of a serial showed its values, also a
     quantity that was corrected since; the register's row then replaces it. Other crawled rows stay, without a serial.
     ``origin`` tells where an issuance was found: both, register or crawl.
-    """
-    def compared(quantity: str) -> list[Column]:
-        texts = ["project_id", "issued_date", "supplier", "methodology", "durability"]
-        return [*[F.coalesce(c, F.lit("")).alias(f"_{c}") for c in texts], F.col(quantity).alias("_quantity")]
 
-    def same(left: DataFrame, right: DataFrame) -> Column:
-        return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in right.columns if c.startswith("_")])
-
-    shown = seen.select(*KEY, *compared("issued_qty")).distinct()
+    Both sides are compared by digests of their values, so the texts of the crawled rows are shuffled only once.
+    """
+    shown = seen.select(*KEY, values_digest("issued_qty").alias("_values")).distinct()
     crawl = crawled.select("project_id", *LISTED[:1], F.col("issued_qty_value").alias("issued_qty"), *LISTED[2:],
-                           *compared("issued_qty_value"))
-    values = shown.drop(*KEY).distinct()
-    listed = crawl.select(*values.columns).distinct()
-    matched = shown.join(listed, same(shown, listed), "left_semi").select(*KEY).distinct().withColumn("origin", F.lit("both"))
+                           values_digest("issued_qty_value").alias("_values"))
+    matched = shown.join(crawl.select("_values"), "_values", "left_semi").select(*KEY).distinct().withColumn("origin", F.lit("both"))
     register = issuance_register(seen).join(matched, KEY, "left").withColumn("origin", F.coalesce("origin", F.lit("register")))
-    rest = crawl.join(values, same(crawl, values), "left_anti").withColumn("serial", F.lit(None).cast("string")).withColumn(
+    rest = crawl.join(shown.select("_values"), "_values", "left_anti").withColumn("serial", F.lit(None).cast("string")).withColumn(
         "origin", F.lit("crawl"))
     columns = [*KEY, *LISTED, "origin"]
     both = register.select(*columns).unionByName(rest.select(*columns))

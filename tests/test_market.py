@@ -1,6 +1,10 @@
 """Developers, markets, outliers, vintages and versions against results written by hand. All rows are made up."""
 
+import contextlib
 import datetime
+import io
+import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -104,3 +108,38 @@ def test_corrections_replace_the_crawled_quantity(spark):
         ("p", "A", "2024-01-01", 90, "M", "both"), ("p", "B", "2024-01-01", 100, "M", "both"),
         ("p", "C", "2024-02-02", None, "M", "register"), ("p", None, "2024-03-03", 5, None, "crawl"),
         (None, None, "2024-01-01", 100, "M", "crawl")}
+
+
+SIGHTING = ("project_id string, serial string, captured_at timestamp, page_id long, row_idx int, issued_date string, "
+            "issued_qty decimal(38,6), supplier string, methodology string, durability string")
+
+
+def test_corrections_compare_values_one_by_one(spark):
+    time = datetime.datetime(2025, 1, 1)
+    seen = spark.createDataFrame([
+        ("p", "A", time, 1, 1, "d", None, "ab", "c", None), ("p", "B", time, 1, 2, "d", Decimal(1), "", None, "x y"),
+        ("p", "B", time, 1, 2, "d", Decimal(1), "", None, "x y"), ("p", "C", time, 1, 3, "d", Decimal(2), "1 a", "", "")], SIGHTING)
+
+    def row(quantity, supplier, methodology, durability, project="p"):
+        return {"project_id": project, "issued_date": "d", "issued_qty_value": quantity, "supplier": supplier, "methodology": methodology,
+                "durability": durability}
+
+    crawl = issuances(
+        spark, row(None, "ab", "c", ""), row(None, "a", "bc", ""), row(Decimal("1.0"), None, "", "x y"), row(Decimal(1), None, "x", "y"),
+        row(Decimal(2), "1", "a", ""), row(Decimal(2), "1", "a", ""), row(None, None, None, None, None))
+    found = Counter((r.serial, r.issued_qty, r.supplier, r.methodology, r.durability, r.origin)
+                    for r in registers.corrected_issuances(seen, crawl).collect())
+    assert found == Counter([
+        ("A", None, "ab", "c", None, "both"), ("B", 1, None, None, "x y", "both"), ("C", 2, "1 a", None, None, "register"),
+        (None, None, "a", "bc", None, "crawl"), (None, 1, None, "x", "y", "crawl"), (None, 2, "1", "a", None, "crawl"),
+        (None, 2, "1", "a", None, "crawl"), (None, None, None, None, None, "crawl")])
+
+
+def test_corrections_shuffle_the_texts_of_crawled_rows_once(spark):
+    seen = spark.createDataFrame([], SIGHTING).union(spark.range(9).selectExpr(
+        "'p'", "'A'", "timestamp'2025-01-01'", "id", "1", "'d'", "id", "'S'", "'M'", "'D'"))
+    crawl = issuances(spark, {"project_id": "p", "supplier": "S"})
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        registers.corrected_issuances(seen, crawl).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\b_?supplier#", out.getvalue())) == 1
