@@ -32,7 +32,7 @@ and see to it that every recomputed bucket is replaced, even by nothing; readers
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -132,9 +132,12 @@ class CaptureConsolidation:
         """Land one micro-batch and upsert the kept and consolidated tables."""
         spec = self.spec
         landed_batch = f"{self.landed_path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").option("compression", "zstd").parquet(landed_batch)
         cbucket = _bucket(["capture_id"], self.capture_buckets)
-        touched = self._buckets_of(self.spark.read.parquet(landed_batch).select(cbucket.alias("cbucket")), "cbucket")
+        # Which buckets the written rows belong to is gathered while they are written, so they are not read again for it.
+        landed, redone = Observation(), Observation()
+        batch.observe(landed, F.collect_set(cbucket).alias("buckets")).write.mode("overwrite").option(
+            "compression", "zstd").parquet(landed_batch)
+        touched = sorted(landed.get["buckets"])
         if not touched:
             return
 
@@ -146,8 +149,10 @@ class CaptureConsolidation:
             cbucket.alias("cbucket"),
         )
         markers = self._markers("sbucket int, cbucket int", self._kept_pairs(touched))
-        self._overwrite_buckets(kept.unionByName(markers, allowMissingColumns=True), self.kept_path, "cbucket")
-        redo = sorted({sb for sb, _ in self._kept_pairs(touched)})
+        marked = kept.unionByName(markers, allowMissingColumns=True)
+        self._overwrite_buckets(
+            marked.observe(redone, F.collect_set("sbucket").alias("buckets")), self.kept_path, "cbucket")
+        redo = sorted(redone.get["buckets"])
         if not redo:
             return
 

@@ -161,3 +161,27 @@ def test_capture_stream_writes_texts_only_with_landed_and_consolidated_rows(spar
     job.process_batch(raw, 0)
     assert [(r.project_id, r.project_url) for r in job.table().collect()] == [("p1", "u1")]
     assert not set(job.spec.text_columns) & set(spark.read.parquet(job.kept_path).columns)
+
+
+def test_capture_stream_looks_through_earlier_rows_only_to_find_their_buckets(spark, data_dir, scratch, monkeypatch):
+    raw = spark.read.parquet(f"{data_dir}/odd/capture_issuances.parquet")
+    pieces = _split(raw, 2, seed=5)
+    job = CaptureConsolidation(spark, os.path.join(scratch, "job"), capture_buckets=4, signature_buckets=3)
+    find, read = job._buckets_of, []
+    monkeypatch.setattr(job, "_buckets_of", lambda df, *columns: read.append(columns) or find(df, *columns))
+    job.process_batch(pieces[0], 0)
+    assert read == []
+    job.process_batch(pieces[1], 1)
+    assert read == [("sbucket", "cbucket")]
+    assert _rows(job.table(), ISSUANCE_CAPTURE_COLUMNS) == _rows(consolidated_issuances(raw), ISSUANCE_CAPTURE_COLUMNS)
+
+
+def test_capture_stream_takes_empty_batches_and_rows_without_a_crawl(spark, scratch):
+    # Made-up crawl rows.
+    rows = spark.sql("""select capture_id, 1 page_number, 1 row_no, '2024-01-01' issued_date, '5' issued_qty, 'P' project_name, 'S' supplier,
+        'M' methodology, 'D' durability, 'u1' project_url, 'p1' project_id, 'u' source_url, timestamp'2025-01-01' captured_at
+        from values ('c1'), (null) as crawls(capture_id)""")
+    job = CaptureConsolidation(spark, os.path.join(scratch, "job"), capture_buckets=2, signature_buckets=2)
+    for batch_id, batch in enumerate((rows.limit(0), rows.where("capture_id is null"), rows, rows.where("page_number > 1"), rows)):
+        job.process_batch(batch, batch_id)
+        assert [r.capture_id for r in job.table().collect()] == ["c1"] * (batch_id > 1)
